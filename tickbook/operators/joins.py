@@ -1,0 +1,25 @@
+"""Joins with a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest small side, in rows, that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    The small side (a configuration table such as feed subscriptions) is
+    counted first; above ``max_rows`` the join is left to the planner, which
+    shuffles both sides (sort-merge) and lets adaptive execution split skew.
+    """
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on=on, how=how)
+
+
+__all__ = ["join_small", "BROADCAST_MAX_ROWS"]

@@ -1,0 +1,7 @@
+-- Last-hour trade counts of the dashboard symbols over a table with symbol, trade_time.
+-- Parameters: :table, :cutoff.
+SELECT count_if(symbol = 'BTCUSDT') AS btc_count,
+       count_if(symbol = 'ETHUSDT') AS eth_count,
+       count_if(symbol = 'XRPUSDT') AS xrp_count
+FROM IDENTIFIER(:table)
+WHERE trade_time >= :cutoff
