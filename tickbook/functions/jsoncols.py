@@ -4,17 +4,25 @@ Text is parsed once into a ``MAP<STRING, VARIANT>``: the map is NULL unless
 the text is a JSON object, keys match case-sensitively, and each value keeps
 its JSON type (string, integer, decimal, double, NaN, null, array, object).
 Single-quoted pseudo-JSON is refused.
+
+:func:`with_json_fields` materialises a few typed facts per key in staged
+projections (value, JSON type, string, double, long), so rules written on top
+of them reference plain columns: the generated code stays small and each fact
+is computed once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import decimal_text_to_double, is_finite
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
 _NUMBER_TOKEN = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
+OBJ = "_json_obj"
 
 
 def json_object(text: Column) -> Column:
@@ -22,73 +30,104 @@ def json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,variant>", _JSON_OPTIONS)
 
 
+def _c(key: str, part: str) -> str:
+    return f"_json_{key}_{part}"
+
+
+def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
+    """Add the decoded object (``_json_obj``) and typed columns for each key.
+
+    Per key ``k``: ``_json_k_v`` (the VARIANT value), ``_json_k_t`` (its JSON
+    type: STRING, BIGINT, DECIMAL(p,s), DOUBLE, ...; NULL when absent or JSON
+    null), ``_json_k_s`` (string value), ``_json_k_d`` (number as double, NaN
+    and infinities kept) and ``_json_k_l`` (integer that fits a long).
+    """
+    out = df.withColumn(OBJ, json_object(F.col(text_col)))
+    out = out.select("*", *[F.col(OBJ)[k].alias(_c(k, "v")) for k in keys])
+    out = out.select("*", *[
+        F.when(F.col(_c(k, "v")).isNotNull() & ~F.is_variant_null(F.col(_c(k, "v"))),
+               F.schema_of_variant(F.col(_c(k, "v")))).alias(_c(k, "t")) for k in keys])
+    cols = []
+    for k in keys:
+        v, t = F.col(_c(k, "v")), F.col(_c(k, "t"))
+        is_num = t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+        cols += [F.when(t == "STRING", F.variant_get(v, "$", "string")).alias(_c(k, "s")),
+                 F.when(is_num, F.try_variant_get(v, "$", "double")).alias(_c(k, "d")),
+                 F.when(t == "BIGINT", F.variant_get(v, "$", "bigint")).alias(_c(k, "l"))]
+    return out.select("*", *cols)
+
+
+def drop_json_fields(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_json_")])
+
+
 class JsonField:
-    """Typed views of one member of a decoded object (``obj`` from :func:`json_object`)."""
+    """Typed views of one member, over the columns of :func:`with_json_fields`."""
 
-    def __init__(self, obj: Column, key: str, text: Column | None = None):
+    def __init__(self, key: str, text: Column | None = None):
         self.key = key
-        self.value = obj[key]
+        self.value = F.col(_c(key, "v"))
+        self.kind = F.col(_c(key, "t"))
         self.text_source = text
-        self.kind = F.schema_of_variant(self.value)
 
     @property
     def present(self) -> Column:
         """The key exists and its value is not JSON null."""
-        return self.value.isNotNull() & ~F.is_variant_null(self.value)
+        return self.kind.isNotNull()
 
     @property
     def is_string(self) -> Column:
-        return self.present & (self.kind == "STRING")
+        return F.coalesce(self.kind == "STRING", F.lit(False))
 
     @property
     def is_number(self) -> Column:
-        return self.present & (self.kind.isin("BIGINT", "DOUBLE") | self.kind.startswith("DECIMAL"))
+        return self.double.isNotNull()
 
     @property
     def is_integer(self) -> Column:
         """A JSON integer token that fits a 64-bit long."""
-        return self.present & (self.kind == "BIGINT")
+        return self.long.isNotNull()
 
     @property
     def string(self) -> Column:
         """The string value, unquoted; NULL unless the member is a JSON string."""
-        return F.when(self.is_string, F.variant_get(self.value, "$", "string"))
+        return F.col(_c(self.key, "s"))
 
     @property
     def double(self) -> Column:
         """The number as a double (NaN and infinities kept); NULL unless a JSON number."""
-        return F.when(self.is_number, F.try_variant_get(self.value, "$", "double"))
+        return F.col(_c(self.key, "d"))
 
     @property
     def long(self) -> Column:
-        return F.when(self.is_integer, F.variant_get(self.value, "$", "bigint"))
+        return F.col(_c(self.key, "l"))
 
     @property
-    def raw_text(self) -> Column:
+    def json_text(self) -> Column:
         """The member's JSON text: strings unquoted, numbers as written.
 
         Number spelling is taken from the source text, so '128012.0' and
         '0.00026536' keep their form; the canonical text is the fallback.
         """
         canonical = F.coalesce(F.to_json(self.value), self.value.cast("string"))
-        written = None
+        number_text = canonical
         if self.text_source is not None:
             pattern = r'[{,]\s*"' + self.key + r'"\s*:\s*' + _NUMBER_TOKEN
             token = F.regexp_extract(self.text_source, pattern, 1)
             same = token.try_cast("double").eqNullSafe(self.double) | (
                 (token == "NaN") & F.isnan(self.double))
-            written = F.when((token != "") & same, token)
-        number_text = F.coalesce(written, canonical) if written is not None else canonical
+            number_text = F.coalesce(F.when((token != "") & same, token), canonical)
         return (F.when(~self.present, F.lit(None))
                 .when(self.is_string, self.string)
                 .when(self.is_number, number_text)
                 .otherwise(F.to_json(self.value)))
 
-    def finite_number(self, text_blanks: bool = True) -> Column:
-        """A finite double from a JSON number or from text holding a decimal number."""
+    def finite_number(self) -> Column:
+        """A finite double from a JSON number or from text holding a decimal
+        number (surrounding blanks allowed)."""
         from_number = F.when(is_finite(self.double), self.double)
-        from_text = decimal_text_to_double(self.string, allow_blanks=text_blanks)
-        return F.when(self.is_number, from_number).when(self.is_string, from_text)
+        from_text = decimal_text_to_double(self.string, allow_blanks=True)
+        return F.coalesce(from_number, from_text)
 
     def finite_decimal_string(self) -> Column:
         """The exact text of a JSON string that holds a finite decimal number, else NULL."""

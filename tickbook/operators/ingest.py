@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.jsoncols import JsonField, json_object
+from tickbook.functions.jsoncols import OBJ, JsonField, with_json_fields
 from tickbook.functions.timecols import epoch_ms_to_timestamp, yyyymm_of
 from tickbook.operators.joins import join_small
 
@@ -31,11 +31,11 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     values under exactly those keys (strings unquoted, numbers as written),
     NULL when absent, JSON null, or when the text is not a JSON object.
     """
-    obj = json_object(F.col("value"))
-    out = frames.select("frame_id", obj.alias("_obj"), "value")
-    fields = {k: JsonField(F.col("_obj"), k, F.col("value")) for k in ("e", "s", "p", "q", "T")}
-    return out.select("frame_id", F.col("_obj").isNotNull().alias("is_object"),
-                      *[fields[k].raw_text.alias(k) for k in fields])
+    keys = ("e", "s", "p", "q", "T")
+    out = with_json_fields(frames.select("frame_id", "value"), "value", keys)
+    fields = {k: JsonField(k, F.col("value")) for k in keys}
+    return out.select("frame_id", F.col(OBJ).isNotNull().alias("is_object"),
+                      *[fields[k].json_text.alias(k) for k in keys])
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -45,12 +45,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     string, ``price`` and ``quantity`` numbers (NaN kept), ``trade_time`` an
     integer of epoch milliseconds; otherwise the field is NULL.
     """
-    obj = json_object(F.col("value"))
-    m = messages.withColumn("_obj", obj)
-    o = F.col("_obj")
-    sym, price, qty, ts = (JsonField(o, k) for k in ("symbol", "price", "quantity", "trade_time"))
+    keys = ("symbol", "price", "quantity", "trade_time")
+    m = with_json_fields(messages, "value", keys)
+    sym, price, qty, ts = (JsonField(k) for k in keys)
     return m.select("message_id", "topic_partition", "partition_offset",
-                    o.isNotNull().alias("decoded"),
+                    F.col(OBJ).isNotNull().alias("decoded"),
                     sym.string.alias("symbol"), price.double.alias("price"),
                     qty.double.alias("quantity"),
                     epoch_ms_to_timestamp(ts.long).alias("trade_time"))
@@ -109,11 +108,13 @@ def with_subscription_flag(frames: DataFrame, subs: DataFrame, symbol_col: Colum
 
 # --- classification -----------------------------------------------------------
 
+_FRAME_KEYS = ("e", "s", "p", "q", "T")
+
+
 class _FrameFields:
     def __init__(self):
-        o = F.col("_obj")
-        self.obj = o
-        self.e, self.s, self.p, self.q, self.T = (JsonField(o, k) for k in ("e", "s", "p", "q", "T"))
+        self.obj = F.col(OBJ)
+        self.e, self.s, self.p, self.q, self.T = (JsonField(k) for k in _FRAME_KEYS)
 
     @property
     def is_trade(self) -> Column:
@@ -126,7 +127,7 @@ class _FrameFields:
 
 
 def _decoded(frames: DataFrame) -> DataFrame:
-    return frames.withColumn("_obj", json_object(F.col("value")))
+    return with_json_fields(frames, "value", _FRAME_KEYS)
 
 
 def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
