@@ -57,6 +57,32 @@ def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataF
     return out.select("*", *cols)
 
 
+def with_number_tokens(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``_json_k_tok``: the number token written under key ``k`` in the text.
+
+    It is taken from the first ``"k":`` member whose value is a bare number,
+    searching the whole text once per key; :attr:`JsonField.json_text` checks
+    it against the parsed value before using it.
+    """
+    return df.select("*", *[
+        F.regexp_extract(F.col(text_col), r'[{,]\s*"' + k + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+        .alias(_c(k, "tok")) for k in keys])
+
+
+def with_parsed_numbers(df: DataFrame, keys: Sequence[str], exact: bool = False) -> DataFrame:
+    """Add ``_json_k_num``: the member as a finite double, computed once per row.
+
+    Without ``exact`` a JSON number or text holding a decimal number (blanks
+    allowed) qualifies; with ``exact`` only a JSON string holding a decimal
+    number does (see :meth:`JsonField.finite_number`).
+    """
+    cols = []
+    for k in keys:
+        f = JsonField(k)
+        cols.append((decimal_text_to_double(f.string) if exact else f.finite_number()).alias(_c(k, "num")))
+    return df.select("*", *cols)
+
+
 def drop_json_fields(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_json_")])
 
@@ -64,11 +90,10 @@ def drop_json_fields(df: DataFrame) -> DataFrame:
 class JsonField:
     """Typed views of one member, over the columns of :func:`with_json_fields`."""
 
-    def __init__(self, key: str, text: Column | None = None):
+    def __init__(self, key: str):
         self.key = key
         self.value = F.col(_c(key, "v"))
         self.kind = F.col(_c(key, "t"))
-        self.text_source = text
 
     @property
     def present(self) -> Column:
@@ -102,21 +127,23 @@ class JsonField:
     def long(self) -> Column:
         return F.col(_c(self.key, "l"))
 
+    @property
+    def parsed(self) -> Column:
+        """The finite double of :func:`with_parsed_numbers`."""
+        return F.col(_c(self.key, "num"))
+
     @property
     def json_text(self) -> Column:
         """The member's JSON text: strings unquoted, numbers as written.
 
-        Number spelling is taken from the source text, so '128012.0' and
-        '0.00026536' keep their form; the canonical text is the fallback.
+        Needs :func:`with_number_tokens`: number spelling is taken from the
+        source text, so '128012.0' and '0.00026536' keep their form; the
+        canonical text is the fallback.
         """
         canonical = F.coalesce(F.to_json(self.value), self.value.cast("string"))
-        number_text = canonical
-        if self.text_source is not None:
-            pattern = r'[{,]\s*"' + self.key + r'"\s*:\s*' + _NUMBER_TOKEN
-            token = F.regexp_extract(self.text_source, pattern, 1)
-            same = token.try_cast("double").eqNullSafe(self.double) | (
-                (token == "NaN") & F.isnan(self.double))
-            number_text = F.coalesce(F.when((token != "") & same, token), canonical)
+        token = F.col(_c(self.key, "tok"))
+        same = token.try_cast("double").eqNullSafe(self.double) | ((token == "NaN") & F.isnan(self.double))
+        number_text = F.coalesce(F.when((token != "") & same, token), canonical)
         return (F.when(~self.present, F.lit(None))
                 .when(self.is_string, self.string)
                 .when(self.is_number, number_text)

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.jsoncols import OBJ, JsonField, with_json_fields
+from tickbook.functions.jsoncols import (OBJ, JsonField, with_json_fields, with_number_tokens,
+                                         with_parsed_numbers)
 from tickbook.functions.timecols import epoch_ms_to_timestamp, yyyymm_of
 from tickbook.operators.joins import join_small
+from tickbook.operators.partitioning import spread_for_cpu
 
 DEFAULT_SUBSCRIPTION = "btcusdt"
 
@@ -32,8 +34,9 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     NULL when absent, JSON null, or when the text is not a JSON object.
     """
     keys = ("e", "s", "p", "q", "T")
-    out = with_json_fields(frames.select("frame_id", "value"), "value", keys)
-    fields = {k: JsonField(k, F.col("value")) for k in keys}
+    out = with_json_fields(spread_for_cpu(frames.select("frame_id", "value")), "value", keys)
+    out = with_number_tokens(out, "value", keys)
+    fields = {k: JsonField(k) for k in keys}
     return out.select("frame_id", F.col(OBJ).isNotNull().alias("is_object"),
                       *[fields[k].json_text.alias(k) for k in keys])
 
@@ -46,7 +49,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     integer of epoch milliseconds; otherwise the field is NULL.
     """
     keys = ("symbol", "price", "quantity", "trade_time")
-    m = with_json_fields(messages, "value", keys)
+    m = with_json_fields(spread_for_cpu(messages), "value", keys)
     sym, price, qty, ts = (JsonField(k) for k in keys)
     return m.select("message_id", "topic_partition", "partition_offset",
                     F.col(OBJ).isNotNull().alias("decoded"),
@@ -61,7 +64,11 @@ def encode_messages(trades: DataFrame) -> DataFrame:
     which the decoder reads back as NaN."""
     body = F.struct(F.col("symbol"), F.col("price"), F.col("quantity"),
                     F.unix_millis(F.col("trade_time")).alias("trade_time"))
-    return trades.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    text = F.to_json(body, {"ignoreNullFields": "false"})
+    # The JSON writer quotes non-finite numbers; write them as bare tokens so
+    # that they decode as numbers again.
+    bare = F.regexp_replace(text, r'"(price|quantity)":"(NaN|Infinity|-Infinity)"', "\"$1\":$2")
+    return trades.select(bare.alias("value"))
 
 
 # --- subscriptions ------------------------------------------------------------
@@ -127,7 +134,7 @@ class _FrameFields:
 
 
 def _decoded(frames: DataFrame) -> DataFrame:
-    return with_json_fields(frames, "value", _FRAME_KEYS)
+    return with_json_fields(spread_for_cpu(frames), "value", _FRAME_KEYS)
 
 
 def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
@@ -154,15 +161,10 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
     if variant is not None:
         frames = _semi_by_feed(frames, feeds.where(F.col("variant") == variant).select("feed_id"))
     f = _FrameFields()
-    d = with_subscription_flag(_decoded(frames), feed_symbols(feeds, trim), f.symbol_text)
+    d = with_parsed_numbers(_decoded(frames), ("p", "q"), exact=exact)
+    d = with_subscription_flag(d, feed_symbols(feeds, trim), f.symbol_text)
     missing = ~(f.s.present & f.p.present & f.q.present & f.T.present)
-    if exact:
-        p_ok = f.p.finite_decimal_string().isNotNull()
-        q_ok = f.q.finite_decimal_string().isNotNull()
-    else:
-        p_ok = f.p.finite_number().isNotNull()
-        q_ok = f.q.finite_number().isNotNull()
-    bad_number = ~(p_ok & q_ok & f.T.is_integer)
+    bad_number = ~(f.p.parsed.isNotNull() & f.q.parsed.isNotNull() & f.T.is_integer)
     outcome = (F.when(f.obj.isNull(), F.struct(F.lit(REJECTED).alias("o"), F.lit(BAD_JSON).alias("r")))
                .when(~f.is_trade, F.struct(F.lit(IGNORED).alias("o"), F.lit(None).cast("string").alias("r")))
                .when(f.s.present & ~F.col("_subscribed"),
@@ -174,7 +176,7 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
     if exact:
         price, qty = f.p.string, f.q.string
     else:
-        price, qty = f.p.finite_number(), f.q.finite_number()
+        price, qty = f.p.parsed, f.q.parsed
     out = d.withColumn("_c", outcome).select(
         "frame_id", "feed_id", "value",
         F.col("_c.o").alias("outcome"), F.col("_c.r").alias("reason"),
@@ -215,9 +217,8 @@ def normalize_trades_exact(frames: DataFrame) -> DataFrame:
     """Trade frames of any feed with string ``s``, decimal-text ``p`` and ``q``
     and an integer ``T``, keeping the price and quantity text verbatim."""
     f = _FrameFields()
-    d = _decoded(frames)
-    ok = (f.is_trade & f.s.is_string & f.p.finite_decimal_string().isNotNull()
-          & f.q.finite_decimal_string().isNotNull() & f.T.is_integer)
+    d = with_parsed_numbers(_decoded(frames), ("p", "q"), exact=True)
+    ok = (f.is_trade & f.s.is_string & f.p.parsed.isNotNull() & f.q.parsed.isNotNull() & f.T.is_integer)
     ts = epoch_ms_to_timestamp(f.T.long)
     return d.where(ok & ts.isNotNull()).select("frame_id", f.s.string.alias("symbol"),
                                                f.p.string.alias("price"), f.q.string.alias("quantity"),

@@ -1,0 +1,22 @@
+"""Spreading narrow inputs before CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has too few partitions.
+
+    A table stored as a few large files with one row group each is scanned by
+    a few tasks; per-row work such as JSON parsing would then run on a few
+    cores.  Such an input is spread to the default parallelism first.  Large
+    inputs already arrive in many partitions and pass through unchanged, so
+    this adds no shuffle at scale.  Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
