@@ -18,13 +18,19 @@ def test_symbol_layout_sorted_microsecond_files(spark, data_dir):
     path = f"{run_dir(spark, 'test-layout')}/mart"
     out = storage_jobs.mart_symbol_layout(spark, f"{data_dir}/sf0.01", path)
     assert out.count() == spark.read.parquet(f"{data_dir}/sf0.01/mart_trades.parquet").count()
-    files = sorted(glob.glob(f"{path}/*.parquet"))
-    assert len(files) > 1
-    for f in files:
+    path4 = f"{run_dir(spark, 'test-layout')}/mart4"
+    storage.write_symbol_layout(spark.read.parquet(f"{data_dir}/sf0.01/mart_trades.parquet"), path4, files=4)
+    ranges = []
+    for f in sorted(glob.glob(f"{path4}/*.parquet")):
         t = pq.read_table(f)
         assert str(t.schema.field("trade_time").type) == "timestamp[us, tz=UTC]"
         keys = list(zip(t.column("symbol").to_pylist(), t.column("trade_time").to_pylist()))
         assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    assert len(ranges) == 4
+    ranges.sort()
+    # Files cover disjoint, ordered (symbol, time) ranges.
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
 def test_month_layout_partitions_and_order(spark, data_dir):

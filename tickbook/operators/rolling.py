@@ -15,11 +15,11 @@ result while keeping every task bounded:
    dropped.
 
 Each task holds at most one block or one chunk (plus ``n-1`` copied rows),
-regardless of how long the series is.  The price is a second read of the
-input for the block counts.  When the caller can bound the rows of one series
+regardless of how long the series is.  When the caller can bound the rows of one series
 (bars of a bounded lookback: lookback / bucket width, whatever the trade
 volume), a plain window over each series is cheaper and equally safe, and is
-used up to ``single_task_rows``.
+used up to ``single_task_rows``.  On the chunked path the input (bars, not
+trades) is checkpointed to the shared folder, so the source is read once.
 """
 
 from __future__ import annotations
@@ -54,6 +54,13 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order_col: str, value_cols:
         frame = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(-(rows - 1), 0)
         return df.select("*", *[F.avg(c).over(frame).alias(o) for c, o in zip(value_cols, out_cols)])
 
+    if not df.isStreaming:
+        # The rows are read twice below (block counts, then positions); a
+        # reliable checkpoint in the shared folder computes them once and
+        # cuts the lineage back to the source.
+        from tickbook.session import shared_dir
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     blk = F.floor(F.unix_seconds(F.col(order_col)) / block_seconds)
     tagged = df.withColumn("_blk", blk)
 

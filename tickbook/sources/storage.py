@@ -33,8 +33,24 @@ def _micros(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def _files_for(spark: SparkSession, target_files: int | None) -> int:
-    return target_files or max(spark.sparkContext.defaultParallelism, 1)
+# Aim for output files of about this size.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes scaled by the projection)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def target_file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Output files so that each holds about ``target_bytes``: the data size
+    decides, so a 100 TB mart is not squeezed into one file per core."""
+    size = estimated_bytes(df)
+    return max(1, -(-size // target_bytes))
+
+
+def _files_for(df: DataFrame, target_files: int | None) -> int:
+    return target_files or target_file_count(df)
 
 
 def symbol_layout(trades: DataFrame, files: int) -> DataFrame:
@@ -54,7 +70,7 @@ def write_symbol_layout(trades: DataFrame, path: str, mode: str = "overwrite",
                         files: int | None = None, max_records_per_file: int | None = None) -> None:
     spark = trades.sparkSession
     _micros(spark)
-    w = symbol_layout(trades, _files_for(spark, files)).write.mode(mode)
+    w = symbol_layout(trades, _files_for(trades, files)).write.mode(mode)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     w.parquet(path)
@@ -64,7 +80,7 @@ def write_month_layout(trades: DataFrame, path: str, mode: str = "overwrite",
                        files: int | None = None, max_records_per_file: int | None = None) -> None:
     spark = trades.sparkSession
     _micros(spark)
-    w = month_layout(trades, _files_for(spark, files)).write.mode(mode).partitionBy("yyyymm")
+    w = month_layout(trades, _files_for(trades, files)).write.mode(mode).partitionBy("yyyymm")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     w.parquet(path)
