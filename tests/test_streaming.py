@@ -85,3 +85,17 @@ def test_streaming_bars_equal_batch_bars(spark):
     assert got == want
     assert len(os.listdir(f"{root}/p")) >= 2
     assert all(isinstance(k[1], dt.datetime) for k in got)
+
+
+def test_text_frames_feed_the_classifier(spark):
+    from tickbook.operators import ingest
+    from tickbook.sources.landing import text_frames
+    from test_golden import FRAMES, frames_and_feed
+    root = run_dir(spark, "test-text")
+    os.makedirs(f"{root}/landed")
+    with open(f"{root}/landed/frames.txt", "w") as fh:
+        fh.write("\n".join(v for v, _, _ in FRAMES) + "\n")
+    frames = text_frames(spark, f"{root}/landed", 7, streaming=False)
+    _, feed = frames_and_feed(spark)
+    got = sorted(r.outcome for r in ingest.classify(frames, feed, trim="all").collect())
+    assert got == sorted(o for _, o, _ in FRAMES)
