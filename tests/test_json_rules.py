@@ -125,3 +125,18 @@ def test_encode_then_decode_is_identity(spark, tables):
     want = sorted(((m.symbol, _n(m.price), _n(m.quantity), _ms(m.trade_time)) for m in mart), key=repr)
     got = sorted(((r[1], _n(r[2]), _n(r[3]), r[4]) for r in rows), key=repr)
     assert got == want
+
+
+def test_feed_delivery_delay(spark, tables, frames, feeds):
+    got = {r.feed_id: tuple(r)[1:] for r in ij.feed_delivery_delay(spark, tables).collect()}
+    acc = {}
+    for f in frames:
+        outcome, _, vals = brute.classify(f.value, brute.subscription(*feeds[f.feed_id], True))
+        if outcome == "accepted":
+            acc.setdefault(f.feed_id, []).append(_ms(f.received_at) - vals[3])
+    want = {k: (len(d), sum(x > 60_000 for x in d), sum(d) / len(d), max(d), sum(x < 0 for x in d))
+            for k, d in acc.items()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][:2] == want[k][:2] and got[k][3:] == want[k][3:]
+        assert abs(got[k][2] - want[k][2]) < 1e-6

@@ -76,3 +76,17 @@ def resume_consumer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.consumer_lag(read_table(spark, tables_dir, "trade_messages"),
                                 read_table(spark, tables_dir, "offset_commits"))
+
+
+def feed_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: accepted trades and how long after their trade time they landed."""
+    from tickbook.operators.monitoring import delivery_delay
+    frames = _frames(spark, tables_dir)
+    c = ingest.classify(frames, _feeds(spark, tables_dir), trim="all")
+    return delivery_delay(c, frames)
+
+
+def repeated_frame_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: frames, distinct texts and repeats of an earlier text."""
+    from tickbook.operators.monitoring import repeated_texts
+    return repeated_texts(_frames(spark, tables_dir))
