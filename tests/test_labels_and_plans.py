@@ -40,3 +40,16 @@ def test_classification_stays_in_generated_code(spark, data_dir):
     formatted = _formatted(spark, df)
     assert "PythonUDF" not in formatted and "BatchEvalPython" not in formatted
     assert "BroadcastHashJoin" in formatted
+
+
+def test_money_labels_job_matches_python_formatting(spark, data_dir):
+    rows = jobs.money_labels(spark, f"{data_dir}/sf0.01").collect()
+    assert {r.page for r in rows} == {"minute", "ten_second"}
+    assert len(rows) == 16
+    for r in rows:
+        if r.value is None:
+            assert r.label is None
+        elif r.page == "minute":
+            assert r.label == f"{r.value:.2f}"
+        else:
+            assert r.label == f"${r.value:,.2f}"

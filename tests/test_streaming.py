@@ -99,3 +99,18 @@ def test_text_frames_feed_the_classifier(spark):
     _, feed = frames_and_feed(spark)
     got = sorted(r.outcome for r in ingest.classify(frames, feed, trim="all").collect())
     assert got == sorted(o for _, o, _ in FRAMES)
+
+
+def test_counters_per_batch_and_running_totals(spark):
+    from test_golden import frames_and_feed
+    from tickbook.schemas import RAW_FRAMES
+    from tickbook.streaming import frames as frame_streams
+    root = run_dir(spark, "test-counters")
+    f, feed = frames_and_feed(spark)
+    land(f.where("frame_id <= 5"), f"{root}/in", "a")
+    land(f.where("frame_id > 5"), f"{root}/in", "b")
+    src = spark.readStream.schema(RAW_FRAMES).option("maxFilesPerTrigger", "1").parquet(f"{root}/in/*")
+    frame_streams.count_outcomes(src, feed, f"{root}/out", f"{root}/ck", trigger=AVAILABLE_NOW, wait=True)
+    per_batch = frame_streams.batch_counts(spark, f"{root}/out").collect()
+    assert sorted(r.total for r in per_batch) == [5, 5]
+    assert [tuple(r) for r in frame_streams.running_totals(spark, f"{root}/out").collect()] == [(7, 10, 4, 3, 3)]

@@ -124,6 +124,15 @@ def ingest_frames_to_exact_mart(spark: SparkSession, tables_dir: str) -> DataFra
     return frame_streams.read_exact_ingest(spark, f"{root}/mart")
 
 
+def ingest_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-feed frame outcomes counted per streaming batch, reported as running totals."""
+    root = run_dir(spark, "counters")
+    frame_streams.count_outcomes(stream_table(spark, tables_dir, "raw_frames"),
+                                 read_table(spark, tables_dir, "feed_subscriptions"),
+                                 f"{root}/out", f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
+    return frame_streams.running_totals(spark, f"{root}/out")
+
+
 def quarantine_rejected_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every rejected frame, all feeds, to a rejects table and read it back."""
     root = run_dir(spark, "rejects")

@@ -17,6 +17,7 @@ Timestamps are written as INT64 microseconds, not the legacy 96-bit form.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,9 +135,9 @@ def publish_snapshot(df: DataFrame, root: str, version: str) -> str:
     """Write ``df`` as a new snapshot under ``root`` and make it current.
 
     The snapshot is written completely to its own folder first; only then is
-    the small ``_CURRENT`` pointer replaced, by writing a new pointer file and
-    renaming it over the old one.  Readers follow the pointer, so they see
-    either the old or the new snapshot, never a partial one.
+    a new pointer published (see :func:`publish_pointer`).  Readers follow the
+    newest pointer, so they see either the old or the new snapshot, never a
+    partial one.
     """
     spark = df.sparkSession
     _micros(spark)
@@ -146,28 +147,38 @@ def publish_snapshot(df: DataFrame, root: str, version: str) -> str:
     return target
 
 
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
 def publish_pointer(spark: SparkSession, root: str, target: str) -> None:
-    """Point ``<root>/_CURRENT`` at ``target`` by writing a new pointer and renaming it."""
+    """Publish a pointer to ``target`` under ``<root>/_pointers``.
+
+    Pointer files are named by publication time, so the newest name wins; each
+    is written under a hidden temporary name and renamed into place, which is
+    atomic, and no pointer is ever overwritten or deleted.
+    """
     fs, _ = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/_CURRENT.{uuid.uuid4().hex[:8]}.tmp")
-    cur = jvm.org.apache.hadoop.fs.Path(f"{root}/_CURRENT")
-    out = fs.create(tmp, True)
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    tmp = _path(spark, f"{root}/_pointers/.{name}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(target.encode("utf-8")))
     out.close()
-    if fs.exists(cur):
-        fs.delete(cur, False)
-    fs.rename(tmp, cur)
+    fs.rename(tmp, _path(spark, f"{root}/_pointers/{name}"))
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the current snapshot under ``root``, or None before the first."""
     fs, _ = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    cur = jvm.org.apache.hadoop.fs.Path(f"{root}/_CURRENT")
-    if not fs.exists(cur):
+    folder = _path(spark, f"{root}/_pointers")
+    if not fs.exists(folder):
         return None
-    stream = fs.open(cur)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                   if not st.getPath().getName().startswith("."))
+    if not names:
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(_path(spark, f"{root}/_pointers/{names[-1]}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine()
