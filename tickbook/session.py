@@ -34,19 +34,24 @@ def build_session(master: str | None = None, app_name: str = "tickbook",
     return builder.getOrCreate()
 
 
+# Session key remembering a fallback shared folder chosen by :func:`shared_dir`.
+FALLBACK_DIR_KEY = "spark.tickbook.sharedDir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session names none
-    (a laptop or a test) is a private folder created and registered, so that
-    later calls in the same session reuse it.
+    It is read from ``spark.checkpoint.dir`` (a static setting of the
+    cluster).  Only when the session names none (a laptop or a test) is a
+    private folder created, registered as the checkpoint folder, and
+    remembered in the session, so that later calls reuse it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(FALLBACK_DIR_KEY, None)
     if not path:
         path = tempfile.mkdtemp(prefix="tickbook-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set(FALLBACK_DIR_KEY, path)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
