@@ -114,3 +114,28 @@ def test_counters_per_batch_and_running_totals(spark):
     per_batch = frame_streams.batch_counts(spark, f"{root}/out").collect()
     assert sorted(r.total for r in per_batch) == [5, 5]
     assert [tuple(r) for r in frame_streams.running_totals(spark, f"{root}/out").collect()] == [(7, 10, 4, 3, 3)]
+
+
+def test_exact_ingest_layout_and_replay(spark):
+    import glob
+    from test_golden import FRAMES, frames_and_feed
+    from tickbook.schemas import RAW_FRAMES
+    from tickbook.streaming import frames as frame_streams
+    from tickbook.streaming.common import write_batch_partitions
+    root = run_dir(spark, "test-exact")
+    f, feed = frames_and_feed(spark, variant="direct")
+    # Direct feeds keep blanks in entries: make every entry clean for this test.
+    feed = feed.withColumn("symbols", F.lit("btcusdt,ethusdt,xrpusdt"))
+    land(f, f"{root}/in", "a")
+    src = spark.readStream.schema(RAW_FRAMES).parquet(f"{root}/in/*")
+    frame_streams.ingest_to_exact_mart(src, feed, f"{root}/mart", f"{root}/ck", trigger=AVAILABLE_NOW,
+                                       wait=True, max_records_per_file=1)
+    rows = frame_streams.read_exact_ingest(spark, f"{root}/mart")
+    assert sorted(r.frame_id for r in rows.collect()) == [2, 3, 9]
+    assert {r.price for r in rows.collect()} == {"42000.10000000", "2200.50000000"}
+    assert glob.glob(f"{root}/mart/rows/yyyymm=202401/batch_id=0/*.parquet")
+    assert len(glob.glob(f"{root}/mart/rows/yyyymm=202401/batch_id=0/*.parquet")) == 3
+    again = spark.read.parquet(f"{root}/mart/rows").where("batch_id = 0").drop("batch_id", "yyyymm")
+    write_batch_partitions(again.withColumn("yyyymm", F.lit(202401)), f"{root}/mart/rows", 0, ["yyyymm"])
+    assert frame_streams.read_exact_ingest(spark, f"{root}/mart").count() == 3
+    assert len(FRAMES) == 10

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = "available_now"
@@ -34,6 +35,31 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=None,
     w.parquet(batch_path(root, batch_id))
 
 
+def write_batch_partitions(df: DataFrame, root: str, batch_id: int, partition_by,
+                           max_records_per_file: int | None = None) -> None:
+    """Write one micro-batch under ``<col>=<value>/.../batch_id=<id>`` folders.
+
+    The leading partition columns come first (for example the month, so
+    readers prune by month before anything else) and the batch id last.  With
+    dynamic partition overwrite only this batch's folders are replaced, so a
+    replayed batch overwrites its own earlier attempt and nothing else.
+    """
+    df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    w = (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+    if max_records_per_file:
+        w = w.option("maxRecordsPerFile", str(max_records_per_file))
+    w.partitionBy(*partition_by, "batch_id").parquet(root)
+
+
+def read_partitioned_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Rows written by :func:`write_batch_partitions`, without the batch id."""
+    from tickbook.session import path_is_dir
+    if not path_is_dir(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(root).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All batch folders written by :func:`write_batch` under ``root``, as one table.
 
