@@ -141,7 +141,8 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
              trim: str = "all", exact: bool = False) -> DataFrame:
     """Give every frame its ingest outcome.
 
-    Adds ``outcome`` (accepted, rejected, ignored), ``reason`` (bad_json,
+    Returns the frame's ``frame_id, feed_id, received_at, value`` with
+    ``outcome`` (accepted, rejected, ignored), ``reason`` (bad_json,
     missing_field, bad_number; NULL unless rejected) and the normalised trade
     columns of accepted frames.  The first rule that applies decides:
 
@@ -177,8 +178,9 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
         price, qty = f.p.string, f.q.string
     else:
         price, qty = f.p.parsed, f.q.parsed
+    carried = [c for c in ("frame_id", "feed_id", "received_at", "value") if c in frames.columns]
     out = d.withColumn("_c", outcome).select(
-        "frame_id", "feed_id", "value",
+        *carried,
         F.col("_c.o").alias("outcome"), F.col("_c.r").alias("reason"),
         F.when(accepted, f.s.string).alias("symbol"),
         F.when(accepted, price).alias("price"),

@@ -13,9 +13,12 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
 
-    The small side (a configuration table such as feed subscriptions) is
-    counted first; above ``max_rows`` the join is left to the planner, which
-    shuffles both sides (sort-merge) and lets adaptive execution split skew.
+    Meant for configuration tables such as feed subscriptions, which are cheap
+    to read twice: the small side is counted first; above ``max_rows`` the
+    join is left to the planner, which shuffles both sides (sort-merge) and
+    lets adaptive execution split skew.  For a small side derived from a large
+    table, rely on adaptive execution instead, which measures the side once
+    it is materialised and reads the source only once.
     """
     n = small.limit(max_rows + 1).count()
     side = F.broadcast(small) if n <= max_rows else small

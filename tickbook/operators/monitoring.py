@@ -10,18 +10,17 @@ from tickbook.operators.ingest import ACCEPTED
 LATE_AFTER_MS = 60_000
 
 
-def delivery_delay(classified: DataFrame, frames: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+def delivery_delay(classified: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Per feed: accepted trades, and how long after its trade time each landed.
 
-    ``classified`` is the output of :func:`tickbook.operators.ingest.classify`
-    and ``frames`` the frames it was computed from (for ``received_at``).
+    ``classified`` is the output of :func:`tickbook.operators.ingest.classify`,
+    which carries each frame's ``received_at``, so no join is needed.
     Returns ``feed_id, trades, late_trades, mean_delay_ms, max_delay_ms,
     early_trades``: the delay is ``received_at - T``; a trade is late when it
     landed more than ``late_after_ms`` after its time, early when it landed
     before it (clock skew).  All parts are partial aggregates.
     """
-    acc = classified.where(F.col("outcome") == ACCEPTED).select("frame_id", "feed_id", "trade_time_ms")
-    j = acc.join(frames.select("frame_id", "received_at"), "frame_id")
+    j = classified.where(F.col("outcome") == ACCEPTED)
     delay = F.unix_millis("received_at") - F.col("trade_time_ms")
     return (j.withColumn("delay", delay).groupBy("feed_id")
             .agg(F.count(F.lit(1)).alias("trades"),

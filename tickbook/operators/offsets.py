@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.operators.joins import join_small
 
 
 def resume_points(commits: DataFrame) -> DataFrame:
@@ -23,13 +22,14 @@ def _with_groups(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each message once per consumer group, with the group's resume offset (0 without commit).
 
     The group names are a bounded list (consumer groups are configuration)
-    and ride along as one scalar-subquery array; the resume points are a few
-    rows per group and partition and are joined by size-checked broadcast.
+    and ride along as one scalar-subquery array.  The resume points are one
+    row per group and partition; adaptive execution broadcasts them once their
+    materialised size is known to be small.
     """
     groups = commits.agg(F.sort_array(F.collect_set("group_name")).alias("g")).scalar()
     m = messages.withColumn("group_name", F.explode(groups))
     r = resume_points(commits)
-    j = join_small(m, r, ["group_name", "topic_partition"], how="left")
+    j = m.join(r, ["group_name", "topic_partition"], how="left")
     return j.withColumn("resume_offset", F.coalesce(F.col("resume_offset"), F.lit(0)).cast("bigint"))
 
 

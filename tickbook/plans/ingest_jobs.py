@@ -81,9 +81,8 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: accepted trades and how long after their trade time they landed."""
     from tickbook.operators.monitoring import delivery_delay
-    frames = _frames(spark, tables_dir)
-    c = ingest.classify(frames, _feeds(spark, tables_dir), trim="all")
-    return delivery_delay(c, frames)
+    c = ingest.classify(_frames(spark, tables_dir), _feeds(spark, tables_dir), trim="all")
+    return delivery_delay(c)
 
 
 def repeated_frame_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
