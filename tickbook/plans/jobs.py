@@ -180,8 +180,10 @@ def run_dashboard_template(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS
     The mart is exposed under a view name that is passed as the ``table``
     argument, as a user would pass the name of a catalog table.
     """
+    import uuid
+
     from tickbook.plans.template import load_template, run_template
-    view = "tickbook_mart_trades"
+    view = f"mart_trades_{uuid.uuid4().hex[:12]}"
     _mart(spark, tables_dir).createOrReplaceTempView(view)
     return run_template(spark, load_template("minute_dashboard"), view, as_of, lookback_hours)
 
