@@ -17,7 +17,7 @@ from tickbook.schemas import EXACT_TRADES, FEED_SUBSCRIPTIONS, LAKE_TRADES, MART
 UTC = dt.timezone.utc
 AS_OF = "2024-01-01T01:00:00+00:00"
 
-# Trades at the lookback edge (1 ms early, exactly on the cutoff), with gaps:
+# Trades made up for the test, at the lookback edge (1 ms early, exactly on the cutoff), with gaps:
 # ETH misses minute 1, BTC misses minute 2, minute 3 holds only a foreign
 # symbol, and 00:05:00 holds two identical BTC trades.
 SMALL = [

@@ -66,6 +66,7 @@ def test_rebuild_lake_publishes_complete_snapshot(spark, data_dir):
 
 def test_backfill_drops_second_uploads_only(spark):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Archive rows made up for the test: flush "a" uploaded again as "b", and another flush "c".
     flush = [("BTCUSDT", 1.0, 1.0, t0, "2024", "01", "a"), ("BTCUSDT", 1.0, 1.0, t0, "2024", "01", "a"),
              ("ETHUSDT", 2.0, 1.0, t0, "2024", "01", "a")]
     again = [r[:6] + ("b",) for r in reversed(flush)]

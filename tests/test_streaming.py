@@ -46,6 +46,7 @@ def test_late_trade_revises_serving_table(spark):
 
 def test_restart_neither_loses_nor_repeats(spark):
     root = run_dir(spark, "test-restart")
+    # Topic messages made up for the test; the last one has no trade time.
     msgs = [(i, 0, i, ts("2024-01-01 00:00:00"),
              f'{{"symbol": "BTCUSDT", "price": {100 + i}.5, "quantity": 1.0, "trade_time": {1704067200000 + i}}}')
             for i in range(18)]

@@ -13,6 +13,8 @@ Layouts
     whole months and row groups.
 
 Timestamps are written as INT64 microseconds, not the legacy 96-bit form.
+Writers refuse to replace an existing folder unless the caller passes
+``mode="overwrite"``.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def month_layout(trades: DataFrame, files: int) -> DataFrame:
             .sortWithinPartitions("yyyymm", "trade_time", "symbol"))
 
 
-def write_symbol_layout(trades: DataFrame, path: str, mode: str = "overwrite",
+def write_symbol_layout(trades: DataFrame, path: str, mode: str = "errorifexists",
                         files: int | None = None, max_records_per_file: int | None = None) -> None:
     spark = trades.sparkSession
     _micros(spark)
@@ -77,7 +79,7 @@ def write_symbol_layout(trades: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
-def write_month_layout(trades: DataFrame, path: str, mode: str = "overwrite",
+def write_month_layout(trades: DataFrame, path: str, mode: str = "errorifexists",
                        files: int | None = None, max_records_per_file: int | None = None) -> None:
     spark = trades.sparkSession
     _micros(spark)
@@ -142,7 +144,7 @@ def publish_snapshot(df: DataFrame, root: str, version: str) -> str:
     spark = df.sparkSession
     _micros(spark)
     target = f"{root}/snapshot-{version}"
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     publish_pointer(spark, root, target)
     return target
 

@@ -23,16 +23,31 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=None,
                 max_records_per_file: int | None = None) -> None:
-    """Write one micro-batch to its own folder, replacing a previous attempt."""
+    """Write one micro-batch to its own folder, exactly once.
+
+    A replayed batch (after a failure between the write and the checkpoint
+    commit) carries the same rows: when the folder already holds a committed
+    write it is left as it is; an uncommitted attempt of this batch is
+    replaced.
+    """
+    folder = batch_path(root, batch_id)
+    if _committed(df.sparkSession, folder):
+        return
     df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w.parquet(batch_path(root, batch_id))
+    w.parquet(folder)
 
 
 def write_batch_partitions(df: DataFrame, root: str, batch_id: int, partition_by,
