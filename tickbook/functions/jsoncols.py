@@ -60,12 +60,14 @@ def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataF
 def with_number_tokens(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
     """Add ``_json_k_tok``: the number token written under key ``k`` in the text.
 
-    It is taken from the first ``"k":`` member whose value is a bare number,
-    searching the whole text once per key; :attr:`JsonField.json_text` checks
-    it against the parsed value before using it.
+    It is taken from the first ``"k":`` member whose value is a bare number;
+    the text is searched only for members that parsed as numbers (strings need
+    no token), and :attr:`JsonField.json_text` checks the token against the
+    parsed value before using it.  Needs :func:`with_json_fields` first.
     """
     return df.select("*", *[
-        F.regexp_extract(F.col(text_col), r'[{,]\s*"' + k + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+        F.when(F.col(_c(k, "d")).isNotNull(),
+               F.regexp_extract(F.col(text_col), r'[{,]\s*"' + k + r'"\s*:\s*' + _NUMBER_TOKEN, 1))
         .alias(_c(k, "tok")) for k in keys])
 
 
@@ -143,7 +145,7 @@ class JsonField:
         canonical = F.coalesce(F.to_json(self.value), self.value.cast("string"))
         token = F.col(_c(self.key, "tok"))
         same = token.try_cast("double").eqNullSafe(self.double) | ((token == "NaN") & F.isnan(self.double))
-        number_text = F.coalesce(F.when((token != "") & same, token), canonical)
+        number_text = F.coalesce(F.when(token.isNotNull() & (token != "") & same, token), canonical)
         return (F.when(~self.present, F.lit(None))
                 .when(self.is_string, self.string)
                 .when(self.is_number, number_text)
