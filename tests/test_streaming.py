@@ -26,7 +26,8 @@ def test_late_trade_revises_serving_table(spark):
     def run_once():
         serving.serve(spark.readStream.schema(MART_TRADES).parquet(f"{root}/in/*"), MART_TRADES,
                       lambda t: dash.minute_dashboard(t, AS_OF, 1), MINUTE_DASHBOARD,
-                      f"{root}/store", f"{root}/serving", f"{root}/ck", trigger=AVAILABLE_NOW, wait=True)
+                      f"{root}/store", f"{root}/serving", f"{root}/ck", trigger=AVAILABLE_NOW, wait=True,
+                      since=serving.lookback_start(AS_OF, 1))
 
     assert stream.isStreaming
     run_once()
@@ -140,3 +141,14 @@ def test_exact_ingest_layout_and_replay(spark):
     write_batch_partitions(again.withColumn("yyyymm", F.lit(202401)), f"{root}/mart/rows", 0, ["yyyymm"])
     assert frame_streams.read_exact_ingest(spark, f"{root}/mart").count() == 3
     assert len(FRAMES) == 10
+
+
+def test_store_reads_only_days_in_the_lookback(spark):
+    root = run_dir(spark, "test-store")
+    serving.append_to_store(mart(spark), f"{root}/store", 0)
+    assert sorted(os.listdir(f"{root}/store")) == ["day=2023-12-31", "day=2024-01-01"]
+    recent = serving.read_store(spark, f"{root}/store", MART_TRADES, ts("2024-01-01 00:00:00"))
+    assert recent.count() == len(SMALL) - 1
+    assert serving.read_store(spark, f"{root}/store", MART_TRADES).count() == len(SMALL)
+    serving.append_to_store(mart(spark), f"{root}/store", 0)  # a replayed batch
+    assert serving.read_store(spark, f"{root}/store", MART_TRADES).count() == len(SMALL)

@@ -142,11 +142,11 @@ def quarantine_rejected_frames(spark: SparkSession, tables_dir: str) -> DataFram
     return read_batches(spark, f"{root}/rejects", REJECTS)
 
 
-def _serve(spark, tables_dir, table, schema, dashboard, result_schema, job):
+def _serve(spark, tables_dir, table, schema, dashboard, result_schema, job, since):
     root = run_dir(spark, job)
     serving.serve(stream_table(spark, tables_dir, table), schema, dashboard, result_schema,
                   f"{root}/store", f"{root}/serving", f"{root}/checkpoint",
-                  trigger=AVAILABLE_NOW, wait=True)
+                  trigger=AVAILABLE_NOW, wait=True, since=since)
     return serving.read_serving(spark, f"{root}/serving", result_schema)
 
 
@@ -154,12 +154,13 @@ def serve_minute_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS
                            lookback_hours: float = 24) -> DataFrame:
     return _serve(spark, tables_dir, "mart_trades", MART_TRADES,
                   lambda t: dash.minute_dashboard(t, as_of, lookback_hours),
-                  MINUTE_DASHBOARD, "serve-minute")
+                  MINUTE_DASHBOARD, "serve-minute", serving.lookback_start(as_of, lookback_hours))
 
 
 def serve_ten_second_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
     return _serve(spark, tables_dir, "exact_trades", EXACT_TRADES,
-                  lambda t: dash.ten_second_dashboard(t, as_of), TEN_SECOND_DASHBOARD, "serve-ten-second")
+                  lambda t: dash.ten_second_dashboard(t, as_of), TEN_SECOND_DASHBOARD, "serve-ten-second",
+                  serving.lookback_start(as_of, 24))
 
 
 def streaming_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

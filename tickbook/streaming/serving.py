@@ -1,41 +1,90 @@
 """Serving tables: dashboards kept current while trades stream into a mart.
 
-Each micro-batch is appended to the job's trade store (idempotently, per
-batch), then the batch dashboard plan is re-run over the store and published
-as a new snapshot.  Readers follow a pointer that is switched only after a
-snapshot is complete.  Row-based moving averages cannot run on a streaming
-DataFrame, and one late trade can change up to a whole frame of averages, so
-recomputing from the (lookback-pruned) store is both simpler and exact.
+Each micro-batch is appended to the job's trade store, then the batch
+dashboard plan is re-run over the store and published as a new snapshot.
+Readers follow a pointer that is switched only after a snapshot is complete.
+Row-based moving averages cannot run on a streaming DataFrame, and one late
+trade can change up to a whole frame of averages, so recomputing from the
+store is both simpler and exact.
+
+The store is partitioned by UTC trade day, then by batch
+(``day=YYYY-MM-DD/batch_id=N``).  A refresh lists only the day folders at or
+after the lookback's first day, so its cost follows the lookback, not the
+age of the stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickbook.functions.timecols import as_of_instant
 from tickbook.sources.storage import publish_snapshot, read_snapshot
-from tickbook.streaming.common import read_batches, run, write_batch
+from tickbook.streaming.common import run, write_batch_partitions
+
+
+def lookback_start(as_of, lookback_hours: float) -> Callable[[], datetime]:
+    """First instant a dashboard with this as-of and lookback can read
+    (evaluated at each refresh, so ``as_of=None`` follows the clock)."""
+    def start() -> datetime:
+        now = as_of_instant(as_of) or datetime.now(timezone.utc)
+        return now - timedelta(hours=lookback_hours)
+    return start
+
+
+def _day(ts) -> F.Column:
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyyy-MM-dd")
+
+
+def append_to_store(batch: DataFrame, store_root: str, batch_id: int) -> None:
+    """Add a micro-batch to the store under its trade days (replays overwrite themselves)."""
+    write_batch_partitions(batch.withColumn("day", _day(F.col("trade_time"))), store_root, batch_id, ["day"])
+
+
+def read_store(spark: SparkSession, store_root: str, schema, since: datetime | None = None) -> DataFrame:
+    """Trades of the store from the day of ``since`` on (all days without it)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return spark.createDataFrame([], schema)
+    first = since.astimezone(timezone.utc).strftime("%Y-%m-%d") if since else ""
+    days = [st.getPath().toString() for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith("day=")
+            and st.getPath().getName()[4:] >= first]
+    if not days:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", store_root).parquet(*days)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def serve(trades: DataFrame, schema, dashboard: Callable[[DataFrame], DataFrame],
           result_schema, store_root: str, serving_root: str, checkpoint: str,
-          trigger: str | None = None, wait: bool = False) -> StreamingQuery:
-    """Append each batch to ``store_root`` and publish ``dashboard(store)`` to ``serving_root``."""
+          trigger: str | None = None, wait: bool = False,
+          since: Callable[[], datetime] | None = None) -> StreamingQuery:
+    """Append each batch to ``store_root`` and publish ``dashboard(store)`` to ``serving_root``.
+
+    ``since`` returns the first instant the dashboard reads (see
+    :func:`lookback_start`); the refresh then reads only the days from it on.
+    """
     spark = trades.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store_root, batch_id)
-        refresh(spark, schema, dashboard, store_root, serving_root, f"{batch_id:012d}")
+        append_to_store(batch, store_root, batch_id)
+        refresh(spark, schema, dashboard, store_root, serving_root, f"{batch_id:012d}", since)
 
     return run(trades.writeStream.foreachBatch(write), checkpoint, trigger, wait)
 
 
 def refresh(spark: SparkSession, schema, dashboard: Callable[[DataFrame], DataFrame],
-            store_root: str, serving_root: str, version: str) -> str:
+            store_root: str, serving_root: str, version: str,
+            since: Callable[[], datetime] | None = None) -> str:
     """Recompute and publish the serving table now (also used on demand)."""
-    store = read_batches(spark, store_root, schema)
+    store = read_store(spark, store_root, schema, since() if since else None)
     return publish_snapshot(dashboard(store), serving_root, version)
 
 
