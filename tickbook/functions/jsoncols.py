@@ -142,7 +142,10 @@ class JsonField:
         source text, so '128012.0' and '0.00026536' keep their form; the
         canonical text is the fallback.
         """
-        canonical = F.coalesce(F.to_json(self.value), self.value.cast("string"))
+        d = self.double
+        bare = (F.when(F.isnan(d), F.lit("NaN")).when(d == float("inf"), F.lit("Infinity"))
+                .when(d == float("-inf"), F.lit("-Infinity")))
+        canonical = F.coalesce(bare, F.to_json(self.value), self.value.cast("string"))
         token = F.col(_c(self.key, "tok"))
         same = token.try_cast("double").eqNullSafe(self.double) | ((token == "NaN") & F.isnan(self.double))
         number_text = F.coalesce(F.when(token.isNotNull() & (token != "") & same, token), canonical)
