@@ -1,7 +1,6 @@
 """Generated odd inputs: Spark parsing agrees with the row-at-a-time version."""
 
 import json
-import math
 import random
 
 import pytest
@@ -87,9 +86,8 @@ def test_generated_frames_classify_and_decode(spark):
     assert got == want
     got_dec = {r.frame_id: tuple(r)[1:] for r in ingest.decode_frames(frames).collect()}
     bad = {i: (got_dec[i], brute.decode_frame(v)) for i, _, _, v in rows if got_dec[i] != brute.decode_frame(v)}
-    # Canonical spellings may differ for nested values; scalars must agree exactly.
+    # Arrays and objects may be spelled differently; scalars must agree exactly.
     for i, (g, w) in bad.items():
         for a, b in zip(g, w):
             if a != b:
-                assert a is not None and b is not None and (a.startswith(("[", "{")) or
-                                                             math.isclose(float(a), float(b)))
+                assert a is not None and b is not None and a.startswith(("[", "{"))

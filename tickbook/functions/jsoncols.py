@@ -60,15 +60,18 @@ def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataF
 def with_number_tokens(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
     """Add ``_json_k_tok``: the number token written under key ``k`` in the text.
 
-    It is taken from the first ``"k":`` member whose value is a bare number;
-    the text is searched only for members that parsed as numbers (strings need
-    no token), and :attr:`JsonField.json_text` checks the token against the
-    parsed value before using it.  Needs :func:`with_json_fields` first.
+    Among the ``"k":`` members whose value is a bare number (nested objects
+    may repeat the key), the first whose value equals the parsed top-level
+    member is taken.  The text is searched only for members that parsed as
+    numbers; strings need no token.  Needs :func:`with_json_fields` first.
     """
-    return df.select("*", *[
-        F.when(F.col(_c(k, "d")).isNotNull(),
-               F.regexp_extract(F.col(text_col), r'[{,]\s*"' + k + r'"\s*:\s*' + _NUMBER_TOKEN, 1))
-        .alias(_c(k, "tok")) for k in keys])
+    def token(k):
+        d = F.col(_c(k, "d"))
+        found = F.regexp_extract_all(F.col(text_col), F.lit(r'[{,]\s*"' + k + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
+        same = F.filter(found, lambda t: t.try_cast("double").eqNullSafe(d) | ((t == "NaN") & F.isnan(d)))
+        return F.when(d.isNotNull(), F.get(same, 0))
+
+    return df.select("*", *[token(k).alias(_c(k, "tok")) for k in keys])
 
 
 def with_parsed_numbers(df: DataFrame, keys: Sequence[str], exact: bool = False) -> DataFrame:
@@ -146,9 +149,7 @@ class JsonField:
         bare = (F.when(F.isnan(d), F.lit("NaN")).when(d == float("inf"), F.lit("Infinity"))
                 .when(d == float("-inf"), F.lit("-Infinity")))
         canonical = F.coalesce(bare, F.to_json(self.value), self.value.cast("string"))
-        token = F.col(_c(self.key, "tok"))
-        same = token.try_cast("double").eqNullSafe(self.double) | ((token == "NaN") & F.isnan(self.double))
-        number_text = F.coalesce(F.when(token.isNotNull() & (token != "") & same, token), canonical)
+        number_text = F.coalesce(F.col(_c(self.key, "tok")), canonical)
         return (F.when(~self.present, F.lit(None))
                 .when(self.is_string, self.string)
                 .when(self.is_number, number_text)
