@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.operators.align import add_spreads, align_left, complete_rows, wide_by_minute, zero_fill
@@ -56,6 +56,24 @@ def symbol_moving_averages(trades: DataFrame, as_of=None, lookback_hours: float
                         max_series_rows=series_bound(lookback_hours, 60))
 
 
+def moving_average_span(trades: DataFrame, as_of=None, lookback_hours: float = 24,
+                        frame_rows: int = 60) -> DataFrame:
+    """How much time each symbol's bar-count moving average really covers.
+
+    Frames count bars, not minutes, so a "60-minute" average stretches over
+    gaps.  Returns ``symbol, minute, ma, bars, span_minutes``: the bars in the
+    frame (fewer at the start) and the minutes from the frame's first bar to
+    the current one, inclusive.
+    """
+    bars = minute_bars(trades, as_of, lookback_hours)
+    frame = Window.partitionBy("symbol").orderBy("minute").rowsBetween(-(frame_rows - 1), 0)
+    first = F.min("minute").over(frame)
+    return bars.select(
+        "symbol", "minute", F.avg("price").over(frame).alias("ma"),
+        F.count(F.lit(1)).over(frame).alias("bars"),
+        ((F.unix_seconds(F.col("minute")) - F.unix_seconds(first)) / 60 + 1).cast("bigint").alias("span_minutes"))
+
+
 def aligned_minutes(trades: DataFrame, as_of=None, lookback_hours: float = 24,
                     frame_rows: int = 60) -> DataFrame:
     """The three symbols' minute bars and averages, one row per minute with any of them."""

@@ -61,6 +61,11 @@ def moving_avg_per_symbol(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_
         .select("symbol", "minute", "price", "ma")
 
 
+def moving_avg_span(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF,
+                    lookback_hours: float = 24) -> DataFrame:
+    return dash.moving_average_span(_mart(spark, tables_dir), as_of, lookback_hours)
+
+
 def align_series_left(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF,
                       lookback_hours: float = 24) -> DataFrame:
     return dash.align_series_left(_mart(spark, tables_dir), as_of, lookback_hours)
