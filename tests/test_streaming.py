@@ -152,3 +152,15 @@ def test_store_reads_only_days_in_the_lookback(spark):
     assert serving.read_store(spark, f"{root}/store", MART_TRADES).count() == len(SMALL)
     serving.append_to_store(mart(spark), f"{root}/store", 0)  # a replayed batch
     assert serving.read_store(spark, f"{root}/store", MART_TRADES).count() == len(SMALL)
+
+
+def test_bounded_writes_keep_every_row(spark, data_dir):
+    from tickbook.plans import ingest_jobs, stream_jobs
+    tables = f"{data_dir}/sf0.01"
+    got = {r.sink: r for r in stream_jobs.bounded_mart_batches(spark, tables).collect()}
+    assert got["direct"].largest_file_rows <= 100 and got["topic"].largest_file_rows <= 1000
+    assert got["direct"].rows == stream_jobs.ingest_frames_to_exact_mart(spark, tables).count()
+    decoded = ingest_jobs.decode_trade_messages(spark, tables)
+    loadable = decoded.where("symbol is not null and price is not null and quantity is not null "
+                             "and trade_time is not null").count()
+    assert got["topic"].rows == loadable
