@@ -8,6 +8,8 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,20 @@ def fan_out_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.unionByName(mart).groupBy("sink", "symbol").agg(F.count(F.lit(1)).alias("trades"))
 
 
-def _drain(query) -> int:
-    """Process everything available, stop, and return how many batches ran."""
-    query.processAllAvailable()
+def _drain(query, timeout_s: float = 600) -> int:
+    """Let a replay's first trigger finish, stop, and return the batches that carried rows.
+
+    Without a per-trigger cap the first trigger takes every file present, so
+    waiting for the next processing-time trigger (up to a minute) would only
+    confirm that nothing is left.
+    """
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        if query.recentProgress and not query.status["isTriggerActive"]:
+            break
+        time.sleep(0.2)
     query.stop()
     return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
