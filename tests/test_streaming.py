@@ -164,3 +164,28 @@ def test_bounded_writes_keep_every_row(spark, data_dir):
     loadable = decoded.where("symbol is not null and price is not null and quantity is not null "
                              "and trade_time is not null").count()
     assert got["topic"].rows == loadable
+
+
+def test_topic_ingest_restart_publishes_each_trade_once(spark):
+    import brute
+    from test_golden import frames_and_feed
+    from tickbook.schemas import RAW_FRAMES
+    from tickbook.streaming import frames as frame_streams
+    root = run_dir(spark, "test-topic-ingest")
+    f, feed = frames_and_feed(spark)
+    land(f.where("frame_id <= 4"), f"{root}/in", "a")
+
+    def run_once():
+        src = spark.readStream.schema(RAW_FRAMES).parquet(f"{root}/in/*")
+        frame_streams.ingest_to_topic(src, feed, f"{root}/out", f"{root}/ck", trigger=AVAILABLE_NOW, wait=True)
+
+    run_once()
+    run_once()
+    land(f.where("frame_id > 4"), f"{root}/in", "b")
+    run_once()
+    accepted = sorted(r.frame_id for r in frame_streams.read_accepted(spark, f"{root}/out").collect())
+    assert accepted == [2, 3, 8, 9]
+    msgs = [brute.decode_message(r.value) for r in spark.read.parquet(f"{root}/out/topic").collect()]
+    assert sorted(m[4] for m in msgs) == [1704067200123, 1704067200123, 1704067201000, 1704067205000]
+    rejected = {r.frame_id: r.reason for r in frame_streams.read_rejects(spark, f"{root}/out").collect()}
+    assert rejected == {5: "bad_number", 6: "missing_field", 7: "bad_json"}
