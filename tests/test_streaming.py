@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
+from oracle import multiset
 from test_golden import AS_OF, SMALL, mart, naive, ts
 from tickbook.plans import dashboards as dash
 from tickbook.schemas import MART_TRADES, MINUTE_DASHBOARD, TRADE_MESSAGES
@@ -189,3 +192,40 @@ def test_topic_ingest_restart_publishes_each_trade_once(spark):
     assert sorted(m[4] for m in msgs) == [1704067200123, 1704067200123, 1704067201000, 1704067205000]
     rejected = {r.frame_id: r.reason for r in frame_streams.read_rejects(spark, f"{root}/out").collect()}
     assert rejected == {5: "bad_number", 6: "missing_field", 7: "bad_json"}
+
+
+@pytest.mark.parametrize("as_of", ["2024-01-01T01:00:00+00:00", "2024-01-01T01:00:04.5+00:00",
+                                   "2024-01-01T01:01:01+00:00"])
+def test_bar_serving_equals_batch_with_split_buckets(spark, as_of):
+    from test_golden import exact
+    from tickbook.schemas import EXACT_TRADES, TEN_SECOND_DASHBOARD
+    from tickbook.streaming import bars as bar_streams
+    root = run_dir(spark, "test-bar-serving")
+    late = [("ETHUSDT", 15.0, 1.0, "2024-01-01 00:01:30.000"), ("BTCUSDT", 101.0, 1.0, "2024-01-01 00:00:04.000")]
+    land(mart(spark), f"{root}/in", "a")
+    land(mart(spark, late), f"{root}/in", "b")
+    land(exact(spark), f"{root}/ex", "a")
+    land(exact(spark, late), f"{root}/ex", "b")
+
+    def minute_view(trades_root, partials_root):
+        bars = serving.minute_bars_from_store(spark, trades_root, partials_root, MART_TRADES, as_of, 1)
+        return dash.minute_dashboard_from_bars(bars, 1, missing="zero")
+
+    def ten_view(rows_root, partials_root):
+        bars = serving.ten_second_bars_from_store(spark, rows_root, partials_root, EXACT_TRADES, as_of, 1)
+        counts = dash.last_hour_counts(serving.read_store(spark, rows_root, EXACT_TRADES), as_of)
+        return dash.ten_second_dashboard_from_bars(bars, counts, 1, frame_rows=2)
+
+    for sub, schema, partials, col, view in (
+            ("m", MART_TRADES, bar_streams.minute_partials, "minute", minute_view),
+            ("t", EXACT_TRADES, bar_streams.ten_second_partials, "bucket", ten_view)):
+        src_dir = "in" if sub == "m" else "ex"
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/{src_dir}/*")
+        serving.serve_bars(src, schema, partials, col, view, None, f"{root}/{sub}", f"{root}/{sub}-ck",
+                           trigger=AVAILABLE_NOW, wait=True)
+    got_m = serving.read_serving(spark, f"{root}/m/serving", MINUTE_DASHBOARD).collect()
+    want_m = dash.minute_dashboard(mart(spark, SMALL + late), as_of, 1, missing="zero").collect()
+    assert multiset(got_m) == multiset(want_m) and len(want_m) > 0
+    got_t = serving.read_serving(spark, f"{root}/t/serving", TEN_SECOND_DASHBOARD).collect()
+    want_t = dash.ten_second_dashboard(exact(spark, SMALL + late), as_of, 1, frame_rows=2).collect()
+    assert multiset(got_t) == multiset(want_t) and len(want_t) > 0

@@ -103,7 +103,21 @@ def minute_dashboard(trades: DataFrame, as_of=None, lookback_hours: float = 24,
     price and average as 0, the literal behaviour of an outer join without
     NULLs; the averages themselves never include such zeros.
     """
-    wide = aligned_minutes(trades, as_of, lookback_hours, frame_rows)
+    bars = minute_bars(trades, as_of, lookback_hours, SYMBOLS)
+    return minute_dashboard_from_bars(bars, lookback_hours, missing, frame_rows)
+
+
+def minute_dashboard_from_bars(bars: DataFrame, lookback_hours: float = 24, missing: str = "drop",
+                               frame_rows: int = 60) -> DataFrame:
+    """The one-minute dashboard from minute bars ``symbol, minute, price``.
+
+    The bars must already be limited to the lookback; other symbols are
+    ignored.  Used directly by serving jobs that keep merged bars.
+    """
+    bars = bars.where(F.col("symbol").isin(list(SYMBOLS)))
+    ma = rolling_mean(bars, ["symbol"], "minute", ["price"], frame_rows, out_cols=["ma"],
+                      max_series_rows=series_bound(lookback_hours, 60))
+    wide = wide_by_minute(ma, SYMBOLS, NAMES)
     if missing == "drop":
         wide = complete_rows(wide, NAMES)
     elif missing == "zero":
@@ -127,7 +141,10 @@ def shared_bucket_averages(exact: DataFrame, as_of=None, lookback_hours: float =
     ``missing="null"`` it adds no value; with ``missing="nan"`` its price is
     NaN, which spoils every average whose frame holds it.
     """
-    bars = ten_second_bars(exact, as_of, lookback_hours)
+    return _shared_averages(ten_second_bars(exact, as_of, lookback_hours), lookback_hours, frame_rows, missing)
+
+
+def _shared_averages(bars: DataFrame, lookback_hours: float, frame_rows: int, missing: str) -> DataFrame:
     prices = [f"{n}_price" for n in NAMES]
     if missing == "nan":
         bars = bars.select("minute", *[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in prices])
@@ -146,7 +163,15 @@ def last_hour_counts(exact: DataFrame, as_of=None) -> DataFrame:
 def ten_second_dashboard(exact: DataFrame, as_of=None, lookback_hours: float = 24,
                          missing: str = "null", frame_rows: int = 120) -> DataFrame:
     """The ten-second dashboard, ascending by bucket start (named ``minute``)."""
-    ma = shared_bucket_averages(exact, as_of, lookback_hours, frame_rows, missing)
+    return ten_second_dashboard_from_bars(ten_second_bars(exact, as_of, lookback_hours),
+                                          last_hour_counts(exact, as_of), lookback_hours, missing, frame_rows)
+
+
+def ten_second_dashboard_from_bars(bars: DataFrame, counts: DataFrame, lookback_hours: float = 24,
+                                   missing: str = "null", frame_rows: int = 120) -> DataFrame:
+    """The ten-second dashboard from bucket bars ``minute, btc_price, eth_price,
+    xrp_price`` (already limited to the lookback) and the one-row counts."""
+    ma = _shared_averages(bars, lookback_hours, frame_rows, missing)
     ma = add_spreads(ma, "btc", NAMES[1:])
-    out = attach_scalars(ma, last_hour_counts(exact, as_of))
+    out = attach_scalars(ma, counts)
     return conform(out, TEN_SECOND_DASHBOARD).orderBy("minute")

@@ -165,15 +165,34 @@ def _serve(spark, tables_dir, table, schema, dashboard, result_schema, job, sinc
 
 def serve_minute_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF,
                            lookback_hours: float = 24) -> DataFrame:
-    return _serve(spark, tables_dir, "mart_trades", MART_TRADES,
-                  lambda t: dash.minute_dashboard(t, as_of, lookback_hours),
-                  MINUTE_DASHBOARD, "serve-minute", serving.lookback_start(as_of, lookback_hours))
+    """Serve the one-minute dashboard from partial minute bars kept by the stream."""
+    root = run_dir(spark, "serve-minute")
+
+    def dashboard(trades_root, partials_root):
+        bars = serving.minute_bars_from_store(spark, trades_root, partials_root, MART_TRADES,
+                                              as_of, lookback_hours)
+        return dash.minute_dashboard_from_bars(bars, lookback_hours)
+
+    serving.serve_bars(stream_table(spark, tables_dir, "mart_trades"), MART_TRADES,
+                       bar_streams.minute_partials, "minute", dashboard, MINUTE_DASHBOARD, root,
+                       f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
+    return serving.read_serving(spark, f"{root}/serving", MINUTE_DASHBOARD)
 
 
 def serve_ten_second_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
-    return _serve(spark, tables_dir, "exact_trades", EXACT_TRADES,
-                  lambda t: dash.ten_second_dashboard(t, as_of), TEN_SECOND_DASHBOARD, "serve-ten-second",
-                  serving.lookback_start(as_of, 24))
+    """Serve the ten-second dashboard from partial bucket bars kept by the stream."""
+    root = run_dir(spark, "serve-ten-second")
+
+    def dashboard(rows_root, partials_root):
+        bars = serving.ten_second_bars_from_store(spark, rows_root, partials_root, EXACT_TRADES, as_of, 24)
+        counts = dash.last_hour_counts(
+            serving.read_store(spark, rows_root, EXACT_TRADES, serving.lookback_start(as_of, 1)()), as_of)
+        return dash.ten_second_dashboard_from_bars(bars, counts, 24)
+
+    serving.serve_bars(stream_table(spark, tables_dir, "exact_trades"), EXACT_TRADES,
+                       bar_streams.ten_second_partials, "bucket", dashboard, TEN_SECOND_DASHBOARD, root,
+                       f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
+    return serving.read_serving(spark, f"{root}/serving", TEN_SECOND_DASHBOARD)
 
 
 def streaming_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

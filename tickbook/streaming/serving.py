@@ -90,3 +90,92 @@ def refresh(spark: SparkSession, schema, dashboard: Callable[[DataFrame], DataFr
 
 def read_serving(spark: SparkSession, serving_root: str, result_schema) -> DataFrame:
     return read_snapshot(spark, serving_root, result_schema)
+
+
+# --- serving from merged partial bars -------------------------------------------
+#
+# Each batch also adds partial bars (counts and price sums per symbol and
+# bucket) under the bucket's day.  A refresh merges the partials of the
+# lookback's days, so it reads bars, not trades.  Only the one bucket a
+# non-aligned cutoff splits is recomputed from the trade store.
+
+def append_partials(partials: DataFrame, root: str, batch_id: int, bucket_col: str) -> None:
+    write_batch_partitions(partials.withColumn("day", _day(F.col(bucket_col))), root, batch_id, ["day"])
+
+
+def _cutoff(as_of, hours: float) -> datetime:
+    return lookback_start(as_of, hours)()
+
+
+def _floor(instant: datetime, seconds: int) -> datetime:
+    epoch = int(instant.timestamp() * 1_000_000)
+    return datetime.fromtimestamp((epoch - epoch % (seconds * 1_000_000)) / 1_000_000, timezone.utc)
+
+
+def _lookback_partials(spark: SparkSession, partials_root: str, schema, bucket_col: str,
+                       cutoff: datetime, seconds: int, boundary: Callable[[datetime, datetime], DataFrame]):
+    """Partials of the buckets at or after ``cutoff``; a bucket that the cutoff
+    splits is replaced by ``boundary(cutoff, end_of_bucket)`` from trades."""
+    start = _floor(cutoff, seconds)
+    parts = read_store(spark, partials_root, schema, cutoff)
+    if start == cutoff:
+        return parts.where(F.col(bucket_col) >= F.lit(start))
+    return parts.where(F.col(bucket_col) > F.lit(start)).unionByName(
+        boundary(cutoff, start + timedelta(seconds=seconds)))
+
+
+def minute_bars_from_store(spark: SparkSession, trades_root: str, partials_root: str, trade_schema,
+                           as_of=None, lookback_hours: float = 24) -> DataFrame:
+    """Minute bars ``symbol, minute, price, trades`` of the lookback, from merged partials."""
+    from tickbook.streaming.bars import MINUTE_PARTIALS, minute_partials
+    cutoff = _cutoff(as_of, lookback_hours)
+
+    def boundary(lo, hi):
+        t = read_store(spark, trades_root, trade_schema, lo)
+        return minute_partials(t.where((F.col("trade_time") >= F.lit(lo)) & (F.col("trade_time") < F.lit(hi))))
+
+    parts = _lookback_partials(spark, partials_root, MINUTE_PARTIALS, "minute", cutoff, 60, boundary)
+    merged = parts.groupBy("symbol", "minute").agg(F.sum("trades").cast("bigint").alias("trades"),
+                                                    F.sum("price_sum").alias("price_sum"))
+    return merged.select("symbol", "minute", (F.col("price_sum") / F.col("trades")).alias("price"), "trades")
+
+
+def ten_second_bars_from_store(spark: SparkSession, rows_root: str, partials_root: str, row_schema,
+                               as_of=None, lookback_hours: float = 24,
+                               symbols=("BTCUSDT", "ETHUSDT", "XRPUSDT"),
+                               names=("btc", "eth", "xrp")) -> DataFrame:
+    """Ten-second bucket bars ``minute, <name>_price...`` of the lookback, from merged partials."""
+    from tickbook.streaming.bars import TEN_SECOND_PARTIALS, ten_second_partials
+    cutoff = _cutoff(as_of, lookback_hours)
+
+    def boundary(lo, hi):
+        t = read_store(spark, rows_root, row_schema, lo)
+        return ten_second_partials(t.where((F.col("trade_time") >= F.lit(lo)) & (F.col("trade_time") < F.lit(hi))))
+
+    parts = _lookback_partials(spark, partials_root, TEN_SECOND_PARTIALS, "bucket", cutoff, 10, boundary)
+    aggs = []
+    for s, n in zip(symbols, names):
+        hit = F.col("symbol") == s
+        priced = F.sum(F.when(hit, F.col("priced")))
+        aggs.append(F.when(priced > 0, F.sum(F.when(hit, F.col("price_sum"))) / priced).alias(f"{n}_price"))
+    return parts.groupBy(F.col("bucket").alias("minute")).agg(*aggs)
+
+
+def serve_bars(trades: DataFrame, trade_schema, partials: Callable[[DataFrame], DataFrame], bucket_col: str,
+               dashboard: Callable[[str, str], DataFrame], result_schema, root: str, checkpoint: str,
+               trigger: str | None = None, wait: bool = False) -> StreamingQuery:
+    """Serve a dashboard from merged partial bars.
+
+    Each batch is appended to ``<root>/trades`` and its partial bars
+    (``partials(batch)``) to ``<root>/partials``; then
+    ``dashboard(trades_root, partials_root)`` is published to ``<root>/serving``.
+    """
+    spark = trades.sparkSession
+    trades_root, partials_root, serving_root = f"{root}/trades", f"{root}/partials", f"{root}/serving"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_to_store(batch, trades_root, batch_id)
+        append_partials(partials(batch), partials_root, batch_id, bucket_col)
+        publish_snapshot(dashboard(trades_root, partials_root), serving_root, f"{batch_id:012d}")
+
+    return run(trades.writeStream.foreachBatch(write), checkpoint, trigger, wait)
