@@ -140,3 +140,18 @@ def test_feed_delivery_delay(spark, tables, frames, feeds):
     for k in want:
         assert got[k][:2] == want[k][:2] and got[k][3:] == want[k][3:]
         assert abs(got[k][2] - want[k][2]) < 1e-6
+
+
+def test_unsubscribed_symbols(spark, tables, frames, feeds):
+    got = {(r.feed_id, r.symbol): r.frames for r in ij.unsubscribed_symbols(spark, tables).collect()}
+    want = {}
+    for f in frames:
+        subs = brute.subscription(*feeds[f.feed_id], True)
+        outcome, _, _ = brute.classify(f.value, subs)
+        o = brute.loads(f.value)
+        if outcome == "ignored" and o is not None and o.get("e") == "trade" and not brute.is_num(o["e"]):
+            s = o.get("s")
+            text = s if isinstance(s, str) and not brute.is_num(s) else brute.raw_text(s)
+            if s is not None and text.lower() not in subs:
+                want[(f.feed_id, text)] = want.get((f.feed_id, text), 0) + 1
+    assert got == want and len(got) > 0

@@ -22,6 +22,7 @@ DEFAULT_SUBSCRIPTION = "btcusdt"
 
 ACCEPTED, REJECTED, IGNORED = "accepted", "rejected", "ignored"
 BAD_JSON, MISSING_FIELD, BAD_NUMBER = "bad_json", "missing_field", "bad_number"
+UNSUBSCRIBED = "unsubscribed"
 
 
 # --- decoding -----------------------------------------------------------------
@@ -143,8 +144,9 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
 
     Returns the frame's ``frame_id, feed_id, received_at, value`` with
     ``outcome`` (accepted, rejected, ignored), ``reason`` (bad_json,
-    missing_field, bad_number; NULL unless rejected) and the normalised trade
-    columns of accepted frames.  The first rule that applies decides:
+    missing_field, bad_number; NULL unless rejected), ``unsubscribed_symbol``
+    (the symbol of a trade frame ignored for its subscription) and the
+    normalised trade columns of accepted frames.  The first rule that applies decides:
 
     1. not a JSON object: rejected, bad_json;
     2. ``e`` absent or not the string 'trade': ignored;
@@ -169,7 +171,7 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
     outcome = (F.when(f.obj.isNull(), F.struct(F.lit(REJECTED).alias("o"), F.lit(BAD_JSON).alias("r")))
                .when(~f.is_trade, F.struct(F.lit(IGNORED).alias("o"), F.lit(None).cast("string").alias("r")))
                .when(f.s.present & ~F.col("_subscribed"),
-                     F.struct(F.lit(IGNORED).alias("o"), F.lit(None).cast("string").alias("r")))
+                     F.struct(F.lit(IGNORED).alias("o"), F.lit(UNSUBSCRIBED).alias("r")))
                .when(missing, F.struct(F.lit(REJECTED).alias("o"), F.lit(MISSING_FIELD).alias("r")))
                .when(bad_number, F.struct(F.lit(REJECTED).alias("o"), F.lit(BAD_NUMBER).alias("r")))
                .otherwise(F.struct(F.lit(ACCEPTED).alias("o"), F.lit(None).cast("string").alias("r"))))
@@ -181,7 +183,9 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
     carried = [c for c in ("frame_id", "feed_id", "received_at", "value") if c in frames.columns]
     out = d.withColumn("_c", outcome).select(
         *carried,
-        F.col("_c.o").alias("outcome"), F.col("_c.r").alias("reason"),
+        F.col("_c.o").alias("outcome"),
+        F.when(F.col("_c.o") == REJECTED, F.col("_c.r")).alias("reason"),
+        F.when(F.col("_c.r") == UNSUBSCRIBED, f.symbol_text).alias("unsubscribed_symbol"),
         F.when(accepted, f.s.string).alias("symbol"),
         F.when(accepted, price).alias("price"),
         F.when(accepted, qty).alias("quantity"),
@@ -239,6 +243,16 @@ def rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == REJECTED).select("frame_id", "value", "reason")
 
 
+def unsubscribed_symbols(classified: DataFrame) -> DataFrame:
+    """Per feed and symbol as sent: trade frames ignored because the feed does
+    not subscribe to the symbol, with the first and last landing time."""
+    return (classified.where(F.col("unsubscribed_symbol").isNotNull())
+            .groupBy("feed_id", F.col("unsubscribed_symbol").alias("symbol"))
+            .agg(F.count(F.lit(1)).alias("frames"),
+                 F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at")))
+
+
 def outcome_counts(classified: DataFrame) -> DataFrame:
     """Per feed: total frames and how many were accepted, rejected and ignored."""
     o = F.col("outcome")

@@ -89,3 +89,9 @@ def repeated_frame_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: frames, distinct texts and repeats of an earlier text."""
     from tickbook.operators.monitoring import repeated_texts
     return repeated_texts(_frames(spark, tables_dir))
+
+
+def unsubscribed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and symbol: trade frames ignored because the feed does not subscribe to it."""
+    c = ingest.classify(_frames(spark, tables_dir), _feeds(spark, tables_dir), trim="all")
+    return ingest.unsubscribed_symbols(c)
