@@ -16,7 +16,13 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext cannot report partitions;
+        # leave the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

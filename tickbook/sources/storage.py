@@ -48,7 +48,11 @@ def estimated_bytes(df: DataFrame) -> int:
 def target_file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Output files so that each holds about ``target_bytes``: the data size
     decides, so a 100 TB mart is not squeezed into one file per core."""
-    size = estimated_bytes(df)
+    try:
+        size = estimated_bytes(df)
+    except Exception:
+        # Without a size estimate, fall back to one file per shuffle partition.
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(1, -(-size // target_bytes))
 
 
