@@ -1,13 +1,20 @@
 """Serving tables: dashboards kept current while trades stream into a mart.
 
-Each micro-batch is appended to the job's trade store, then the batch
-dashboard plan is re-run over the store and published as a new snapshot.
-Readers follow a pointer that is switched only after a snapshot is complete.
 Row-based moving averages cannot run on a streaming DataFrame, and one late
-trade can change up to a whole frame of averages, so recomputing from the
-store is both simpler and exact.
+trade can change up to a whole frame of averages, so each micro-batch is
+stored and the dashboard is recomputed with the batch plan, then published
+as a new snapshot.  Readers follow a pointer that is switched only after a
+snapshot is complete.
 
-The store is partitioned by UTC trade day, then by batch
+Two forms:
+
+* :func:`serve_bars` (used by the dashboard jobs) keeps mergeable partial
+  bars per symbol and bucket; a refresh merges the lookback's bars and
+  re-reads trades only for a bucket that a non-aligned cutoff splits.
+* :func:`serve` recomputes any dashboard function from the stored trades of
+  the lookback, for dashboards without mergeable bars.
+
+Stores are partitioned by UTC day, then by batch
 (``day=YYYY-MM-DD/batch_id=N``).  A refresh lists only the day folders at or
 after the lookback's first day, so its cost follows the lookback, not the
 age of the stream.
