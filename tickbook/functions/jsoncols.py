@@ -1,9 +1,11 @@
 """JSON decoding of frame and message text, kept JVM-side.
 
-Text is parsed once into a ``MAP<STRING, VARIANT>``: the map is NULL unless
-the text is a JSON object, keys match case-sensitively, and each value keeps
-its JSON type (string, integer, decimal, double, NaN, null, array, object).
-Single-quoted pseudo-JSON is refused.
+Text is parsed once into a struct holding, as VARIANT, only the members the
+job reads: keys match case-sensitively, a repeated key keeps its last value,
+and each value keeps its JSON type (string, integer, decimal, double, NaN,
+null, array, object).  Other members are skipped without being built.  Text
+that is not a JSON object (blank, truncated, an array, a scalar, single-quoted
+pseudo-JSON) is flagged through the parser's corrupt-record column.
 
 :func:`with_json_fields` materialises a few typed facts per key in staged
 projections (value, JSON type, string, double, long), so rules written on top
@@ -20,14 +22,18 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import decimal_text_to_double, is_finite
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+_CORRUPT = "_json_corrupt_text"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 _NUMBER_TOKEN = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
 OBJ = "_json_obj"
+IS_OBJECT = "_json_is_object"
 
 
-def json_object(text: Column) -> Column:
-    """``MAP<STRING, VARIANT>`` of a JSON object's members; NULL for anything else."""
-    return F.from_json(text, "map<string,variant>", _JSON_OPTIONS)
+def json_members(text: Column, keys: Sequence[str]) -> Column:
+    """Struct of the ``keys`` members (VARIANT) of a JSON object, plus the
+    corrupt-record text when the input is not one."""
+    schema = ", ".join(f"`{k}` VARIANT" for k in keys) + f", `{_CORRUPT}` STRING"
+    return F.from_json(text, schema, _JSON_OPTIONS)
 
 
 def _c(key: str, part: str) -> str:
@@ -35,15 +41,18 @@ def _c(key: str, part: str) -> str:
 
 
 def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
-    """Add the decoded object (``_json_obj``) and typed columns for each key.
+    """Add the decoded members (``_json_obj``), ``_json_is_object`` and typed
+    columns for each key.
 
     Per key ``k``: ``_json_k_v`` (the VARIANT value), ``_json_k_t`` (its JSON
     type: STRING, BIGINT, DECIMAL(p,s), DOUBLE, ...; NULL when absent or JSON
     null), ``_json_k_s`` (string value), ``_json_k_d`` (number as double, NaN
     and infinities kept) and ``_json_k_l`` (integer that fits a long).
     """
-    out = df.withColumn(OBJ, json_object(F.col(text_col)))
-    out = out.select("*", *[F.col(OBJ)[k].alias(_c(k, "v")) for k in keys])
+    out = df.withColumn(OBJ, json_members(F.col(text_col), keys))
+    out = out.withColumn(IS_OBJECT, F.col(OBJ).isNotNull() & F.col(OBJ)[_CORRUPT].isNull())
+    # Malformed text can still carry members parsed before the error; they do not count.
+    out = out.select("*", *[F.when(F.col(IS_OBJECT), F.col(OBJ)[k]).alias(_c(k, "v")) for k in keys])
     out = out.select("*", *[
         F.when(F.col(_c(k, "v")).isNotNull() & ~F.is_variant_null(F.col(_c(k, "v"))),
                F.schema_of_variant(F.col(_c(k, "v")))).alias(_c(k, "t")) for k in keys])

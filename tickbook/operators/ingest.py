@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.jsoncols import (OBJ, JsonField, with_json_fields, with_number_tokens,
+from tickbook.functions.jsoncols import (IS_OBJECT, JsonField, with_json_fields, with_number_tokens,
                                          with_parsed_numbers)
 from tickbook.functions.timecols import epoch_ms_to_timestamp, yyyymm_of
 from tickbook.operators.joins import join_small
@@ -38,7 +38,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     out = with_json_fields(spread_for_cpu(frames.select("frame_id", "value")), "value", keys)
     out = with_number_tokens(out, "value", keys)
     fields = {k: JsonField(k) for k in keys}
-    return out.select("frame_id", F.col(OBJ).isNotNull().alias("is_object"),
+    return out.select("frame_id", F.col(IS_OBJECT).alias("is_object"),
                       *[fields[k].json_text.alias(k) for k in keys])
 
 
@@ -53,7 +53,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     m = with_json_fields(spread_for_cpu(messages), "value", keys)
     sym, price, qty, ts = (JsonField(k) for k in keys)
     return m.select("message_id", "topic_partition", "partition_offset",
-                    F.col(OBJ).isNotNull().alias("decoded"),
+                    F.col(IS_OBJECT).alias("decoded"),
                     sym.string.alias("symbol"), price.double.alias("price"),
                     qty.double.alias("quantity"),
                     epoch_ms_to_timestamp(ts.long).alias("trade_time"))
@@ -121,7 +121,7 @@ _FRAME_KEYS = ("e", "s", "p", "q", "T")
 
 class _FrameFields:
     def __init__(self):
-        self.obj = F.col(OBJ)
+        self.is_object = F.col(IS_OBJECT)
         self.e, self.s, self.p, self.q, self.T = (JsonField(k) for k in _FRAME_KEYS)
 
     @property
@@ -168,7 +168,7 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
     d = with_subscription_flag(d, feed_symbols(feeds, trim), f.symbol_text)
     missing = ~(f.s.present & f.p.present & f.q.present & f.T.present)
     bad_number = ~(f.p.parsed.isNotNull() & f.q.parsed.isNotNull() & f.T.is_integer)
-    outcome = (F.when(f.obj.isNull(), F.struct(F.lit(REJECTED).alias("o"), F.lit(BAD_JSON).alias("r")))
+    outcome = (F.when(~f.is_object, F.struct(F.lit(REJECTED).alias("o"), F.lit(BAD_JSON).alias("r")))
                .when(~f.is_trade, F.struct(F.lit(IGNORED).alias("o"), F.lit(None).cast("string").alias("r")))
                .when(f.s.present & ~F.col("_subscribed"),
                      F.struct(F.lit(IGNORED).alias("o"), F.lit(UNSUBSCRIBED).alias("r")))
