@@ -207,13 +207,16 @@ def test_bar_serving_equals_batch_with_split_buckets(spark, as_of):
     land(exact(spark), f"{root}/ex", "a")
     land(exact(spark, late), f"{root}/ex", "b")
 
-    def minute_view(trades_root, partials_root):
-        bars = serving.minute_bars_from_store(spark, trades_root, partials_root, MART_TRADES, as_of, 1)
+    m_boundary = serving.between(spark.read.schema(MART_TRADES).parquet(f"{root}/in/*"))
+    t_boundary = serving.between(spark.read.schema(EXACT_TRADES).parquet(f"{root}/ex/*"))
+
+    def minute_view(partials_root):
+        bars = serving.minute_bars_from_partials(spark, partials_root, m_boundary, as_of, 1)
         return dash.minute_dashboard_from_bars(bars, 1, missing="zero")
 
-    def ten_view(rows_root, partials_root):
-        bars = serving.ten_second_bars_from_store(spark, rows_root, partials_root, EXACT_TRADES, as_of, 1)
-        counts = dash.last_hour_counts(serving.read_store(spark, rows_root, EXACT_TRADES), as_of)
+    def ten_view(partials_root):
+        bars = serving.ten_second_bars_from_partials(spark, partials_root, t_boundary, as_of, 1)
+        counts = serving.recent_counts_from_partials(spark, partials_root, t_boundary, as_of, 1)
         return dash.ten_second_dashboard_from_bars(bars, counts, 1, frame_rows=2)
 
     for sub, schema, partials, col, view in (
@@ -221,7 +224,7 @@ def test_bar_serving_equals_batch_with_split_buckets(spark, as_of):
             ("t", EXACT_TRADES, bar_streams.ten_second_partials, "bucket", ten_view)):
         src_dir = "in" if sub == "m" else "ex"
         src = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/{src_dir}/*")
-        serving.serve_bars(src, schema, partials, col, view, None, f"{root}/{sub}", f"{root}/{sub}-ck",
+        serving.serve_bars(src, partials, col, view, f"{root}/{sub}", f"{root}/{sub}-ck",
                            trigger=AVAILABLE_NOW, wait=True)
     got_m = serving.read_serving(spark, f"{root}/m/serving", MINUTE_DASHBOARD).collect()
     want_m = dash.minute_dashboard(mart(spark, SMALL + late), as_of, 1, missing="zero").collect()

@@ -167,31 +167,29 @@ def serve_minute_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS
                            lookback_hours: float = 24) -> DataFrame:
     """Serve the one-minute dashboard from partial minute bars kept by the stream."""
     root = run_dir(spark, "serve-minute")
+    boundary = serving.between(read_table(spark, tables_dir, "mart_trades"))
 
-    def dashboard(trades_root, partials_root):
-        bars = serving.minute_bars_from_store(spark, trades_root, partials_root, MART_TRADES,
-                                              as_of, lookback_hours)
+    def dashboard(partials_root):
+        bars = serving.minute_bars_from_partials(spark, partials_root, boundary, as_of, lookback_hours)
         return dash.minute_dashboard_from_bars(bars, lookback_hours)
 
-    serving.serve_bars(stream_table(spark, tables_dir, "mart_trades"), MART_TRADES,
-                       bar_streams.minute_partials, "minute", dashboard, MINUTE_DASHBOARD, root,
-                       f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
+    serving.serve_bars(stream_table(spark, tables_dir, "mart_trades"), bar_streams.minute_partials, "minute",
+                       dashboard, root, f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
     return serving.read_serving(spark, f"{root}/serving", MINUTE_DASHBOARD)
 
 
 def serve_ten_second_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
     """Serve the ten-second dashboard from partial bucket bars kept by the stream."""
     root = run_dir(spark, "serve-ten-second")
+    boundary = serving.between(read_table(spark, tables_dir, "exact_trades"))
 
-    def dashboard(rows_root, partials_root):
-        bars = serving.ten_second_bars_from_store(spark, rows_root, partials_root, EXACT_TRADES, as_of, 24)
-        counts = dash.last_hour_counts(
-            serving.read_store(spark, rows_root, EXACT_TRADES, serving.lookback_start(as_of, 1)()), as_of)
+    def dashboard(partials_root):
+        bars = serving.ten_second_bars_from_partials(spark, partials_root, boundary, as_of, 24)
+        counts = serving.recent_counts_from_partials(spark, partials_root, boundary, as_of, 1)
         return dash.ten_second_dashboard_from_bars(bars, counts, 24)
 
-    serving.serve_bars(stream_table(spark, tables_dir, "exact_trades"), EXACT_TRADES,
-                       bar_streams.ten_second_partials, "bucket", dashboard, TEN_SECOND_DASHBOARD, root,
-                       f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
+    serving.serve_bars(stream_table(spark, tables_dir, "exact_trades"), bar_streams.ten_second_partials,
+                       "bucket", dashboard, root, f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
     return serving.read_serving(spark, f"{root}/serving", TEN_SECOND_DASHBOARD)
 
 

@@ -8,9 +8,10 @@ snapshot is complete.
 
 Two forms:
 
-* :func:`serve_bars` (used by the dashboard jobs) keeps mergeable partial
-  bars per symbol and bucket; a refresh merges the lookback's bars and
-  re-reads trades only for a bucket that a non-aligned cutoff splits.
+* :func:`serve_bars` (used by the dashboard jobs) keeps only mergeable
+  partial bars per symbol and bucket; a refresh merges the lookback's bars and
+  reads trades, from the source table, only for a bucket that a non-aligned
+  cutoff splits.
 * :func:`serve` recomputes any dashboard function from the stored trades of
   the lookback, for dashboards without mergeable bars.
 
@@ -101,10 +102,14 @@ def read_serving(spark: SparkSession, serving_root: str, result_schema) -> DataF
 
 # --- serving from merged partial bars -------------------------------------------
 #
-# Each batch also adds partial bars (counts and price sums per symbol and
-# bucket) under the bucket's day.  A refresh merges the partials of the
-# lookback's days, so it reads bars, not trades.  Only the one bucket a
-# non-aligned cutoff splits is recomputed from the trade store.
+# Each batch adds partial bars (counts and price sums per symbol and bucket)
+# under the bucket's day; no trade is copied.  A refresh merges the partials
+# of the lookback's days, so it reads bars, not trades.  Only the one bucket a
+# non-aligned cutoff splits is recomputed, from the source table through a
+# time-range filter that reaches its scan.
+
+Boundary = Callable[[datetime, datetime], DataFrame]
+
 
 def append_partials(partials: DataFrame, root: str, batch_id: int, bucket_col: str) -> None:
     write_batch_partitions(partials.withColumn("day", _day(F.col(bucket_col))), root, batch_id, ["day"])
@@ -119,47 +124,42 @@ def _floor(instant: datetime, seconds: int) -> datetime:
     return datetime.fromtimestamp((epoch - epoch % (seconds * 1_000_000)) / 1_000_000, timezone.utc)
 
 
-def _lookback_partials(spark: SparkSession, partials_root: str, schema, bucket_col: str,
-                       cutoff: datetime, seconds: int, boundary: Callable[[datetime, datetime], DataFrame]):
-    """Partials of the buckets at or after ``cutoff``; a bucket that the cutoff
-    splits is replaced by ``boundary(cutoff, end_of_bucket)`` from trades."""
+def _partials_since(spark: SparkSession, partials_root: str, schema, bucket_col: str, cutoff: datetime,
+                    seconds: int, boundary: Boundary, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Partials of the buckets at or after ``cutoff``.  A bucket that the
+    cutoff splits is rebuilt as ``reduce(boundary(cutoff, end_of_bucket))``."""
     start = _floor(cutoff, seconds)
     parts = read_store(spark, partials_root, schema, cutoff)
     if start == cutoff:
         return parts.where(F.col(bucket_col) >= F.lit(start))
-    return parts.where(F.col(bucket_col) > F.lit(start)).unionByName(
-        boundary(cutoff, start + timedelta(seconds=seconds)))
+    rebuilt = reduce(boundary(cutoff, start + timedelta(seconds=seconds)))
+    return parts.where(F.col(bucket_col) > F.lit(start)).unionByName(rebuilt.select(*parts.columns))
 
 
-def minute_bars_from_store(spark: SparkSession, trades_root: str, partials_root: str, trade_schema,
-                           as_of=None, lookback_hours: float = 24) -> DataFrame:
-    """Minute bars ``symbol, minute, price, trades`` of the lookback, from merged partials."""
-    from tickbook.streaming.bars import MINUTE_PARTIALS, minute_partials
-    cutoff = _cutoff(as_of, lookback_hours)
+def between(trades: DataFrame) -> Boundary:
+    """Boundary reader over a trade table: its rows with ``lo <= trade_time < hi``."""
+    return lambda lo, hi: trades.where((F.col("trade_time") >= F.lit(lo)) & (F.col("trade_time") < F.lit(hi)))
 
-    def boundary(lo, hi):
-        t = read_store(spark, trades_root, trade_schema, lo)
-        return minute_partials(t.where((F.col("trade_time") >= F.lit(lo)) & (F.col("trade_time") < F.lit(hi))))
 
-    parts = _lookback_partials(spark, partials_root, MINUTE_PARTIALS, "minute", cutoff, 60, boundary)
+def minute_bars_from_partials(spark: SparkSession, partials_root: str, boundary: Boundary,
+                              as_of=None, lookback_hours: float = 24) -> DataFrame:
+    """Minute bars ``symbol, minute, price, trades`` of the lookback, from merged partials."""
+    from tickbook.streaming.bars import MINUTE_PARTIALS, minute_partials
+    parts = _partials_since(spark, partials_root, MINUTE_PARTIALS, "minute", _cutoff(as_of, lookback_hours),
+                            60, boundary, minute_partials)
     merged = parts.groupBy("symbol", "minute").agg(F.sum("trades").cast("bigint").alias("trades"),
                                                     F.sum("price_sum").alias("price_sum"))
     return merged.select("symbol", "minute", (F.col("price_sum") / F.col("trades")).alias("price"), "trades")
 
 
-def ten_second_bars_from_store(spark: SparkSession, rows_root: str, partials_root: str, row_schema,
-                               as_of=None, lookback_hours: float = 24,
-                               symbols=("BTCUSDT", "ETHUSDT", "XRPUSDT"),
-                               names=("btc", "eth", "xrp")) -> DataFrame:
+def ten_second_bars_from_partials(spark: SparkSession, partials_root: str, boundary: Boundary,
+                                  as_of=None, lookback_hours: float = 24,
+                                  symbols=("BTCUSDT", "ETHUSDT", "XRPUSDT"),
+                                  names=("btc", "eth", "xrp")) -> DataFrame:
     """Ten-second bucket bars ``minute, <name>_price...`` of the lookback, from merged partials."""
     from tickbook.streaming.bars import TEN_SECOND_PARTIALS, ten_second_partials
-    cutoff = _cutoff(as_of, lookback_hours)
-
-    def boundary(lo, hi):
-        t = read_store(spark, rows_root, row_schema, lo)
-        return ten_second_partials(t.where((F.col("trade_time") >= F.lit(lo)) & (F.col("trade_time") < F.lit(hi))))
-
-    parts = _lookback_partials(spark, partials_root, TEN_SECOND_PARTIALS, "bucket", cutoff, 10, boundary)
+    parts = _partials_since(spark, partials_root, TEN_SECOND_PARTIALS, "bucket", _cutoff(as_of, lookback_hours),
+                            10, boundary, ten_second_partials)
     aggs = []
     for s, n in zip(symbols, names):
         hit = F.col("symbol") == s
@@ -168,21 +168,31 @@ def ten_second_bars_from_store(spark: SparkSession, rows_root: str, partials_roo
     return parts.groupBy(F.col("bucket").alias("minute")).agg(*aggs)
 
 
-def serve_bars(trades: DataFrame, trade_schema, partials: Callable[[DataFrame], DataFrame], bucket_col: str,
-               dashboard: Callable[[str, str], DataFrame], result_schema, root: str, checkpoint: str,
+def recent_counts_from_partials(spark: SparkSession, partials_root: str, boundary: Boundary,
+                                as_of=None, hours: float = 1,
+                                symbols=("BTCUSDT", "ETHUSDT", "XRPUSDT"),
+                                names=("btc", "eth", "xrp")) -> DataFrame:
+    """One row of per-symbol trade counts since ``as_of - hours``, from merged partials."""
+    from tickbook.streaming.bars import TEN_SECOND_PARTIALS, ten_second_partials
+    parts = _partials_since(spark, partials_root, TEN_SECOND_PARTIALS, "bucket", _cutoff(as_of, hours),
+                            10, boundary, ten_second_partials)
+    return parts.agg(*[F.coalesce(F.sum(F.when(F.col("symbol") == s, F.col("rows"))), F.lit(0))
+                       .cast("bigint").alias(f"{n}_count") for s, n in zip(symbols, names)])
+
+
+def serve_bars(trades: DataFrame, partials: Callable[[DataFrame], DataFrame], bucket_col: str,
+               dashboard: Callable[[str], DataFrame], root: str, checkpoint: str,
                trigger: str | None = None, wait: bool = False) -> StreamingQuery:
     """Serve a dashboard from merged partial bars.
 
-    Each batch is appended to ``<root>/trades`` and its partial bars
-    (``partials(batch)``) to ``<root>/partials``; then
-    ``dashboard(trades_root, partials_root)`` is published to ``<root>/serving``.
+    Each batch's partial bars (``partials(batch)``) are appended to
+    ``<root>/partials``; then ``dashboard(partials_root)`` is published to
+    ``<root>/serving``.
     """
-    spark = trades.sparkSession
-    trades_root, partials_root, serving_root = f"{root}/trades", f"{root}/partials", f"{root}/serving"
+    partials_root, serving_root = f"{root}/partials", f"{root}/serving"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_to_store(batch, trades_root, batch_id)
         append_partials(partials(batch), partials_root, batch_id, bucket_col)
-        publish_snapshot(dashboard(trades_root, partials_root), serving_root, f"{batch_id:012d}")
+        publish_snapshot(dashboard(partials_root), serving_root, f"{batch_id:012d}")
 
     return run(trades.writeStream.foreachBatch(write), checkpoint, trigger, wait)
