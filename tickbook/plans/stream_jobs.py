@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickbook.operators import ingest
 from tickbook.plans import dashboards as dash
 from tickbook.plans.jobs import REPLAY_AS_OF
-from tickbook.schemas import EXACT_TRADES, MART_TRADES, MINUTE_DASHBOARD, REJECTS, TEN_SECOND_DASHBOARD
+from tickbook.schemas import MINUTE_DASHBOARD, REJECTS, TEN_SECOND_DASHBOARD
 from tickbook.session import run_dir
 from tickbook.sources.lake import read_lake
 from tickbook.sources.tables import read_table, stream_table
@@ -155,14 +155,6 @@ def quarantine_rejected_frames(spark: SparkSession, tables_dir: str) -> DataFram
     return read_batches(spark, f"{root}/rejects", REJECTS)
 
 
-def _serve(spark, tables_dir, table, schema, dashboard, result_schema, job, since):
-    root = run_dir(spark, job)
-    serving.serve(stream_table(spark, tables_dir, table), schema, dashboard, result_schema,
-                  f"{root}/store", f"{root}/serving", f"{root}/checkpoint",
-                  trigger=AVAILABLE_NOW, wait=True, since=since)
-    return serving.read_serving(spark, f"{root}/serving", result_schema)
-
-
 def serve_minute_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF,
                            lookback_hours: float = 24) -> DataFrame:
     """Serve the one-minute dashboard from partial minute bars kept by the stream."""
