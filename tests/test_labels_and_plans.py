@@ -53,3 +53,19 @@ def test_money_labels_job_matches_python_formatting(spark, data_dir):
             assert r.label == f"{r.value:.2f}"
         else:
             assert r.label == f"${r.value:,.2f}"
+
+
+def test_result_schema_check_lists_fixed_columns(spark, data_dir):
+    rows = jobs.result_schema_check(spark, f"{data_dir}/sf0.01").collect()
+    minute = [(r.position, r.column_name, r.column_type) for r in rows if r.dashboard == "minute"]
+    ten = [(r.position, r.column_name, r.column_type) for r in rows if r.dashboard == "ten_second"]
+    assert minute[0] == (1, "minute", "TIMESTAMP") and len(minute) == 9
+    assert all(t == "DOUBLE" for _, _, t in minute[1:])
+    assert ten[:9] == minute and [t for _, _, t in ten[9:]] == ["BIGINT"] * 3
+
+
+def test_conform_refuses_a_missing_column(spark):
+    from tickbook.schemas import MINUTE_DASHBOARD, MissingColumnError, conform
+    df = spark.createDataFrame([], "minute timestamp, btc_price double")
+    with pytest.raises(MissingColumnError):
+        conform(df, MINUTE_DASHBOARD)
