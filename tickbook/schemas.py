@@ -104,7 +104,7 @@ TEN_SECOND_DASHBOARD = T.StructType(MINUTE_DASHBOARD.fields + [
 
 
 class MissingColumnError(ValueError):
-    """A result lacks a column its contract requires."""
+    """A result lacks a column its fixed schema requires."""
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
