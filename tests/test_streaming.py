@@ -232,3 +232,31 @@ def test_bar_serving_equals_batch_with_split_buckets(spark, as_of):
     got_t = serving.read_serving(spark, f"{root}/t/serving", TEN_SECOND_DASHBOARD).collect()
     want_t = dash.ten_second_dashboard(exact(spark, SMALL + late), as_of, 1, frame_rows=2).collect()
     assert multiset(got_t) == multiset(want_t) and len(want_t) > 0
+
+
+def test_compaction_keeps_merged_bars_and_later_batches(spark):
+    from tickbook.streaming import bars as bar_streams
+    from tickbook.streaming.compaction import compact_day, sum_by
+    root = run_dir(spark, "test-compact")
+    parts = f"{root}/partials"
+    for i, chunk in enumerate([SMALL[:6], SMALL[6:12], SMALL[12:]]):
+        serving.append_partials(bar_streams.minute_partials(mart(spark, chunk)), parts, i, "minute")
+
+    def merged():
+        p = serving.read_store(spark, parts, bar_streams.MINUTE_PARTIALS)
+        return {(r.symbol, r.minute): (r.t, r.s) for r in
+                p.groupBy("symbol", "minute").agg(F.sum("trades").alias("t"), F.sum("price_sum").alias("s")).collect()}
+
+    before = merged()
+    cols = [f.name for f in bar_streams.MINUTE_PARTIALS.fields]
+    merge = sum_by(["symbol", "minute"], ["trades", "price_sum"])
+    assert compact_day(spark, parts, "2024-01-01", cols, merge)
+    assert merged() == before
+    late = [("ETHUSDT", 15.0, 1.0, "2024-01-01 00:01:30.000")]
+    serving.append_partials(bar_streams.minute_partials(mart(spark, late)), parts, 3, "minute")
+    with_late = merged()
+    assert with_late[("ETHUSDT", naive("2024-01-01 00:01:00"))] == (1, 15.0)
+    assert compact_day(spark, parts, "2024-01-01", cols, merge)
+    assert merged() == with_late
+    rows = serving.read_store(spark, parts, bar_streams.MINUTE_PARTIALS, ts("2024-01-01 00:00:00")).count()
+    assert rows == len([k for k in with_late if k[1] >= naive("2024-01-01 00:00:00")])

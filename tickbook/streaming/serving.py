@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.functions.timecols import as_of_instant
 from tickbook.sources.storage import publish_snapshot, read_snapshot
+from tickbook.streaming.compaction import COMPACTED, read_day
 from tickbook.streaming.common import run, write_batch_partitions
 
 
@@ -61,12 +62,19 @@ def read_store(spark: SparkSession, store_root: str, schema, since: datetime | N
     if not fs.exists(root):
         return spark.createDataFrame([], schema)
     first = since.astimezone(timezone.utc).strftime("%Y-%m-%d") if since else ""
-    days = [st.getPath().toString() for st in fs.listStatus(root)
+    days = [(st.getPath().getName()[4:], st.getPath().toString()) for st in fs.listStatus(root)
             if st.isDirectory() and st.getPath().getName().startswith("day=")
             and st.getPath().getName()[4:] >= first]
     if not days:
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", store_root).parquet(*days)
+    columns = [f.name for f in schema.fields]
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{store_root}/{COMPACTED}")):
+        df = spark.read.option("basePath", store_root).parquet(*[p for _, p in days]).select(*columns)
+    else:
+        parts = [read_day(spark, store_root, d, p, columns) for d, p in days]
+        df = parts[0]
+        for part in parts[1:]:
+            df = df.unionByName(part)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
