@@ -88,7 +88,7 @@ def test_streaming_bars_equal_batch_bars(spark):
         "symbol", F.date_trunc("minute", "trade_time").alias("minute")).agg(
         F.count(F.lit(1)).alias("t"), F.sum("price").alias("s")).collect()}
     assert got == want
-    assert len(os.listdir(f"{root}/p")) >= 2
+    assert len(os.listdir(f"{root}/p/day=2024-01-01")) >= 2
     assert all(isinstance(k[1], dt.datetime) for k in got)
 
 

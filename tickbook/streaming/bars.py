@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.functions.numbers import decimal_text_to_double
 from tickbook.functions.timecols import floor_to_seconds
-from tickbook.streaming.common import read_batches, run, write_batch
+from tickbook.streaming.common import run
 
 MINUTE_PARTIALS = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("minute", T.TimestampType()),
@@ -42,16 +42,27 @@ def ten_second_partials(exact: DataFrame) -> DataFrame:
 
 
 def stream_partials(trades: DataFrame, reduce, root: str, checkpoint: str,
-                    trigger: str | None = None, wait: bool = False) -> StreamingQuery:
-    """Append each batch's partial bars (``reduce(batch)``) under ``root``."""
+                    trigger: str | None = None, wait: bool = False, bucket_col: str | None = None) -> StreamingQuery:
+    """Append each batch's partial bars (``reduce(batch)``) under ``root``,
+    in ``day=D/batch_id=N`` folders by the day of ``bucket_col`` (the first
+    timestamp column of the partials when not given)."""
+    from tickbook.streaming.serving import append_partials
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(reduce(batch), root, batch_id)
+        parts = reduce(batch)
+        col = bucket_col or next(f.name for f in parts.schema.fields if f.dataType.typeName() == "timestamp")
+        append_partials(parts, root, batch_id, col)
     return run(trades.writeStream.foreachBatch(write), checkpoint, trigger, wait)
 
 
+def read_store(spark: SparkSession, root: str, schema) -> DataFrame:
+    from tickbook.streaming.serving import read_store as read_day_store
+    return read_day_store(spark, root, schema)
+
+
 def merged_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Current one-minute bars: ``symbol, minute, trades, price_sum, price_avg``."""
-    p = read_batches(spark, root, MINUTE_PARTIALS)
+    p = read_store(spark, root, MINUTE_PARTIALS)
     return (p.groupBy("symbol", "minute")
             .agg(F.sum("trades").cast("bigint").alias("trades"), F.sum("price_sum").alias("price_sum"))
             .withColumn("price_avg", F.col("price_sum") / F.col("trades")))
@@ -59,7 +70,7 @@ def merged_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_ten_second_bars(spark: SparkSession, root: str) -> DataFrame:
     """Current ten-second bars: ``symbol, bucket, rows, priced, price_sum, price_avg``."""
-    p = read_batches(spark, root, TEN_SECOND_PARTIALS)
+    p = read_store(spark, root, TEN_SECOND_PARTIALS)
     m = p.groupBy("symbol", "bucket").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("priced").cast("bigint").alias("priced"),
         F.sum("price_sum").alias("price_sum"))
