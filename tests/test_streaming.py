@@ -260,3 +260,18 @@ def test_compaction_keeps_merged_bars_and_later_batches(spark):
     assert merged() == with_late
     rows = serving.read_store(spark, parts, bar_streams.MINUTE_PARTIALS, ts("2024-01-01 00:00:00")).count()
     assert rows == len([k for k in with_late if k[1] >= naive("2024-01-01 00:00:00")])
+
+
+def test_text_frames_as_a_stream(spark):
+    from test_golden import FRAMES, frames_and_feed
+    from tickbook.sources.landing import text_frames
+    from tickbook.streaming import frames as frame_streams
+    root = run_dir(spark, "test-text-stream")
+    os.makedirs(f"{root}/landed")
+    for i, part in enumerate([FRAMES[:5], FRAMES[5:]]):
+        with open(f"{root}/landed/part-{i}.txt", "w") as fh:
+            fh.write("\n".join(v for v, _, _ in part) + "\n")
+    _, feed = frames_and_feed(spark)
+    src = text_frames(spark, f"{root}/landed", 7, streaming=True)
+    frame_streams.count_outcomes(src, feed, f"{root}/out", f"{root}/ck", trigger=AVAILABLE_NOW, wait=True)
+    assert [tuple(r) for r in frame_streams.running_totals(spark, f"{root}/out").collect()] == [(7, 10, 4, 3, 3)]

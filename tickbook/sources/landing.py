@@ -17,18 +17,21 @@ def text_frames(spark: SparkSession, path: str, feed_id: int, streaming: bool =
     """Frames landed as text lines under ``path`` by one feed's connection.
 
     Returns the ``raw_frames`` columns, with the file's modification time as
-    ``received_at``.  Text lines carry no landing sequence, so ``frame_id`` is
-    only unique within one read; land Parquet with the ``raw_frames`` schema
-    when ids must be stable across reads.
+    ``received_at``.  ``frame_id`` is a 64-bit hash of the file path and the
+    line's position in it, so it is the same whenever a file is read again,
+    in batch or as a stream.  Each file is read whole and split into lines,
+    which suits the small per-flush files a landing connection writes.
     """
     reader = spark.readStream if streaming else spark.read
-    lines = reader.format("text").load(path)
+    files = reader.format("text").option("wholetext", "true").load(path)
     meta = F.col("_metadata")
-    return lines.select(
-        F.monotonically_increasing_id().alias("frame_id"),
-        F.lit(feed_id).cast("bigint").alias("feed_id"),
-        meta.file_modification_time.alias("received_at"),
-        F.col("value"))
+    pieces = F.split(F.col("value"), "\n")
+    lines = files.select(meta.file_path.alias("_file"), meta.file_modification_time.alias("received_at"),
+                         F.size(pieces).alias("_pieces"), F.posexplode(pieces).alias("_line", "value"))
+    # A file that ends with a newline yields an empty last piece; it is not a frame.
+    lines = lines.where(~((F.col("_line") == F.col("_pieces") - 1) & (F.col("value") == "")))
+    return lines.select(F.xxhash64("_file", "_line").alias("frame_id"),
+                        F.lit(feed_id).cast("bigint").alias("feed_id"), "received_at", "value")
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
