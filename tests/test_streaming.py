@@ -275,3 +275,22 @@ def test_text_frames_as_a_stream(spark):
     src = text_frames(spark, f"{root}/landed", 7, streaming=True)
     frame_streams.count_outcomes(src, feed, f"{root}/out", f"{root}/ck", trigger=AVAILABLE_NOW, wait=True)
     assert [tuple(r) for r in frame_streams.running_totals(spark, f"{root}/out").collect()] == [(7, 10, 4, 3, 3)]
+
+
+def test_refresh_on_demand_republishes(spark):
+    from tickbook.streaming import bars as bar_streams
+    root = run_dir(spark, "test-refresh")
+    land(mart(spark), f"{root}/in", "a")
+    src = spark.readStream.schema(MART_TRADES).parquet(f"{root}/in/*")
+    boundary = serving.between(spark.read.schema(MART_TRADES).parquet(f"{root}/in/*"))
+
+    def view(partials_root):
+        return dash.minute_dashboard_from_bars(
+            serving.minute_bars_from_partials(spark, partials_root, boundary, AS_OF, 1), 1)
+
+    serving.serve_bars(src, bar_streams.minute_partials, "minute", view, root, f"{root}/ck",
+                       trigger=AVAILABLE_NOW, wait=True)
+    first = serving.read_serving(spark, f"{root}/serving", MINUTE_DASHBOARD).collect()
+    target = serving.refresh_bars(view, root)
+    assert "ondemand" in target
+    assert serving.read_serving(spark, f"{root}/serving", MINUTE_DASHBOARD).collect() == first

@@ -204,3 +204,13 @@ def serve_bars(trades: DataFrame, partials: Callable[[DataFrame], DataFrame], bu
         publish_snapshot(dashboard(partials_root), serving_root, f"{batch_id:012d}")
 
     return run(trades.writeStream.foreachBatch(write), checkpoint, trigger, wait)
+
+
+def refresh_bars(dashboard: Callable[[str], DataFrame], root: str) -> str:
+    """Recompute and publish a bar-served dashboard now, between batches.
+
+    With ``as_of=None`` this moves the lookback forward to the current time
+    even when no trade arrived.
+    """
+    version = f"ondemand-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    return publish_snapshot(dashboard(f"{root}/partials"), f"{root}/serving", version)
