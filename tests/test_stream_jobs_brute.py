@@ -108,3 +108,10 @@ def test_frame_ingest_to_exact_mart(spark, tables, frames, feeds):
     got = {r.frame_id: (r.symbol, r.price, r.quantity, _ms(r.trade_time), r.yyyymm)
            for r in stream_jobs.ingest_frames_to_exact_mart(spark, tables).collect()}
     assert got == want and len(got) > 0
+
+
+def test_streaming_counters_equal_batch_counters(spark, tables):
+    from tickbook.plans import ingest_jobs
+    stream = {tuple(r) for r in stream_jobs.ingest_counters(spark, tables).collect()}
+    batch = {tuple(r) for r in ingest_jobs.ingest_counters(spark, tables).collect()}
+    assert stream == batch and len(batch) > 0
