@@ -115,3 +115,22 @@ def test_streaming_counters_equal_batch_counters(spark, tables):
     stream = {tuple(r) for r in stream_jobs.ingest_counters(spark, tables).collect()}
     batch = {tuple(r) for r in ingest_jobs.ingest_counters(spark, tables).collect()}
     assert stream == batch and len(batch) > 0
+
+
+def test_backfill_drops_only_repeated_uploads(spark, tables):
+    from tickbook.plans import lake_jobs
+    files = {}
+    for r in spark.read.parquet(f"{tables}/lake_trades.parquet").collect():
+        files.setdefault(r.object_name, Counter())[(r.symbol, _n(r.price), _n(r.quantity), _ms(r.trade_time))] += 1
+    kept = {}
+    for name in sorted(files):
+        key = frozenset(files[name].items())
+        kept.setdefault(key, name)
+    want = Counter()
+    for name in kept.values():
+        for row, n in files[name].items():
+            if None not in row:
+                want[row] += n
+    got = Counter((r.symbol, _n(r.price), _n(r.quantity), _ms(r.trade_time))
+                  for r in lake_jobs.lake_to_mart_backfill(spark, tables).collect())
+    assert got == want and sum(want.values()) > 0
