@@ -27,8 +27,8 @@ def available_jobs() -> dict:
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tickbook", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?")
-    parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("job", nargs="?", help="job name (see --list)")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet for each table")
     parser.add_argument("--as-of", dest="as_of", help="instant playing 'now' (ISO 8601, UTC if no zone)")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
