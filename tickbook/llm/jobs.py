@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook.llm.language import fit_languages, identify_languages
 from tickbook.llm.license_scan import scan_licenses
 from tickbook.llm.packing import pack
+from tickbook.llm.quality import fit_quality, score_quality
 from tickbook.llm.radix_dedup import exact_groups
+from tickbook.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,6 +24,38 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _fold(parts: int) -> Column:
+    """A part of the documents for each remainder of their id's checksum."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from labels of four fifths of them.
+
+    ``predicted`` is 0 only where good quality is unlikely (a score under 0.3),
+    so that a filter on it keeps doubtful documents.
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scored = score_quality(docs, fit_quality(docs, labels, _fold(5) != 0))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labels of four fifths of them."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, _fold(5) != 0))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    found = identify_languages(docs, fit_languages(docs, _fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and detections of every document.
 
