@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbook.llm.language import fit_languages, identify_languages
 from tickbook.llm.license_scan import scan_licenses
+from tickbook.llm.ngram_join import similar_documents
 from tickbook.llm.packing import pack
 from tickbook.llm.quality import fit_quality, score_quality
 from tickbook.llm.radix_dedup import exact_groups
@@ -84,3 +85,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which document stays of those with its text."""
     return exact_groups(_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group of near copies that it belongs to."""
+    return similar_documents(_table(spark, tables_dir, "documents"))
