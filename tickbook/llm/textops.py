@@ -26,14 +26,14 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str,
-                  limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with at most ``limit`` bytes of text, or one row."""
+                  limit: int = PIECE_BYTES, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with at most ``rows`` rows and ``limit`` bytes of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
         ends, start = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+            stop = max(start + 1, min(start + rows, int(np.searchsorted(ends, before + limit, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
