@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook.llm.decontaminate import find_leaks
 from tickbook.llm.language import fit_languages, identify_languages
 from tickbook.llm.license_scan import scan_licenses
 from tickbook.llm.ngram_join import similar_documents
@@ -15,6 +16,9 @@ from tickbook.llm.quality import fit_quality, score_quality
 from tickbook.llm.radix_dedup import exact_groups
 from tickbook.llm.toxicity import fit_toxicity, score_toxicity
 
+#: Documents that score less are taken for poor; doubtful ones stay.
+LEAST_QUALITY = 0.3
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -31,15 +35,11 @@ def _fold(parts: int) -> Column:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document, learned from labels of four fifths of them.
-
-    ``predicted`` is 0 only where good quality is unlikely (a score under 0.3),
-    so that a filter on it keeps doubtful documents.
-    """
+    """Quality of every document, learned from labels of four fifths of them."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     scored = score_quality(docs, fit_quality(docs, labels, _fold(5) != 0))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +90,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group of near copies that it belongs to."""
     return similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a passage of a test item, with the item and the edits between them."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickbook.llm.license_rules import FORMS, LICENSES, TEXTS
-from tickbook.llm.textops import small_batches
+from tickbook.llm.textops import plain_words, small_batches
 
 #: Phrases found at every place, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -26,10 +26,6 @@ SCHEMA = ("n_words long, "
           "phrases array<struct<label: string, word: long>>, "
           "detections array<struct<label: string, word: long, words: long, confidence: double>>")
 
-#: Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
-_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
-               for c in range(256))
-
 
 class Rule(NamedTuple):
     priority: int
@@ -64,8 +60,8 @@ def _resolve(found: list[tuple[int, int, int, Rule]]) -> list[tuple[int, int, Ru
     return sorted(taken, key=lambda x: x[:2])
 
 
-def _scan(text: str, by_keyword: dict[bytes, list[Rule]], phrases: list[tuple[str, re.Pattern]]) -> tuple:
-    words = text.encode("utf-8", "replace").translate(_WORDS).split()
+def _scan(text: str | None, by_keyword: dict[bytes, list[Rule]], phrases: list[tuple[str, re.Pattern]]) -> tuple:
+    words = plain_words(text)
     present = by_keyword.keys() & set(words)
     if not present:
         return len(words), [], []
@@ -95,7 +91,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         place = pa.struct([("label", pa.string()), ("word", pa.int64())])
         hit = pa.struct([*place, ("words", pa.int64()), ("confidence", pa.float64())])
         for batch in small_batches(batches, text_col):
-            counts, places, hits = zip(*(_scan(x or "", by_keyword, phrases) for x in batch.column(1).to_pylist()))
+            counts, places, hits = zip(*(_scan(x, by_keyword, phrases) for x in batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(places, pa.list_(place)),
                  pa.array(hits, pa.list_(hit))], names=[id_col, "n_words", "phrases", "detections"])

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.llm.components import components
+from tickbook.llm.rows import with_row_key
 from tickbook.llm.textops import mix, small_batches, words
 from tickbook.session import shared_dir
 
@@ -214,6 +215,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("low").alias("component_id"))
 
 
+def one_of_similar(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all columns, without those whose component has one of smaller id."""
+    keyed, key = with_row_key(docs, id_col)
+    groups = similar_documents(keyed, percent, key, text_col)
+    return keyed.join(groups.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi").drop(key)
+
+
 def _shared_prefixes(described: DataFrame, percent: int) -> DataFrame:
     """Prefix shingles that several groups have: ``token, grp, n, pos``."""
     postings = described.where("prefix IS NOT NULL").select(

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from tickbook.llm.rows import keep_rows
 from tickbook.llm.sampling import labelled_sample
 from tickbook.llm.statistics import NAMES, document_statistics
 from tickbook.llm.textops import small_batches
@@ -116,3 +117,8 @@ def score_quality(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64())], names=[id_col, "score"])
 
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, score double")
+
+
+def without_poor_texts(docs: DataFrame, model: Trees, least: float, text_col: str = "text") -> DataFrame:
+    """The documents, with all columns, whose score is at least ``least``."""
+    return keep_rows(docs, text_col, lambda: lambda texts: model.score(document_statistics(texts)) >= least)

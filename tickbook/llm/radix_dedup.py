@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbook.llm.rows import with_row_key
 from tickbook.session import shared_dir
 
 FIRST_DIGIT = 64
@@ -86,14 +87,7 @@ def _choose(done: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies, all columns kept.
-
-    Rows are numbered first, so that repeated ids cannot mix up documents.
-    """
-    shared_dir(docs.sparkSession)
-    key = "_copy_row"
-    while key in docs.columns:
-        key += "_"
-    numbered = docs.withColumn(key, F.struct(F.col(id_col), F.monotonically_increasing_id().alias("n"))).checkpoint()
-    kept = exact_groups(numbered, key, text_col).where("kept").select(key)
-    return numbered.join(kept, key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document, with all its columns, of each group of equal texts."""
+    keyed, key = with_row_key(docs, id_col)
+    kept = exact_groups(keyed, key, text_col).where("kept").select(key)
+    return keyed.join(kept, key, "left_semi").drop(key)

@@ -24,6 +24,15 @@ LOWER[65:91] += 32
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
+#: Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
+               for c in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The lower-cased (A-Z) runs of letters, digits and characters beyond ASCII, as UTF-8."""
+    return (text or "").encode("utf-8", "replace").translate(_PLAIN).split()
+
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str,
                   limit: int = PIECE_BYTES, rows: int = 4096) -> Iterator[pa.RecordBatch]:
