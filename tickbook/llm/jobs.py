@@ -12,6 +12,7 @@ from tickbook.llm.language import fit_languages, identify_languages
 from tickbook.llm.license_scan import scan_licenses
 from tickbook.llm.ngram_join import similar_documents
 from tickbook.llm.packing import pack
+from tickbook.llm.pii import find_personal_data
 from tickbook.llm.quality import fit_quality, score_quality
 from tickbook.llm.radix_dedup import exact_groups
 from tickbook.llm.toxicity import fit_toxicity, score_toxicity
@@ -95,3 +96,18 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a passage of a test item, with the item and the edits between them."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the spans of
+    certain form, and all spans as ``kind:start:end``."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    certain = F.filter("spans", lambda x: x["certain"])
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
