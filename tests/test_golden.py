@@ -112,14 +112,13 @@ def ramp(spark, n=130, width=60):
         "symbol string, minute timestamp, price double")
 
 
-@pytest.mark.parametrize("bound", [None, 10_000])
-def test_ramp_frames(spark, bound):
+def test_ramp_frames(spark):
     from tickbook.operators.rolling import rolling_mean
     r60 = {int(r.price): r.price_ma for r in rolling_mean(ramp(spark), ["symbol"], "minute", ["price"], 60,
-                                                          chunk_rows=60, max_series_rows=bound).collect()}
+                                                          chunk_rows=60).collect()}
     assert (r60[1], r60[60], r60[61], r60[130]) == (1.0, 30.5, 31.5, 100.5)
     r120 = {int(r.price): r.price_ma for r in rolling_mean(ramp(spark), [], "minute", ["price"], 120,
-                                                           chunk_rows=120, max_series_rows=bound).collect()}
+                                                           chunk_rows=120).collect()}
     assert (r120[1], r120[120], r120[121], r120[130]) == (1.0, 60.5, 61.5, 70.5)
 
 

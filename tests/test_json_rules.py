@@ -19,7 +19,7 @@ def _n(x):
     return "NaN" if isinstance(x, float) and math.isnan(x) else x
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def tables(request, data_dir):
     return f"{data_dir}/{request.param}"
 

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickbook.functions.labels import money_label, plain_label
+from tickbook.operators.bars import minute_bars
 from tickbook.plans import ingest_jobs, jobs
+from tickbook.plans.dashboards import SYMBOLS
+from tickbook.sources.tables import read_table
 
 
 @pytest.mark.parametrize("x", [42150.125, 2.675, -3.5, 0.005, 1234567.891, 0.0, -0.001, 1e21, 0.125])
@@ -27,9 +30,14 @@ def _formatted(spark, df):
 
 
 def test_minute_dashboard_plan(spark, data_dir):
-    df = jobs.minute_dashboard(spark, f"{data_dir}/sf0.01")
-    formatted = _formatted(spark, df)
-    assert len(re.findall(r"^\(\d+\) Scan parquet", formatted, re.M)) == 1
+    tables = f"{data_dir}/sf0.01"
+    scans = r"^\(\d+\) Scan parquet"
+    # The dashboard works on checkpointed bars and never goes back to the trades.
+    above = _formatted(spark, jobs.minute_dashboard(spark, tables))
+    assert not re.findall(scans, above, re.M) and "PythonUDF" not in above
+    bars = minute_bars(read_table(spark, tables, "mart_trades"), jobs.REPLAY_AS_OF, 24, SYMBOLS)
+    formatted = _formatted(spark, bars)
+    assert len(re.findall(scans, formatted, re.M)) == 1
     assert "PushedFilters: [IsNotNull(trade_time), GreaterThanOrEqual(trade_time" in formatted
     assert "ReadSchema: struct<symbol:string,price:double,trade_time:timestamp>" in formatted
     assert "PythonUDF" not in formatted and "ArrowEvalPython" not in formatted

@@ -4,8 +4,10 @@ Text is parsed once into a struct holding, as VARIANT, only the members the
 job reads: keys match case-sensitively, a repeated key keeps its last value,
 and each value keeps its JSON type (string, integer, decimal, double, NaN,
 null, array, object).  Other members are skipped without being built.  Text
-that is not a JSON object (blank, truncated, an array, a scalar, single-quoted
-pseudo-JSON) is flagged through the parser's corrupt-record column.
+that is not exactly one JSON object (blank, truncated, an array, a scalar,
+single-quoted pseudo-JSON, an object followed by anything else) does not count:
+the text is parsed as the first of two list elements, and only a lone object is
+followed by the second.
 
 :func:`with_json_fields` materialises a few typed facts per key in staged
 projections (value, JSON type, string, double, long), so rules written on top
@@ -22,18 +24,25 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import decimal_text_to_double, is_finite
 
-_CORRUPT = "_json_corrupt_text"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_END = "_tickbook_end_of_text"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _NUMBER_TOKEN = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
+_PAIR = "_json_pair"
 OBJ = "_json_obj"
 IS_OBJECT = "_json_is_object"
+_FLAT = "_json_flat"
+_DEPTH = 4
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PLAIN = rf'(?:[^{{}}\[\]"]|{_STRING})*+'
+_INNERMOST = rf'({_STRING})|\{{{_PLAIN}\}}|\[{_PLAIN}\]'
 
 
 def json_members(text: Column, keys: Sequence[str]) -> Column:
-    """Struct of the ``keys`` members (VARIANT) of a JSON object, plus the
-    corrupt-record text when the input is not one."""
-    schema = ", ".join(f"`{k}` VARIANT" for k in keys) + f", `{_CORRUPT}` STRING"
-    return F.from_json(text, schema, _JSON_OPTIONS)
+    """List of two structs for a text that is one JSON object: the ``keys``
+    members (VARIANT), then an end mark."""
+    schema = ", ".join(f"`{k}`: VARIANT" for k in keys)
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    return F.from_json(pair, f"array<struct<{schema}, `{_END}`: INT>>", _JSON_OPTIONS)
 
 
 def _c(key: str, part: str) -> str:
@@ -49,8 +58,10 @@ def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataF
     null), ``_json_k_s`` (string value), ``_json_k_d`` (number as double, NaN
     and infinities kept) and ``_json_k_l`` (integer that fits a long).
     """
-    out = df.withColumn(OBJ, json_members(F.col(text_col), keys))
-    out = out.withColumn(IS_OBJECT, F.col(OBJ).isNotNull() & F.col(OBJ)[_CORRUPT].isNull())
+    out = df.withColumn(_PAIR, json_members(F.col(text_col), keys))
+    first, second = F.get(_PAIR, 0), F.get(_PAIR, 1)
+    whole = (F.size(_PAIR) == 2) & first.isNotNull() & first[_END].isNull() & (second[_END] == 1)
+    out = out.select("*", first.alias(OBJ), F.coalesce(whole, F.lit(False)).alias(IS_OBJECT)).drop(_PAIR)
     # Malformed text can still carry members parsed before the error; they do not count.
     out = out.select("*", *[F.when(F.col(IS_OBJECT), F.col(OBJ)[k]).alias(_c(k, "v")) for k in keys])
     out = out.select("*", *[
@@ -66,21 +77,33 @@ def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataF
     return out.select("*", *cols)
 
 
+def _without_nested(text: Column) -> Column:
+    """A JSON object's text, its opening brace a comma, without nested objects and lists.
+
+    Each pass cuts the innermost ones; strings are kept as they are."""
+    flat = F.regexp_replace(text, r"^\s*\{", ",")
+    nested = flat.rlike(r"[{\[]")
+    for _ in range(_DEPTH):
+        flat = F.regexp_replace(flat, _INNERMOST, "$1")
+    return F.when(nested, flat).otherwise(F.regexp_replace(text, r"^\s*\{", ","))
+
+
 def with_number_tokens(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
     """Add ``_json_k_tok``: the number token written under key ``k`` in the text.
 
-    Among the ``"k":`` members whose value is a bare number (nested objects
-    may repeat the key), the first whose value equals the parsed top-level
-    member is taken.  The text is searched only for members that parsed as
+    Nested objects and lists, which may repeat the key, are cut out first.
+    Among the ``"k":`` members whose value is a bare number, the last whose
+    value equals the parsed member is taken.  The text is searched only for members that parsed as
     numbers; strings need no token.  Needs :func:`with_json_fields` first.
     """
     def token(k):
         d = F.col(_c(k, "d"))
-        found = F.regexp_extract_all(F.col(text_col), F.lit(r'[{,]\s*"' + k + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
+        found = F.regexp_extract_all(F.col(_FLAT), F.lit(r'[{,]\s*"' + k + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
         same = F.filter(found, lambda t: t.try_cast("double").eqNullSafe(d) | ((t == "NaN") & F.isnan(d)))
-        return F.when(d.isNotNull(), F.get(same, 0))
+        return F.when(d.isNotNull(), F.try_element_at(same, F.lit(-1)))
 
-    return df.select("*", *[token(k).alias(_c(k, "tok")) for k in keys])
+    flat = df.withColumn(_FLAT, _without_nested(F.col(text_col)))
+    return flat.select("*", *[token(k).alias(_c(k, "tok")) for k in keys])
 
 
 def with_parsed_numbers(df: DataFrame, keys: Sequence[str], exact: bool = False) -> DataFrame:

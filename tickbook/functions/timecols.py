@@ -13,9 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS = 1_000_000
-# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 (the TIMESTAMP range).
-_MIN_MS = -62135596800000
-_MAX_MS = 253402300799999
+# Epoch milliseconds that fit a TIMESTAMP, which counts microseconds in 64 bits.
+_MAX_MS = (2 ** 63 - 1) // 1000
 
 
 def as_of_instant(as_of) -> datetime | None:
@@ -40,7 +39,7 @@ def lookback_cutoff(as_of, hours: float) -> Column:
     """
     instant = as_of_instant(as_of)
     if instant is None:
-        return F.current_timestamp() - F.make_dt_interval(hours=F.lit(int(hours)))
+        return F.current_timestamp() - F.make_dt_interval(secs=F.lit(round(hours * 3600, 6)))
     return F.lit(instant - timedelta(hours=hours))
 
 
@@ -66,8 +65,8 @@ def floor_to_minute(ts: Column | str) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to TIMESTAMP; values outside the TIMESTAMP range give NULL."""
-    return F.when(ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(ms))
+    """Epoch milliseconds to TIMESTAMP; values that no TIMESTAMP can hold give NULL."""
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
 def _utc_wall(ts: Column) -> Column:

@@ -3,8 +3,7 @@
 Frames are JSON texts landed from exchange connections.  Every rule is a
 column expression over one decoded map, so classification is a single
 narrow pass over the frames; the only join is with the per-feed subscription
-list, a small configuration table whose size is checked before it is
-broadcast.
+list, which the planner broadcasts where its size allows.
 """
 
 from __future__ import annotations
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.jsoncols import (IS_OBJECT, JsonField, with_json_fields, with_number_tokens,
                                          with_parsed_numbers)
+from tickbook.functions.numbers import trimmed
 from tickbook.functions.timecols import epoch_ms_to_timestamp, yyyymm_of
-from tickbook.operators.joins import join_small
-from tickbook.operators.partitioning import spread_for_cpu
 
 DEFAULT_SUBSCRIPTION = "btcusdt"
 
@@ -35,7 +33,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     NULL when absent, JSON null, or when the text is not a JSON object.
     """
     keys = ("e", "s", "p", "q", "T")
-    out = with_json_fields(spread_for_cpu(frames.select("frame_id", "value")), "value", keys)
+    out = with_json_fields(frames.select("frame_id", "value"), "value", keys)
     out = with_number_tokens(out, "value", keys)
     fields = {k: JsonField(k) for k in keys}
     return out.select("frame_id", F.col(IS_OBJECT).alias("is_object"),
@@ -50,7 +48,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     integer of epoch milliseconds; otherwise the field is NULL.
     """
     keys = ("symbol", "price", "quantity", "trade_time")
-    m = with_json_fields(spread_for_cpu(messages), "value", keys)
+    m = with_json_fields(messages, "value", keys)
     sym, price, qty, ts = (JsonField(k) for k in keys)
     return m.select("message_id", "topic_partition", "partition_offset",
                     F.col(IS_OBJECT).alias("decoded"),
@@ -61,10 +59,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def encode_messages(trades: DataFrame) -> DataFrame:
     """Render trades as topic messages: JSON with symbol, price, quantity and
-    trade_time in epoch milliseconds.  NaN is written as the JSON token NaN,
+    trade_time in epoch milliseconds (given as such or as TIMESTAMP).  NaN is written as the JSON token NaN,
     which the decoder reads back as NaN."""
-    body = F.struct(F.col("symbol"), F.col("price"), F.col("quantity"),
-                    F.unix_millis(F.col("trade_time")).alias("trade_time"))
+    at = F.col("trade_time")
+    millis = at if trades.schema["trade_time"].dataType.typeName() == "long" else F.unix_millis(at)
+    body = F.struct(F.col("symbol"), F.col("price"), F.col("quantity"), millis.alias("trade_time"))
     text = F.to_json(body, {"ignoreNullFields": "false"})
     # The JSON writer quotes non-finite numbers; write them as bare tokens so
     # that they decode as numbers again.
@@ -77,13 +76,13 @@ def encode_messages(trades: DataFrame) -> DataFrame:
 def subscription_entries(symbols: Column, trim: Column | bool) -> Column:
     """Lower-cased entries of a comma-separated symbol list, empty ones dropped.
 
-    ``trim`` (a boolean or a boolean column) strips surrounding blanks first;
+    ``trim`` (a boolean or a boolean column) strips surrounding white space first;
     without it an entry with blanks stays as it is and matches no symbol.  A
     NULL or empty list falls back to the default subscription.
     """
     trim_col = trim if isinstance(trim, Column) else F.lit(bool(trim))
     parts = F.transform(F.split(F.coalesce(symbols, F.lit("")), ","),
-                        lambda x: F.lower(F.when(trim_col, F.trim(x)).otherwise(x)))
+                        lambda x: F.lower(F.when(trim_col, trimmed(x)).otherwise(x)))
     entries = F.array_distinct(F.filter(parts, lambda x: x != ""))
     return F.when(F.size(entries) > 0, entries).otherwise(F.array(F.lit(DEFAULT_SUBSCRIPTION)))
 
@@ -108,8 +107,7 @@ def with_subscription_flag(frames: DataFrame, subs: DataFrame, symbol_col: Colum
     keyed = frames.withColumn("_sub_key", F.lower(symbol_col))
     s = subs.select(F.col("feed_id").alias("_sub_feed"), F.col("symbol").alias("_sub_key"),
                     F.lit(True).alias("_subscribed"))
-    joined = join_small(keyed, s, (keyed["feed_id"] == s["_sub_feed"]) & (keyed["_sub_key"] == s["_sub_key"]),
-                        how="left")
+    joined = keyed.join(s, (keyed["feed_id"] == s["_sub_feed"]) & (keyed["_sub_key"] == s["_sub_key"]), "left")
     return joined.drop(s["_sub_key"]).drop("_sub_feed", "_sub_key") \
         .withColumn("_subscribed", F.coalesce(F.col("_subscribed"), F.lit(False)))
 
@@ -135,7 +133,7 @@ class _FrameFields:
 
 
 def _decoded(frames: DataFrame) -> DataFrame:
-    return with_json_fields(spread_for_cpu(frames), "value", _FRAME_KEYS)
+    return with_json_fields(frames, "value", _FRAME_KEYS)
 
 
 def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
@@ -194,7 +192,7 @@ def classify(frames: DataFrame, feeds: DataFrame, variant: str | None = None,
 
 
 def _semi_by_feed(frames: DataFrame, feed_ids: DataFrame) -> DataFrame:
-    return join_small(frames, feed_ids, "feed_id", how="left_semi")
+    return frames.join(feed_ids, "feed_id", "left_semi")
 
 
 def trade_frames(frames: DataFrame) -> DataFrame:
@@ -226,15 +224,16 @@ def normalize_trades_exact(frames: DataFrame) -> DataFrame:
     d = with_parsed_numbers(_decoded(frames), ("p", "q"), exact=True)
     ok = (f.is_trade & f.s.is_string & f.p.parsed.isNotNull() & f.q.parsed.isNotNull() & f.T.is_integer)
     ts = epoch_ms_to_timestamp(f.T.long)
-    return d.where(ok & ts.isNotNull()).select("frame_id", f.s.string.alias("symbol"),
-                                               f.p.string.alias("price"), f.q.string.alias("quantity"),
-                                               ts.alias("trade_time"))
+    return d.where(ok).select("frame_id", f.s.string.alias("symbol"), f.p.string.alias("price"),
+                              f.q.string.alias("quantity"), ts.alias("trade_time"))
 
 
 def exact_mart_rows(classified: DataFrame) -> DataFrame:
-    """Accepted frames of an exact classification as exact-mart rows with ``yyyymm``."""
+    """Accepted frames of an exact classification as exact-mart rows with ``yyyymm``.
+
+    A time that no TIMESTAMP can hold leaves both null; the trade is kept."""
     ts = epoch_ms_to_timestamp(F.col("trade_time_ms"))
-    return classified.where((F.col("outcome") == ACCEPTED) & ts.isNotNull()).select(
+    return classified.where(F.col("outcome") == ACCEPTED).select(
         "frame_id", "symbol", "price", "quantity", ts.alias("trade_time"), yyyymm_of(ts).alias("yyyymm"))
 
 

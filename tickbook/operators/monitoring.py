@@ -21,7 +21,7 @@ def delivery_delay(classified: DataFrame, late_after_ms: int = LATE_AFTER_MS) ->
     before it (clock skew).  All parts are partial aggregates.
     """
     j = classified.where(F.col("outcome") == ACCEPTED)
-    delay = F.unix_millis("received_at") - F.col("trade_time_ms")
+    delay = F.try_subtract(F.unix_millis("received_at"), F.col("trade_time_ms"))
     return (j.withColumn("delay", delay).groupBy("feed_id")
             .agg(F.count(F.lit(1)).alias("trades"),
                  F.count_if(F.col("delay") > late_after_ms).cast("bigint").alias("late_trades"),
@@ -38,7 +38,7 @@ def repeated_texts(frames: DataFrame) -> DataFrame:
     so one very frequent text does not gather in one task.
     """
     per_text = (frames.where(F.col("value").isNotNull())
-                .groupBy("feed_id", "value").agg(F.count(F.lit(1)).alias("n")))
+                .groupBy("feed_id", F.sha2("value", 256).alias("text")).agg(F.count(F.lit(1)).alias("n")))
     texts = per_text.groupBy("feed_id").agg(F.count(F.lit(1)).alias("distinct_texts"),
                                              F.sum(F.col("n") - 1).cast("bigint").alias("repeats"))
     totals = frames.groupBy("feed_id").agg(F.count(F.lit(1)).alias("frames"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def resume_points(commits: DataFrame) -> DataFrame:
     """Per group and partition, the offset of the latest commit.
 
@@ -21,16 +20,18 @@ def resume_points(commits: DataFrame) -> DataFrame:
 def _with_groups(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each message once per consumer group, with the group's resume offset (0 without commit).
 
-    The group names are a bounded list (consumer groups are configuration)
-    and ride along as one scalar-subquery array.  The resume points are one
-    row per group and partition; adaptive execution broadcasts them once their
-    materialised size is known to be small.
+    Commits are first reduced to one row per group and partition.  These few
+    rows, whose number is configuration, ride along as one scalar-subquery
+    map, so no message is shuffled to find its resume point.
     """
-    groups = commits.agg(F.sort_array(F.collect_set("group_name")).alias("g")).scalar()
-    m = messages.withColumn("group_name", F.explode(groups))
-    r = resume_points(commits)
-    j = m.join(r, ["group_name", "topic_partition"], how="left")
-    return j.withColumn("resume_offset", F.coalesce(F.col("resume_offset"), F.lit(0)).cast("bigint"))
+    points = resume_points(commits).groupBy("group_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("topic_partition", "resume_offset"))).alias("offsets"))
+    groups = points.agg(F.sort_array(F.collect_list(F.struct("group_name", F.map_entries("offsets").alias("offsets"))))
+                        .alias("g")).scalar()
+    each = messages.withColumn("_group", F.explode(groups))
+    resume = F.try_element_at(F.map_from_entries("_group.offsets"), F.col("topic_partition"))
+    return each.select("*", F.col("_group.group_name").alias("group_name"),
+                       F.coalesce(resume, F.lit(0)).cast("bigint").alias("resume_offset")).drop("_group")
 
 
 def pending_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:

@@ -15,11 +15,8 @@ result while keeping every task bounded:
    dropped.
 
 Each task holds at most one block or one chunk (plus ``n-1`` copied rows),
-regardless of how long the series is.  When the caller can bound the rows of one series
-(bars of a bounded lookback: lookback / bucket width, whatever the trade
-volume), a plain window over each series is cheaper and equally safe, and is
-used up to ``single_task_rows``.  On the chunked path the input (bars, not
-trades) is checkpointed to the shared folder, so the source is read once.
+regardless of how long the series is.  The input (bars, not trades) is
+checkpointed to the shared folder, so the source is read once.
 """
 
 from __future__ import annotations
@@ -34,15 +31,12 @@ _DAY_SECONDS = 86_400
 
 def rolling_mean(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str],
                  rows: int, out_cols: Sequence[str] | None = None,
-                 chunk_rows: int = 8192, block_seconds: int = _DAY_SECONDS,
-                 max_series_rows: int | None = None, single_task_rows: int = 1_000_000) -> DataFrame:
+                 chunk_rows: int = 8192, block_seconds: int = _DAY_SECONDS) -> DataFrame:
     """Add the mean of each value over the current and ``rows - 1`` preceding rows.
 
     ``order_col`` must be a TIMESTAMP that is unique within ``keys``.  NULL
     values are skipped (the mean is NULL when the whole frame is NULL); a NaN
     in the frame makes the mean NaN.  Output columns default to ``<value>_ma``.
-    ``max_series_rows`` is a proven upper bound on the rows of one series, if
-    the caller has one.
     """
     if rows < 1:
         raise ValueError("rows must be at least 1")
@@ -50,10 +44,6 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order_col: str, value_cols:
     out_cols = list(out_cols) if out_cols else [f"{c}_ma" for c in value_cols]
     chunk_rows = max(chunk_rows, rows)
 
-    if max_series_rows is not None and max_series_rows <= single_task_rows:
-        frame = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(-(rows - 1), 0)
-        return df.select("*", *[F.avg(c).over(frame).alias(o) for c, o in zip(value_cols, out_cols)])
-
     if not df.isStreaming:
         # The rows are read twice below (block counts, then positions); a
         # reliable checkpoint in the shared folder computes them once and

@@ -31,18 +31,6 @@ SYMBOLS = (BASE, *OTHERS)
 NAMES = ("btc", "eth", "xrp")
 
 
-def series_bound(lookback_hours: float, bucket_seconds: int, as_of=None) -> int | None:
-    """Most buckets one series can hold under a lookback with a fixed as-of.
-
-    Trades after ``as_of`` are kept (the lookback has no upper bound), so the
-    bound adds a day of slack for clock skew; with ``as_of=None`` (now) the
-    same holds.  Returns None when there is no lookback.
-    """
-    if lookback_hours is None:
-        return None
-    return int((lookback_hours + 24) * 3600 // bucket_seconds) + 1
-
-
 def symbol_moving_averages(trades: DataFrame, as_of=None, lookback_hours: float = 24,
                            frame_rows: int = 60, symbols: Sequence[str] | None = None) -> DataFrame:
     """Minute bars per symbol with the mean of the symbol's own last ``frame_rows`` bars.
@@ -52,8 +40,7 @@ def symbol_moving_averages(trades: DataFrame, as_of=None, lookback_hours: float
     missing symbol still feeds the others' averages.
     """
     bars = minute_bars(trades, as_of, lookback_hours, symbols)
-    return rolling_mean(bars, ["symbol"], "minute", ["price"], frame_rows, out_cols=["ma"],
-                        max_series_rows=series_bound(lookback_hours, 60))
+    return rolling_mean(bars, ["symbol"], "minute", ["price"], frame_rows, out_cols=["ma"])
 
 
 def moving_average_span(trades: DataFrame, as_of=None, lookback_hours: float = 24,
@@ -115,8 +102,7 @@ def minute_dashboard_from_bars(bars: DataFrame, lookback_hours: float = 24, miss
     ignored.  Used directly by serving jobs that keep merged bars.
     """
     bars = bars.where(F.col("symbol").isin(list(SYMBOLS)))
-    ma = rolling_mean(bars, ["symbol"], "minute", ["price"], frame_rows, out_cols=["ma"],
-                      max_series_rows=series_bound(lookback_hours, 60))
+    ma = rolling_mean(bars, ["symbol"], "minute", ["price"], frame_rows, out_cols=["ma"])
     wide = wide_by_minute(ma, SYMBOLS, NAMES)
     if missing == "drop":
         wide = complete_rows(wide, NAMES)
@@ -150,8 +136,7 @@ def _shared_averages(bars: DataFrame, lookback_hours: float, frame_rows: int, mi
         bars = bars.select("minute", *[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in prices])
     elif missing != "null":
         raise ValueError(f"missing must be 'null' or 'nan', not {missing!r}")
-    out = rolling_mean(bars, [], "minute", prices, frame_rows, out_cols=[f"{n}_ma" for n in NAMES],
-                       max_series_rows=series_bound(lookback_hours, 10))
+    out = rolling_mean(bars, [], "minute", prices, frame_rows, out_cols=[f"{n}_ma" for n in NAMES])
     return out.select("minute", *[c for n in NAMES for c in (f"{n}_price", f"{n}_ma")])
 
 

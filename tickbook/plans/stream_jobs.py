@@ -8,10 +8,9 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.operators import ingest
 from tickbook.plans import dashboards as dash
@@ -55,44 +54,40 @@ def fan_out_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.unionByName(mart).groupBy("sink", "symbol").agg(F.count(F.lit(1)).alias("trades"))
 
 
-def _drain(query, timeout_s: float = 600) -> int:
-    """Let a replay's first trigger finish, stop, and return the batches that carried rows.
-
-    Without a per-trigger cap the first trigger takes every file present, so
-    waiting for the next processing-time trigger (up to a minute) would only
-    confirm that nothing is left.
-    """
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
-        if query.exception() is not None:
-            raise query.exception()
-        if query.recentProgress and not query.status["isTriggerActive"]:
-            break
-        time.sleep(0.2)
+def _after_first_trigger(query: StreamingQuery) -> None:
+    """Stop a query on a processing-time trigger once the first trigger has run, whatever that takes."""
+    while not (query.recentProgress and not query.status["isTriggerActive"]):
+        if query.awaitTermination(0.2):  # raises what ended the query
+            return
     query.stop()
-    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 
 def timed_lake_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the lake writer on its 60 s cadence and the mart writer every second.
+    """The lake writer on its 60 s cadence beside the direct mart's writer on its 1 s cadence.
 
-    Both start on processing-time triggers, process everything available and
-    stop; the result lists each sink's trigger, batches that carried rows and
-    rows written.
+    Both run on their own triggers first.  Then each is resumed from its
+    checkpoint until nothing is left, so the result never covers a part of the
+    input.  It lists the trades that each sink holds per symbol.
     """
     root = run_dir(spark, "timed-flush")
-    lake_q = topic.archive_to_lake(stream_table(spark, tables_dir, "trade_messages"), f"{root}/lake",
-                                   f"{root}/checkpoints/lake", trigger=topic.LAKE_FLUSH)
-    mart_q = topic.load_to_mart(stream_table(spark, tables_dir, "trade_messages"), f"{root}/mart",
-                                f"{root}/checkpoints/mart", trigger=frame_streams.MART_FLUSH)
-    lake_batches, mart_batches = _drain(lake_q), _drain(mart_q)
-    lake_rows = read_lake(spark, f"{root}/lake").agg(F.count(F.lit(1)).alias("rows"))
-    mart_rows = topic.read_mart(spark, f"{root}/mart").agg(F.count(F.lit(1)).alias("rows"))
-    return (lake_rows.select(F.lit("lake").alias("sink"), F.lit(topic.LAKE_FLUSH).alias("trigger"),
-                             F.lit(lake_batches).cast("bigint").alias("batches"), "rows")
-            .unionByName(mart_rows.select(F.lit("mart").alias("sink"),
-                                          F.lit(frame_streams.MART_FLUSH).alias("trigger"),
-                                          F.lit(mart_batches).cast("bigint").alias("batches"), "rows")))
+
+    def lake(trigger: str, wait: bool = False) -> StreamingQuery:
+        return topic.archive_to_lake(stream_table(spark, tables_dir, "trade_messages"), f"{root}/lake",
+                                     f"{root}/checkpoints/lake", trigger, wait)
+
+    def mart(trigger: str, wait: bool = False) -> StreamingQuery:
+        return frame_streams.ingest_to_exact_mart(
+            stream_table(spark, tables_dir, "raw_frames"), read_table(spark, tables_dir, "feed_subscriptions"),
+            f"{root}/mart", f"{root}/checkpoints/mart", trigger, wait)
+
+    for query in [lake(topic.LAKE_FLUSH), mart(frame_streams.MART_FLUSH)]:
+        _after_first_trigger(query)
+    lake(AVAILABLE_NOW, wait=True)
+    mart(AVAILABLE_NOW, wait=True)
+    rows = (read_lake(spark, f"{root}/lake").select(F.lit("lake").alias("sink"), "symbol")
+            .unionByName(frame_streams.read_exact_ingest(spark, f"{root}/mart")
+                         .select(F.lit("exact_mart").alias("sink"), "symbol")))
+    return rows.groupBy("sink", "symbol").agg(F.count(F.lit(1)).alias("trades"))
 
 
 def bounded_mart_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

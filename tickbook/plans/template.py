@@ -7,7 +7,7 @@ pasted into the text.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ def load_template(name: str) -> str:
 
 def run_template(spark: SparkSession, text: str, table: str, as_of, lookback_hours: float) -> DataFrame:
     """Run ``text`` with ``:table`` bound to a table or view name and ``:cutoff``
-    to ``as_of - lookback_hours``."""
-    cutoff = as_of_instant(as_of) - timedelta(hours=lookback_hours)
+    to ``as_of - lookback_hours`` (None: now)."""
+    now = as_of_instant(as_of) or datetime.now(timezone.utc)
+    cutoff = now - timedelta(hours=lookback_hours)
     return spark.sql(text, args={"table": table, "cutoff": cutoff})

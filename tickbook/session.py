@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,12 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     It is read from ``spark.checkpoint.dir`` (a static setting of the
-    cluster).  Only when the session names none (a laptop or a test) is a
-    private folder created, registered as the checkpoint folder, and
-    remembered in the session, so that later calls reuse it.
+    cluster).  A session on one machine (a laptop or a test) may name none: a
+    private folder is then created, registered as the checkpoint folder, and
+    remembered, so that later calls reuse it.  On a cluster that would lose
+    data, so it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(FALLBACK_DIR_KEY, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tickbook-")
         spark.sparkContext.setCheckpointDir(path)
         spark.conf.set(FALLBACK_DIR_KEY, path)
@@ -67,13 +69,3 @@ def path_is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few places that need an OS path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

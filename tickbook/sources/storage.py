@@ -36,61 +36,36 @@ def _micros(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-# Aim for output files of about this size.
-TARGET_FILE_BYTES = 512 * 1024 * 1024
+def by_range(rows: DataFrame, *cols: str, files: int | None = None) -> DataFrame:
+    """Rows split by ranges of ``cols`` and sorted by them.
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (file sizes scaled by the projection)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def target_file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Output files so that each holds about ``target_bytes``: the data size
-    decides, so a 100 TB mart is not squeezed into one file per core."""
-    try:
-        size = estimated_bytes(df)
-    except Exception:
-        # Without a size estimate, fall back to one file per shuffle partition.
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, -(-size // target_bytes))
-
-
-def _files_for(df: DataFrame, target_files: int | None) -> int:
-    return target_files or target_file_count(df)
+    Without ``files`` adaptive execution sizes the parts from the data that is
+    there (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
+    """
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")  # streaming batches come with it off
+    parts = rows.repartitionByRange(files, *cols) if files else rows.repartitionByRange(*cols)
+    return parts.sortWithinPartitions(*cols)
 
 
-def symbol_layout(trades: DataFrame, files: int) -> DataFrame:
+def symbol_layout(trades: DataFrame, files: int | None = None) -> DataFrame:
     """Rows arranged for the symbol layout: range partitions, sorted within."""
-    return (trades.repartitionByRange(files, "symbol", "trade_time")
-            .sortWithinPartitions("symbol", "trade_time"))
+    return by_range(trades, "symbol", "trade_time", files=files)
 
 
-def month_layout(trades: DataFrame, files: int) -> DataFrame:
+def month_layout(trades: DataFrame, files: int | None = None) -> DataFrame:
     """Rows arranged for the month layout, with ``yyyymm`` derived from the time."""
-    t = trades.withColumn("yyyymm", yyyymm_of(F.col("trade_time")))
-    return (t.repartitionByRange(files, "yyyymm", "trade_time", "symbol")
-            .sortWithinPartitions("yyyymm", "trade_time", "symbol"))
+    return by_range(trades.withColumn("yyyymm", yyyymm_of(F.col("trade_time"))), "yyyymm", "trade_time", "symbol",
+                    files=files)
 
 
-def write_symbol_layout(trades: DataFrame, path: str, mode: str = "errorifexists",
-                        files: int | None = None, max_records_per_file: int | None = None) -> None:
-    spark = trades.sparkSession
-    _micros(spark)
-    w = symbol_layout(trades, _files_for(trades, files)).write.mode(mode)
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w.parquet(path)
+def write_symbol_layout(trades: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:
+    _micros(trades.sparkSession)
+    symbol_layout(trades, files).write.mode(mode).parquet(path)
 
 
-def write_month_layout(trades: DataFrame, path: str, mode: str = "errorifexists",
-                       files: int | None = None, max_records_per_file: int | None = None) -> None:
-    spark = trades.sparkSession
-    _micros(spark)
-    w = month_layout(trades, _files_for(trades, files)).write.mode(mode).partitionBy("yyyymm")
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w.parquet(path)
+def write_month_layout(trades: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:
+    _micros(trades.sparkSession)
+    month_layout(trades, files).write.mode(mode).partitionBy("yyyymm").parquet(path)
 
 
 # --- tables ---------------------------------------------------------------------
