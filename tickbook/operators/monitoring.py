@@ -37,11 +37,8 @@ def repeated_texts(frames: DataFrame) -> DataFrame:
     rate to watch, not a filter.  The per-text counts are partial aggregates,
     so one very frequent text does not gather in one task.
     """
-    per_text = (frames.where(F.col("value").isNotNull())
-                .groupBy("feed_id", F.sha2("value", 256).alias("text")).agg(F.count(F.lit(1)).alias("n")))
-    texts = per_text.groupBy("feed_id").agg(F.count(F.lit(1)).alias("distinct_texts"),
-                                             F.sum(F.col("n") - 1).cast("bigint").alias("repeats"))
-    totals = frames.groupBy("feed_id").agg(F.count(F.lit(1)).alias("frames"))
-    return (totals.join(texts, "feed_id", "left")
-            .select("feed_id", "frames", F.coalesce("distinct_texts", F.lit(0)).cast("bigint").alias("distinct_texts"),
-                    F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats")))
+    per_text = frames.groupBy("feed_id", F.sha2("value", 256).alias("text")).agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("text").isNotNull()
+    return per_text.groupBy("feed_id").agg(
+        F.sum("n").cast("bigint").alias("frames"), F.count("text").alias("distinct_texts"),
+        F.coalesce(F.sum(F.when(known, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("repeats"))

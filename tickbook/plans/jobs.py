@@ -8,6 +8,9 @@ the week the sample tables record, unless another instant is passed.
 
 from __future__ import annotations
 
+from functools import reduce
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from tickbook.operators import counts as count_ops
 from tickbook.operators import snapshots
 from tickbook.operators.align import pair_spreads, spreads_long
 from tickbook.plans import dashboards as dash
+from tickbook.schemas import MINUTE_DASHBOARD, TEN_SECOND_DASHBOARD, check_stored
+from tickbook.session import run_dir
 from tickbook.sources.tables import read_table
 
 # Instant at which stored tables are replayed: 2024-02-05 00:00:00 UTC.
@@ -193,19 +198,35 @@ def run_dashboard_template(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS
     return run_template(spark, load_template("minute_dashboard"), view, as_of, lookback_hours)
 
 
+def run_dashboard_periods(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF,
+                          template_dir: str | None = None) -> DataFrame:
+    """Both pages' editable query texts for every period that their selectors offer."""
+    import uuid
+
+    from tickbook.plans.template import TEMPLATE_DIR, run_template
+    parts = []
+    for page, table, periods in (("minute", "mart_trades", (1, 24, 168)), ("ten_second", "exact_trades", (1, 6, 12, 24))):
+        text = (Path(template_dir or TEMPLATE_DIR) / f"{page}_dashboard.sql").read_text()
+        view = f"{table}_{uuid.uuid4().hex[:12]}"
+        read_table(spark, tables_dir, table).createOrReplaceTempView(view)
+        for hours in periods:
+            parts.append(run_template(spark, text, view, as_of, hours)
+                         .withColumns({"page": F.lit(page), "hours": F.lit(hours)}))
+    columns = ["page", "hours", *[f.name for f in TEN_SECOND_DASHBOARD.fields]]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reversed(parts)).select(*columns)
+
+
 def result_schema_check(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
-    """Columns of both dashboard results by position, name and type.
+    """Columns of both dashboards as they come back from storage, by position, name and type.
 
-    Each dashboard is conformed to its fixed schema first, which raises when a
-    required column is missing; the listing comes from the analysed plans, so
-    it holds whether or not the results have rows.
+    Results are written before any column is cast and read again; a missing
+    column or a wrong type fails the job.
     """
-    from tickbook.schemas import MINUTE_DASHBOARD, TEN_SECOND_DASHBOARD, conform
     rows = []
-    for name, df, schema in (("minute", minute_dashboard(spark, tables_dir, as_of), MINUTE_DASHBOARD),
-                             ("ten_second", ten_second_dashboard(spark, tables_dir, as_of),
-                              TEN_SECOND_DASHBOARD)):
-        checked = conform(df, schema)
-        for i, f in enumerate(checked.schema.fields, start=1):
-            rows.append((name, i, f.name, f.dataType.simpleString().upper()))
+    for name, result, schema in (("minute", minute_dashboard(spark, tables_dir, as_of), MINUTE_DASHBOARD),
+                                 ("ten_second", ten_second_dashboard(spark, tables_dir, as_of), TEN_SECOND_DASHBOARD)):
+        path = f"{run_dir(spark, 'schema-check')}/{name}"
+        result.write.parquet(path)
+        fields = check_stored(spark.read.parquet(path), schema)
+        rows += [(name, i, f.name, f.dataType.simpleString().upper()) for i, f in enumerate(fields, start=1)]
     return spark.createDataFrame(rows, "dashboard string, position int, column_name string, column_type string")

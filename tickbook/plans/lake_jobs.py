@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook.functions.timecols import as_of_instant
 from tickbook.operators import lake as lake_ops
 from tickbook.operators.reconcile import per_minute_counts
+from tickbook.plans.jobs import REPLAY_AS_OF
 from tickbook.session import run_dir
-from tickbook.sources.lake import rebuild_lake
+from tickbook.sources.lake import merge_months, rebuild_lake
 from tickbook.sources.storage import write_symbol_layout
 from tickbook.sources.tables import read_table
 
@@ -37,6 +40,17 @@ def reconcile_lake_and_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_minute_counts(_lake(spark, tables_dir), read_table(spark, tables_dir, "mart_trades"))
 
 
+def lake_repeated_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake_ops.repeated_uploads(_lake(spark, tables_dir))
+
+
+def compact_lake_months(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Merge the small files of every month before that of ``as_of``."""
+    now = as_of_instant(as_of) or datetime.now(timezone.utc)
+    closed = F.coalesce(F.concat("year", "month").try_cast("int") < now.year * 100 + now.month, F.lit(False))
+    return merge_months(_lake(spark, tables_dir), closed, run_dir(spark, "lake-months"))
+
+
 def lake_to_mart_backfill(spark: SparkSession, tables_dir: str, mart_path: str | None = None) -> DataFrame:
     """Rebuild the double-price mart from the lake after a mart loss.
 

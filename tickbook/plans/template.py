@@ -1,7 +1,7 @@
 """Editable dashboard query text run with a table name and a lookback as arguments.
 
 Templates are Spark SQL with named parameters: ``IDENTIFIER(:table)`` for the
-table and ``:cutoff`` for the lookback bound, so arguments are bound, never
+table, ``:cutoff`` for the lookback bound and ``:last_hour`` for the start of the last hour, so arguments are bound, never
 pasted into the text.
 """
 
@@ -26,4 +26,5 @@ def run_template(spark: SparkSession, text: str, table: str, as_of, lookback_hou
     to ``as_of - lookback_hours`` (None: now)."""
     now = as_of_instant(as_of) or datetime.now(timezone.utc)
     cutoff = now - timedelta(hours=lookback_hours)
-    return spark.sql(text, args={"table": table, "cutoff": cutoff})
+    args = {"table": table, "cutoff": cutoff, "last_hour": now - timedelta(hours=1)}
+    return spark.sql(text, args=args)

@@ -118,3 +118,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     if missing:
         raise MissingColumnError(f"result lacks required columns: {missing}")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def check_stored(stored: DataFrame, schema: T.StructType) -> list[T.StructField]:
+    """The columns of a stored result, which must be those of ``schema`` in order and type."""
+    if missing := [f.name for f in schema.fields if f.name not in stored.columns]:
+        raise MissingColumnError(f"result lacks required columns: {missing}")
+    found = [(f.name, f.dataType) for f in stored.schema.fields]
+    if found != [(f.name, f.dataType) for f in schema.fields]:
+        raise TypeError(f"result has columns {found}, not those of {schema.simpleString()}")
+    return stored.schema.fields

@@ -79,12 +79,13 @@ def ensure_trade_tables(spark: SparkSession, database: str, location: str) -> No
 
     Tables are external Parquet tables under ``location``; ``IF NOT EXISTS``
     makes the job idempotent and leaves an existing mart's rows and files alone.
+    New marts have a last partition column ``load_id`` (see :func:`append_load`).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`mart_trades` ({_ddl(MART_TRADES)}) "
-              f"USING parquet LOCATION '{location}/mart_trades'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`exact_trades` ({_ddl(EXACT_TRADES)}) "
-              f"USING parquet PARTITIONED BY (yyyymm) LOCATION '{location}/exact_trades'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`mart_trades` ({_ddl(MART_TRADES)}, load_id STRING) "
+              f"USING parquet PARTITIONED BY (load_id) LOCATION '{location}/mart_trades'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`exact_trades` ({_ddl(EXACT_TRADES)}, load_id STRING) "
+              f"USING parquet PARTITIONED BY (yyyymm, load_id) LOCATION '{location}/exact_trades'")
 
 
 def reset_exact_mart(spark: SparkSession, database: str, location: str, confirm: bool = False) -> str | None:
@@ -99,11 +100,36 @@ def reset_exact_mart(spark: SparkSession, database: str, location: str, confirm:
         return None
     fresh = uuid.uuid4().hex[:12]
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`exact_trades`")
-    spark.sql(f"CREATE TABLE `{database}`.`exact_trades` ({_ddl(EXACT_TRADES)}) "
-              f"USING parquet PARTITIONED BY (yyyymm) LOCATION '{location}/exact_trades-{fresh}'")
+    spark.sql(f"CREATE TABLE `{database}`.`exact_trades` ({_ddl(EXACT_TRADES)}, load_id STRING) "
+              f"USING parquet PARTITIONED BY (yyyymm, load_id) LOCATION '{location}/exact_trades-{fresh}'")
     return f"{location}/checkpoints/exact_ingest-{fresh}"
 
 
+def append_load(rows: DataFrame, table: str, load_id: str) -> None:
+    """Add rows to a mart table as one load, exactly once.
+
+    The load has partitions of its own, and only these are replaced.  Repeating a load
+    that was interrupted, or not yet recorded, therefore neither loses nor
+    doubles rows.
+    """
+    spark = rows.sparkSession
+    _micros(spark)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    columns = spark.table(table).columns
+    rows.withColumn("load_id", F.lit(load_id)).select(*columns).write.insertInto(table, overwrite=True)
+
+
+def replace_month(mart: DataFrame, rows: DataFrame, month: int, root: str) -> DataFrame:
+    """The exact mart with one month's rows replaced by those of ``rows``.
+
+    The new month is written in full under ``root`` before it takes the old one's place.
+    """
+    folder = f"{root}/yyyymm-{month}"
+    publish_snapshot(month_layout(rows.where(F.col("yyyymm") == month)).select(*EXACT_COLS), folder, uuid.uuid4().hex[:8])
+    return mart.where(F.col("yyyymm") != month).select(*EXACT_COLS).unionByName(
+        read_snapshot(mart.sparkSession, folder, EXACT_TRADES))
+
+
 # --- atomic snapshots -----------------------------------------------------------
 
 def _fs(spark: SparkSession, path: str):
@@ -118,11 +144,12 @@ def publish_snapshot(df: DataFrame, root: str, version: str) -> str:
     The snapshot is written completely to its own folder first; only then is
     a new pointer published (see :func:`publish_pointer`).  Readers follow the
     newest pointer, so they see either the old or the new snapshot, never a
-    partial one.
+    partial one.  Each attempt has a folder of its own, so a job that stopped
+    before it recorded its progress can publish the same version again.
     """
     spark = df.sparkSession
     _micros(spark)
-    target = f"{root}/snapshot-{version}"
+    target = f"{root}/snapshot-{version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     publish_pointer(spark, root, target)
     return target
