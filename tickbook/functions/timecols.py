@@ -88,6 +88,11 @@ def month_keys(ts: Column) -> tuple[Column, Column]:
     return year, month
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of ``ts``."""
+    return F.to_date(_utc_wall(ts))
+
+
 def utc_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of the UTC wall clock of ``ts``."""
     return F.date_format(_utc_wall(ts), "yyyy-MM-dd HH:mm:ss")

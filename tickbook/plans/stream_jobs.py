@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickbook.functions.timecols import utc_date
 from tickbook.operators import ingest
 from tickbook.plans import dashboards as dash
 from tickbook.plans.jobs import REPLAY_AS_OF
@@ -23,6 +24,7 @@ from tickbook.streaming import bars as bar_streams
 from tickbook.streaming import frames as frame_streams
 from tickbook.streaming import serving, topic
 from tickbook.streaming.common import AVAILABLE_NOW, read_batches, write_batch
+from tickbook.streaming.compaction import compact_store, sum_by
 
 
 def archive_topic_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,3 +196,21 @@ def streaming_ten_second_bars(spark: SparkSession, tables_dir: str) -> DataFrame
                                 bar_streams.ten_second_partials, f"{root}/partials", f"{root}/checkpoint",
                                 trigger=AVAILABLE_NOW, wait=True)
     return bar_streams.merged_ten_second_bars(spark, f"{root}/partials")
+
+
+#: Stores of partial bars: source table, how a batch is reduced, schema, bucket column, and the count of its trades.
+BAR_STORES = {
+    "minute": ("mart_trades", bar_streams.minute_partials, bar_streams.MINUTE_PARTIALS, "minute", "trades"),
+    "ten_second": ("exact_trades", bar_streams.ten_second_partials, bar_streams.TEN_SECOND_PARTIALS, "bucket", "rows"),
+}
+
+
+def compact_bars(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Merge a store's partial bars by day and report files, bars and trades."""
+    _, _, schema, bucket, count = BAR_STORES[store]
+    names = [f.name for f in schema.fields]
+    files = compact_store(spark, root, names, sum_by(["symbol", bucket], names[2:]))
+    bars = (bar_streams.read_store(spark, root, schema).groupBy("symbol", bucket).agg(F.sum(count).alias("n"))
+            .groupBy(utc_date(F.col(bucket)).alias("day")).agg(F.count(F.lit(1)).alias("bars"), F.sum("n").alias("trades")))
+    return files.withColumn("day", F.col("day").cast("date")).join(bars, "day").select(
+        F.lit(store).alias("store"), "day", "files_before", "files_after", "bars", "trades")

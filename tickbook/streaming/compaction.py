@@ -84,12 +84,39 @@ def compact_day(spark: SparkSession, root: str, day: str, columns: list[str],
     merged = merge(df) if merge else df
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     target = f"{root}/{COMPACTED}/day={day}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
-    merged.select(*columns).coalesce(max(1, spark.sparkContext.defaultParallelism)).write \
+    # Rebalanced parts get their size from the data; small days are one file.
+    merged.select(*columns).hint("rebalance").write \
         .mode("errorifexists").parquet(target)
     publish_pointer(spark, f"{root}/{COMPACTED}/day={day}", target)
     return target
 
 
+def day_files(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """``day, files``: the files that a reader of each day opens now."""
+    fs, jvm = _fs(spark, root), spark.sparkContext._jvm
+    days = [st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root))
+            if st.getPath().getName().startswith("day=")]
+    rows = []
+    for path in days:
+        day = path.getName()[4:]
+        rows.append((day, len(read_day(spark, root, day, path.toString(), columns).inputFiles())))
+    return spark.createDataFrame(rows, "day string, files long")
+
+
+def compact_store(spark: SparkSession, root: str, columns: list[str],
+                  merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge every day that has new batches; ``day, files_before, files_after``.
+
+    Meant to run on a schedule beside the stream that fills the store.  A
+    stopped run is simply repeated: days already merged have nothing new.
+    """
+    before = day_files(spark, root, columns)
+    for day in sorted(r["day"] for r in before.where("files > 1").collect()):
+        compact_day(spark, root, day, columns, merge)
+    after = day_files(spark, root, columns)
+    return before.withColumnRenamed("files", "files_before").join(after.withColumnRenamed("files", "files_after"), "day")
+
+
 def sum_by(keys: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
     """A merge that sums ``measures`` per ``keys`` (partial bars stay mergeable)."""
     return lambda df: df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
