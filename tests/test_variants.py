@@ -54,6 +54,12 @@ def test_repeated_load_changes_nothing(spark):
     assert spark.table(mart).count() == 4
 
 
+def test_rejects_are_appended(spark, tables):
+    path = f"{run_dir(spark, 'test-rejects')}/rejects"
+    counts = [stream_jobs.quarantine_rejected_frames(spark, tables, path).count() for _ in range(2)]
+    assert counts[1] == 2 * counts[0] > 0
+
+
 def test_snapshot_can_be_published_again_after_a_stop(spark):
     """A stop after publishing, before the batch is recorded, repeats the same version."""
     root = run_dir(spark, "test-publish")

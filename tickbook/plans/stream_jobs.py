@@ -23,7 +23,7 @@ from tickbook.sources.tables import read_table, stream_table
 from tickbook.streaming import bars as bar_streams
 from tickbook.streaming import frames as frame_streams
 from tickbook.streaming import serving, topic
-from tickbook.streaming.common import AVAILABLE_NOW, read_batches, write_batch
+from tickbook.streaming.common import AVAILABLE_NOW
 from tickbook.streaming.compaction import compact_store, sum_by
 
 
@@ -143,13 +143,13 @@ def ingest_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_streams.running_totals(spark, f"{root}/out")
 
 
-def quarantine_rejected_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append every rejected frame, all feeds, to a rejects table and read it back."""
-    root = run_dir(spark, "rejects")
+def quarantine_rejected_frames(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Append every rejected frame, all feeds, to the rejects table at ``table_path`` and read it back."""
+    path = table_path or f"{run_dir(spark, 'rejects')}/rejects"
     c = ingest.classify(read_table(spark, tables_dir, "raw_frames"),
                         read_table(spark, tables_dir, "feed_subscriptions"), trim="all")
-    write_batch(ingest.rejects(c), f"{root}/rejects", 0)
-    return read_batches(spark, f"{root}/rejects", REJECTS)
+    ingest.rejects(c).write.mode("append").parquet(path)
+    return spark.read.schema(REJECTS).parquet(path)
 
 
 def serve_minute_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF,

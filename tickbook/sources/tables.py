@@ -23,16 +23,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Streaming read of a stored table: every file present, then new files.
 
+    A batch takes at most ``max_files_per_trigger`` files, so the first read of a
+    large table is many batches of bounded size.
+
     A table stored as a single file is addressed through a glob, which the
     file source accepts where it refuses a plain file path.
     """
     path = table_path(tables_dir, name)
     if not path_is_dir(spark, path):
         path = path + "*"
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(path))
