@@ -11,16 +11,18 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tickbook.plans import ingest_jobs, jobs, lake_jobs, storage_jobs, stream_jobs
+from tickbook.plans import ingest_jobs, jobs, lake_jobs, storage_jobs, stream_jobs, variant_jobs
 from tickbook.session import build_session
 
 
 def available_jobs() -> dict:
     out = {}
-    for module in (jobs, ingest_jobs, lake_jobs, storage_jobs, stream_jobs):
+    for module in (jobs, ingest_jobs, lake_jobs, storage_jobs, stream_jobs, variant_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and [p.name for p in params[:2]] == ["spark", "tables_dir"]
+                    and all(p.default is not p.empty for p in params[2:])):
                 out[name.removesuffix("_job")] = fn
     return out
 
