@@ -8,8 +8,9 @@ first few of each (their prefixes).  The join therefore
 1. counts shingles in a sketch of fixed size, which gives the order;
 2. collapses documents with equal sets into a class, and classes with equal
    prefix and size into a group, so that copies are handled once;
-3. compares the groups that share a prefix shingle by their sizes and by the
-   shingle's position, which bounds what they can have in common;
+3. pairs groups that share a prefix shingle.  Linked sets share more of their
+   prefixes the closer they are in size, so both may leave out that many of the
+   shingles with the longest lists and still meet in one;
 4. expands the remaining groups to their classes and verifies the sets.
 
 Groups that share a shingle are not all paired: first each is verified against
@@ -101,11 +102,6 @@ def _frequency_ranks(texts: DataFrame) -> np.ndarray:
     return np.clip(1 + np.log2(np.maximum(counts - usual, 0.5)), 0, 15).astype(np.uint8)
 
 
-def _least_overlap(a: Column | str, b: Column | str, percent: int) -> Column:
-    """Shingles that linked sets of these sizes have in common at least."""
-    return F.ceil(F.lit(percent) * (F.col(a) + F.col(b)) / (100 + percent))
-
-
 def _sets(texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles in the common order, and the texts' bounds in them."""
     shingles, doc = _shingles(texts)
@@ -121,26 +117,65 @@ def _digest(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64) * _FACTORS[1]).view(np.int64)
 
 
-def _describe(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
-    """Per document its set's size, class and group; with the prefix where the task meets the group first."""
+def _describe(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """Per document its set's size, class, and counts of shingles by their last byte."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in small_batches(batches, "text"):
             values, bounds = _sets(batch.column(1), ranks)
             size = np.diff(bounds)
-            prefix = size - (percent * size + 99) // 100 + (size > 0)
-            kind = _digest(values, bounds[:-1], bounds[1:])
-            group = _digest(values, bounds[:-1], bounds[:-1] + prefix) ^ size
-            tokens = []
-            for g, start, n in zip(group.tolist(), bounds.tolist(), prefix.tolist()):
-                tokens.append(None if g in seen or not n else values[start:start + n].view(np.int64))
-                seen.add(g)
+            doc = np.repeat(np.arange(len(size)), size)
+            counts = np.bincount(doc * 256 + (values & np.uint64(255)).astype(np.int64), minlength=256 * len(size))
+            data = np.minimum(counts, 255).astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size), pa.array(kind), pa.array(group), pa.array(tokens, pa.list_(pa.int64()))],
-                names=["id", "n", "class", "grp", "prefix"])
+                [batch.column(0), pa.array(size), pa.array(_digest(values, bounds[:-1], bounds[1:])),
+                 pa.array([data[i:i + 256] for i in range(0, len(data), 256)], pa.binary())],
+                names=["id", "n", "class", "counts"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {id_type}, n long, class long, grp long, prefix array<long>")
+    return docs.mapInArrow(run, f"id {id_type}, n long, class long, counts binary")
+
+
+def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
+    """The classes of every group, ``grp, n, class``, with the group's prefix once in each task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: set[int] = set()
+        classes: set[int] = set()
+        for batch in small_batches(batches, "text"):
+            values, bounds = _sets(batch.column(0), ranks)
+            size = np.diff(bounds)
+            prefix = size - (percent * size + 99) // 100 + 1
+            group = (_digest(values, bounds[:-1], np.minimum(bounds[:-1] + prefix, bounds[1:])) ^ size).tolist()
+            kind = _digest(values, bounds[:-1], bounds[1:]).tolist()
+            rows = []
+            for i in np.flatnonzero(size).tolist():
+                if kind[i] in classes:
+                    continue
+                classes.add(kind[i])
+                tokens = None if group[i] in groups else values[bounds[i]:bounds[i] + prefix[i]].view(np.int64)
+                groups.add(group[i])
+                rows.append((group[i], size[i], kind[i], tokens))
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]),
+                                              pa.array(columns[3], pa.list_(pa.int64()))],
+                                             names=["grp", "n", "class", "prefix"])
+
+    return docs.select("text").mapInArrow(run, "grp long, n long, class long, prefix array<long>")
+
+
+def _worth_verifying(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose counts by last byte leave too few common shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, 256) for i in (4, 5))
+            n, m = (batch.column(i).to_numpy() for i in (2, 3))
+            common = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+            full = np.maximum(x.max(axis=1, initial=0), y.max(axis=1, initial=0)) == 255  # counts end there
+            enough = (100 + percent) * common >= percent * (n + m)
+            yield batch.select([0, 1]).filter(pa.array(full | enough))
+
+    return (pairs.join(classes.select(F.col("class").alias("a"), "n", F.col("counts").alias("x")), "a")
+            .join(classes.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("counts").alias("y")), "b")
+            .select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long"))
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -194,18 +229,16 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = _describe(texts, _frequency_ranks(texts), percent).checkpoint()
-    classes = described.where("n > 0").select("class", "grp", "n").distinct()
+    ranks = _frequency_ranks(texts)
+    described = _describe(texts, ranks).checkpoint()
+    classes = described.where("n > 0").select("class", "n", "counts").distinct()
+    lists = _lists(_prefixes(texts, ranks, percent), percent).checkpoint()
 
-    shared = _shared_prefixes(described, percent).join(classes.drop("n"), "grp")
-    alike = classes.join(classes.groupBy("grp").count().where("count > 1").select("grp"), "grp").select(
-        "grp", F.col("grp").alias("token"), "n", F.lit(0).cast("long").alias("pos"), "class")
-    lists = shared.select("grp", "token", "n", "pos", "class").unionByName(alike).checkpoint()
-
-    first = _verify(texts, _near_in_list(lists, percent), percent).checkpoint()
-    joined = components(first, "a", "b")
-    second = _verify(texts, _still_apart(lists, joined, percent), percent)
-    whole = components(first.unionByName(second), "a", "b")
+    near = _worth_verifying(_near_in_list(lists, percent), classes, percent).checkpoint()
+    first = _verify(texts, near, percent).checkpoint()
+    apart = _still_apart(lists, components(first, "a", "b"), percent)
+    left = _worth_verifying(apart, classes, percent).join(near, ["a", "b"], "left_anti").checkpoint()
+    whole = components(first.unionByName(_verify(texts, left, percent)), "a", "b")
 
     labelled = described.select("id", "n", "class").join(whole.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
@@ -222,20 +255,43 @@ def one_of_similar(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", t
     return keyed.join(groups.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi").drop(key)
 
 
-def _shared_prefixes(described: DataFrame, percent: int) -> DataFrame:
-    """Prefix shingles that several groups have: ``token, grp, n, pos``."""
-    postings = described.where("prefix IS NOT NULL").select(
-        "grp", "n", F.posexplode("prefix").alias("pos", "token"))
+def _spare(n: Column, m: Column, percent: int) -> Column:
+    """How many common prefix shingles linked sets of sizes ``n`` and ``m`` have beyond one, at least.
+
+    They have ``percent * (n + m) / (100 + percent)`` shingles in common.  Of the
+    prefix that ends first, all but those missing in the other set are in both prefixes.
+    """
+    common = F.ceil(F.lit(percent) * (n + m) / (100 + percent))
+    return common - F.ceil(F.lit(percent) * F.greatest(n, m) / 100)
+
+
+def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
+    """For each prefix shingle that several groups share, their classes: ``token, n, place, class``.
+
+    ``place`` counts the group's prefix shingles with longer lists.  Classes of one group are a list of their own."""
+    postings = prefixes.where("prefix IS NOT NULL").select("grp", "n", F.explode("prefix").alias("token"))
     of_token = Window.partitionBy("token")
-    return (postings.withColumns({"low": F.min("grp").over(of_token), "high": F.max("grp").over(of_token),
-                                  "small": F.min("n").over(of_token)})
-            .where((F.col("low") < F.col("high")) & (F.col("n") - F.col("pos") >= _least_overlap("n", "small", percent)))
-            .select("grp", "token", "n", F.col("pos").cast("long").alias("pos")).distinct())
+    shared = (postings.withColumns({"low": F.min("grp").over(of_token), "high": F.max("grp").over(of_token),
+                                    "length": F.count("grp").over(of_token),
+                                    "small": F.min("n").over(of_token), "large": F.max("n").over(of_token)})
+              .where("low < high").drop("low", "high").distinct())
+    longest = Window.partitionBy("grp").orderBy(F.desc("length"), "token")
+    n = F.col("n")
+    least = F.least(_spare(n, F.greatest("small", F.ceil(n * percent / 100)), percent),
+                    _spare(n, F.least("large", F.floor(n * 100 / percent)), percent))
+    useful = (shared.withColumn("place", (F.row_number().over(longest) - 1).cast("long"))
+              .where(F.col("place") >= least - 1)  # sizes in between may round to one less
+              .select("grp", "token", "place"))
+    members = prefixes.select("grp", "n", "class").distinct().checkpoint()
+    several = members.groupBy("grp").count().where("count > 1").select("grp")
+    alike = members.join(several, "grp").select(F.col("grp").alias("token"), "n", F.col("n").alias("place"), "class")
+    return useful.join(members, "grp").select("token", "n", "place", "class").unionByName(alike)
 
 
 def _may_match(percent: int) -> Column:
-    """Whether entries ``n, pos`` and ``m, at`` of a list can have enough shingles in common."""
-    return F.least(F.col("n") - F.col("pos"), F.col("m") - F.col("at")) >= _least_overlap("n", "m", percent)
+    """Whether entries ``n, place`` and ``m, at`` of a list can be of linked sets that don't meet in a shorter list."""
+    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    return near & (F.least("place", "at") >= _spare(F.col("n"), F.col("m"), percent))
 
 
 def _pairs(found: DataFrame) -> DataFrame:
@@ -245,10 +301,10 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 def _near_in_list(lists: DataFrame, percent: int) -> DataFrame:
     """Each entry with the first of its list and the one before it."""
-    order = Window.partitionBy("token").orderBy("pos", "n", "class")
-    entry = F.struct(F.col("n").alias("m"), F.col("pos").alias("at"), F.col("class").alias("other"))
+    order = Window.partitionBy("token").orderBy(F.desc("place"), "n", "class")
+    entry = F.struct(F.col("n").alias("m"), F.col("place").alias("at"), F.col("class").alias("other"))
     near = lists.withColumn("near", F.array(F.first(entry).over(order), F.lag(entry).over(order)))
-    return _pairs(near.select("n", "pos", "class", F.inline("near")).where(_may_match(percent)))
+    return _pairs(near.select("n", "place", "class", F.inline("near")).where(_may_match(percent)))
 
 
 def _still_apart(lists: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
@@ -258,6 +314,6 @@ def _still_apart(lists: DataFrame, joined: DataFrame, percent: int) -> DataFrame
     spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("token")
     left = placed.join(spread, "token").checkpoint()
-    right = left.select("token", F.col("n").alias("m"), F.col("pos").alias("at"), F.col("class").alias("other"),
+    right = left.select("token", F.col("n").alias("m"), F.col("place").alias("at"), F.col("class").alias("other"),
                         F.col("component").alias("beyond"))
     return _pairs(left.join(right, "token").where((F.col("component") < F.col("beyond")) & _may_match(percent)))
