@@ -96,3 +96,14 @@ def test_filters_keep_one_row_with_all_columns(odd_docs):
     near = one_of_similar(odd_docs)
     assert near.columns == odd_docs.columns
     assert sorted((r.doc_id or 0) for r in near.collect()) == [0, 1, 2, 3, 4, 9, 11, 12, 13, 14, 15, 16, 17, 18, 19]
+
+
+def test_later_links_join_components(spark):
+    """Found groups 1-2-3 and 7-8; later links add 3-7, and 20-21 of no group yet."""
+    from tickbook.llm.components import components
+    from tickbook.llm.ngram_join import _merge
+    pairs = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    found = components(pairs([(1, 2), (3, 2), (8, 7), (30, 31)]), "a", "b").checkpoint()
+    whole = {r.node: r.component for r in _merge(found, pairs([(3, 7), (20, 21)])).collect()}
+    assert whole == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 20: 20, 21: 20, 30: 30, 31: 30}
+    assert _merge(found, pairs([(1, 1)])).count() == 7
