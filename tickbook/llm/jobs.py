@@ -109,5 +109,6 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
