@@ -65,14 +65,19 @@ def _choose_terms(docs: list[np.ndarray], label: np.ndarray, at_most: int, min_d
 
 
 def _fit(present: np.ndarray, label: np.ndarray, rank: int, steps: int, penalty: float) -> tuple:
-    """Full-batch Adam on the logistic loss with an L2 penalty."""
-    width = present.shape[1]
+    """Full-batch Adam on the logistic loss with an L2 penalty.
+
+    Most documents have few or none of the terms, so equal rows are merged first."""
+    width, total = present.shape[1], len(label)
+    packed, at = np.unique(np.packbits(present, axis=1), axis=0, return_inverse=True)
+    size, ones = (np.bincount(at.ravel(), w, minlength=len(packed)) for w in (np.ones(total), label))
+    present = np.unpackbits(packed, axis=1, count=width).astype(float)
     start = np.random.default_rng(7).normal(0, 0.05, (width, rank))
     values = np.concatenate([[np.log((label.mean() + 1e-3) / (1 - label.mean() + 1e-3))], np.zeros(width), start.ravel()])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         weights, factors = values[1:width + 1], values[width + 1:].reshape(width, rank)
-        slope = (_sigmoid(_margin(present, values[0], weights, factors)) - label) / len(label)
+        slope = (size * _sigmoid(_margin(present, values[0], weights, factors)) - ones) / total
         each = present.T @ slope
         by_factor = present.T @ (slope[:, None] * (present @ factors)) - each[:, None] * factors
         gradient = np.concatenate([[slope.sum()], each, by_factor.ravel()])
@@ -112,7 +117,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str =
         return FactorizationMachine(np.zeros(0, np.uint32), bias, np.zeros(0), np.zeros((0, rank)))
     by_doc = [np.frombuffer(x.as_buffer(), "<u4") for chunk in rows.column("terms").chunks for x in chunk]
     chosen = _choose_terms(by_doc, label_of, max_terms, min_docs)
-    present = np.stack([np.isin(chosen, d, assume_unique=True) for d in by_doc]).astype(np.float32)
+    present = np.stack([np.isin(chosen, d, assume_unique=True) for d in by_doc])
     return FactorizationMachine(chosen, *_fit(present, label_of, rank, steps, penalty))
 
 
@@ -134,7 +139,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, id_col: str = "
             found, doc = found[likely], doc[likely]
             at = np.minimum(np.searchsorted(model.terms, found), max(len(model.terms) - 1, 0))
             known = model.terms[at] == found if len(found) else np.zeros(0, bool)
-            present = np.zeros((batch.num_rows, len(model.terms)), dtype=np.float32)
+            present = np.zeros((batch.num_rows, len(model.terms)))
             present[doc[known], at[known]] = 1
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(present), pa.float64())],
                                              names=[id_col, "score"])
