@@ -37,7 +37,8 @@ from tickbook.session import shared_dir
 SHINGLE = 5
 _HASH = np.uint64((1 << 48) - 1)
 _FACTORS = mix(np.arange(1, SHINGLE + 2, dtype=np.uint64)) | np.uint64(1)
-_CELLS = 1 << 20
+_CELL_BITS = 22
+_CELLS = 1 << _CELL_BITS
 _BLOCK = 1 << 16
 
 
@@ -61,15 +62,24 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(28)).astype(np.int64)
+    return (shingles >> np.uint64(48 - _CELL_BITS)).astype(np.int64)
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, _BLOCK * 8, "zstd", asbytes=True), np.int64)
 
 
 def _counted(batches: Iterator[pa.RecordBatch], cells: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Count cells over a whole task; a row for each block of cells that has any."""
+    """Count cells over a whole task; a row of packed counts for each block of cells that has any."""
     total = np.zeros(_CELLS, dtype=np.int64)
     for found in cells:
-        total += np.bincount(found, minlength=_CELLS)
-    blocks = [(i, b.tobytes()) for i, b in enumerate(total.reshape(-1, _BLOCK)) if b.any()]
+        at, count = np.unique(found, return_counts=True)
+        total[at] += count
+    blocks = [(i, _pack(b)) for i, b in enumerate(total.reshape(-1, _BLOCK)) if b.any()]
     yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in blocks], pa.int32()),
                                       pa.array([b for _, b in blocks], pa.binary())], names=["block", "counts"])
 
@@ -79,16 +89,15 @@ def _collect_counts(counted: DataFrame) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                values = np.frombuffer(counts.as_buffer(), np.int64)
-                sums[block] = sums[block] + values if block in sums else values
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[block] = sums.get(block, 0) + _unpack(counts)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
-                                          pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+                                          pa.array([_pack(x) for x in sums.values()], pa.binary())],
                                          names=["block", "counts"])
 
     total = np.zeros((_CELLS // _BLOCK, _BLOCK), dtype=np.int64)
     for row in counted.repartition("block").mapInArrow(add, counted.schema).collect():
-        total[row["block"]] += np.frombuffer(row["counts"], np.int64)
+        total[row["block"]] += _unpack(bytes(row["counts"]))
     return total.ravel()
 
 
@@ -235,19 +244,33 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
     lists = _lists(_prefixes(texts, ranks, percent), percent).checkpoint()
 
     near = _worth_verifying(_near_in_list(lists, percent), classes, percent).checkpoint()
-    first = _verify(texts, near, percent).checkpoint()
-    apart = _still_apart(lists, components(first, "a", "b"), percent)
-    left = _worth_verifying(apart, classes, percent).join(near, ["a", "b"], "left_anti").checkpoint()
-    whole = components(first.unionByName(_verify(texts, left, percent)), "a", "b")
+    joined = components(_verify(texts, near, percent), "a", "b").checkpoint()
+    left = _worth_verifying(_still_apart(lists, joined, percent), classes, percent).join(near, ["a", "b"], "left_anti")
+    whole = _merge(joined, _verify(texts, left.checkpoint(), percent))
 
     labelled = described.select("id", "n", "class").join(whole.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
     lowest = labelled.where("n > 0").groupBy("component").agg(F.min("id").alias("lowest"))
-    linked = labelled.where("n > 0").join(lowest, "component").select("id", "n", F.coalesce("lowest", "id").alias("low"))
+    linked = labelled.where("n > 0").join(lowest, "component").select(
+        "id", "n", F.coalesce("lowest", "id").alias("low"))
     return linked.unionByName(labelled.where("n = 0").select("id", "n", F.col("id").alias("low"))).select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("low").alias("component_id"))
 
 
+def _merge(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links, which are usually few: only components are linked anew."""
+    root = joined.select("node", F.col("component").alias("root"))
+    ends = (links.join(root.withColumnsRenamed({"node": "a", "root": "x"}), "a", "left")
+            .join(root.withColumnsRenamed({"node": "b", "root": "y"}), "b", "left")
+            .select(F.coalesce("x", "a").alias("x"), F.coalesce("y", "b").alias("y")))
+    above = components(ends, "x", "y").select(
+        F.col("node").alias("component"), F.col("component").alias("above")).checkpoint()
+    moved = joined.join(above, "component", "left").select("node", F.coalesce("above", "component").alias("component"))
+    new = above.select(F.col("component").alias("node"), F.col("above").alias("component"))
+    alone = new.join(joined, "node", "left_anti")
+    return moved.unionByName(alone)
+
+
 def one_of_similar(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all columns, without those whose component has one of smaller id."""
     keyed, key = with_row_key(docs, id_col)
