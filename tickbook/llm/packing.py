@@ -14,7 +14,9 @@ goes to sequences whose lengths are powers of two, which need no padding either.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,28 @@ from pyspark.sql import DataFrame
 from tickbook.llm.textops import small_batches
 
 _SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 500_000
+_GROUP = 500  # new words encoded together
+
+
+#: How byte-level tokenizers split text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _merger(definition: str):
+    """The same tokenizer in a library that encodes new words several times faster.
+
+    It takes ids for merge priorities; None where the definition numbers its merges otherwise."""
+    import tiktoken
+    model = json.loads(definition)["model"]
+    vocabulary = model["vocab"]
+    pairs = [x if isinstance(x, str) else " ".join(x) for x in model["merges"]]
+    if any(vocabulary[x.replace(" ", "")] != i for i, x in enumerate(pairs, 256)):
+        return None
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if i < 256 + len(pairs)}
+    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class _Encoder:
@@ -42,36 +65,55 @@ class _Encoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merger = _merger(definition)
         self.known: dict[str, bytes] = {}
+        self.heads: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4") for x in found]
 
+    def _encode_words(self, text: str) -> np.ndarray:
+        if self.merger is None or any(token in text for token in self.special):
+            return self._encode([text])[0]
+        return np.array(self.merger.encode_ordinary(text), dtype="<u4")
+
     def _learn(self, new: list[str]) -> None:
-        groups = [new[i:i + 500] for i in range(0, len(new), 500)]
-        for group, ids in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
+        for at in range(0, len(new), _GROUP):
+            group = new[at:at + _GROUP]
+            ids = self._encode_words(" " + " ".join(group))
             bounds = np.append(np.flatnonzero(self.opens_word[ids]), len(ids)) * 4
             if len(bounds) == len(group) + 1:
                 data = ids.tobytes()
                 self.known.update((w, data[a:b]) for w, a, b in zip(group, bounds.tolist(), bounds[1:].tolist()))
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
+    def _learn_heads(self, new: list[str]) -> None:
+        """First words, which have no space before them."""
+        self.heads.update((w, ids.tobytes()) for w, ids in zip(new, self._encode(new)))
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        for words in (self.known, self.heads):
+            if len(words) > _CACHED_WORDS:
+                words.clear()
         split = [text.split(" ") for text in texts]
-        new = {w for parts in split for w in parts[1:] if w not in self.known}
+        firsts = [parts.pop(0) for parts in split]
+        new = set().union(*split).difference(self.known)
         self._learn([w for w in new if w and not w[0].isspace() and not w[-1].isspace()])
-        heads = self._encode([parts[0] for parts in split])
-        out = []
-        for text, parts, head in zip(texts, split, heads):
+        self._learn_heads([w for w in set(firsts).difference(self.heads) if len(w) < 100])
+        for text, first, parts in zip(texts, firsts, split):
             try:
-                if parts[0][-1:].isspace() or (not parts[0] and len(parts) > 1):
-                    raise KeyError(parts[0])
-                out.append(head.tobytes() + b"".join(map(self.known.__getitem__, parts[1:])))
+                if parts and (not first or first[-1].isspace()):
+                    raise KeyError(first)
+                yield self.heads[first] + b"".join(map(self.known.__getitem__, parts))
             except KeyError:
-                out.append(self._encode([text])[0].tobytes())
-        return out
+                yield self._encode([text])[0].tobytes()
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One encoder for all tasks of a worker process, with the words that it has learned."""
+    return _Encoder(definition)
 
 
 def _assign(sizes: np.ndarray, capacity: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -122,7 +164,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int =
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _Encoder(definition), np.array([end_id], "<u4").tobytes()
+        encode, end = _encoder(definition), np.array([end_id], "<u4").tobytes()
         next_sequence = TaskContext.get().partitionId() << 36
         schema: pa.Schema | None = None
         waiting: list[tuple[object, int, bytes, int]] = []  # id, start, ids, document's tokens
@@ -147,7 +189,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int =
             next_sequence += int(sizes.sum()) // capacity_now
             waiting[:] = rest
 
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, 1 << 20):
             if schema is None:
                 schema = pa.schema([batch.schema.field(0), *(pa.field(n, pa.binary() if n == "ids" else pa.int64())
                                     for n in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset"))])
