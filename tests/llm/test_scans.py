@@ -112,3 +112,12 @@ def test_leaks_with_edits_are_found(spark, odd_docs, no_docs):
     assert [r.doc_id for r in without_leaks(docs, bench).orderBy("doc_id").collect()] == [3, 4, 5, 6]
     assert without_leaks(odd_docs, bench).columns == odd_docs.columns
     assert find_leaks(no_docs, bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_items_without_spaces_are_searched(spark):
+    items = ["请问在标准大气压下纯水的沸点是多少摄氏度", "日本で一番高い山の名前は何ですか", "น้ำบริสุทธิ์เดือดที่อุณหภูมิเท่าใดที่ระดับน้ำทะเล",
+             "水的化学式是什么", "is it so or no", "水", "two words"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"前文。{x}？后文 {i}") for i, x in enumerate(items)], "doc_id long, text string")
+    assert {(r.doc_id, r.item) for r in find_leaks(docs, bench).collect()} == {(i, i) for i in range(5)}
+    assert [r.doc_id for r in without_leaks(docs, bench).orderBy("doc_id").collect()] == [5, 6]

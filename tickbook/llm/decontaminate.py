@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
+from unicodedata import east_asian_width
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,24 +106,34 @@ class LeakFinder:
         return sorted(found, key=lambda x: (x.start, x.end, str(x.item)))
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, min_words: int) -> Iterator[list[tuple[object, bytes]]]:
+def _is_evidence(item: bytes, min_words: int, min_length: int) -> bool:
+    """Whether a passage like ``item`` is unlikely to arise by chance: it has enough
+    words or, as many scripts put no spaces between them, enough characters."""
+    text = item.decode("utf-8")
+    length = sum(3 if east_asian_width(c) in "WF" else 1 for c in text)
+    return len(text.split(" ")) >= min_words or length >= min_length
+
+
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, min_words: int,
+            min_length: int) -> Iterator[list[tuple[object, bytes]]]:
     """The test items in blocks of about ``BLOCK_BYTES``, by a hash of their text."""
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     count = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).distinct().collect()
-        split = [(r["item"], plain_words(r["text"])) for r in rows]
-        yield [(item, b" ".join(words)) for item, words in split if len(words) >= min_words]
+        plain = [(r["item"], b" ".join(plain_words(r["text"]))) for r in rows]
+        yield [(item, text) for item, text in plain if text and _is_evidence(text, min_words, min_length)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.08, min_words: int = 5,
-               id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+               min_length: int = 24, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
     """One row per document and test item that it leaks: the id, ``item``,
     ``edits`` and the ``passage`` (normalised text, at most a few characters off at its start).
 
-    Items of fewer than ``min_words`` words are no evidence of a leak and are left out,
-    as are null items.  A null or empty document leaks nothing.  Repeated rows
+    Items of fewer than ``min_words`` words and ``min_length`` characters are no evidence of a
+    leak and are left out, as are null items.  A Chinese, Japanese or Korean character
+    counts as three, since it says about as much as three letters.  A null or empty document leaks nothing.  Repeated rows
     give repeated results, an empty table none; other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -149,13 +160,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.08, min_
 
     from pyspark.sql.pandas.types import to_arrow_type
     kind = to_arrow_type(benchmark.schema[item_col].dataType)
-    return reduce(DataFrame.unionAll, map(search, _blocks(benchmark, item_col, item_text_col, min_words)))
+    return reduce(DataFrame.unionAll, map(search, _blocks(benchmark, item_col, item_text_col, min_words, min_length)))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.08, min_words: int = 5,
-                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                  min_length: int = 24, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The documents, with all columns, that leak no test item (see :func:`find_leaks`)."""
-    for items in _blocks(benchmark, item_col, item_text_col, min_words):
+    for items in _blocks(benchmark, item_col, item_text_col, min_words, min_length):
         def clean(items: list[tuple[object, bytes]] = items):
             find = LeakFinder(items, errors)
             return lambda texts: [not find(text) for text in texts.to_pylist()]
