@@ -88,6 +88,25 @@ def test_overlapping_rules_leave_one_detection(spark, text, labels):
     assert [d.label for d in row.detections] == labels
 
 
+TAGS = """0BSD AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-1.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause
+BSD-4-Clause BSL-1.0 BUSL-1.1 CC0-1.0 CC-BY-3.0 CC-BY-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC-BY-NC-4.0 CC-BY-ND-4.0
+CC-BY-NC-SA-4.0 CC-BY-NC-ND-4.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0
+GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 LPPL-1.3c MIT MIT-0 MPL-1.1 MPL-2.0 MS-PL MS-RL NCSA ODbL-1.0 OFL-1.1 OSL-3.0
+PHP-3.01 PostgreSQL PSF-2.0 QPL-1.0 SSPL-1.0 Unlicense UPL-1.0 Vim W3C WTFPL X11 Zlib ZPL-2.1""".split()
+
+
+def test_tags_and_short_names_are_found(spark):
+    cases = [(f"{before}{tag}\nimport os", [tag.lower()]) for tag in TAGS
+             for before in ("# SPDX-License-Identifier: ", "License: ", "It is licensed under ")]
+    cases += [("licensed under GPLv3", ["gpl-3.0"]), ("under the LGPL v2.1", ["lgpl-2.1"]), ("License: GPL", ["gpl"]),
+              ("SPDX-License-Identifier: GPL-2.0-or-later", ["gpl-2.0"]), ("uses AGPLv3 code", ["agpl-3.0"]),
+              ("SPDX-License-Identifier: (Apache-2.0 OR MIT) AND ISC", ["apache-2.0", "mit", "isc"]),
+              ("a student of MIT uses zlib and vim", [])]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [d.label for d in r.detections] for r in scan_licenses(docs).collect()}
+    assert {text: found[i] for i, (text, _) in enumerate(cases)} == dict(cases)
+
+
 def test_distance_agrees_with_dynamic_programming():
     draw = random.Random(1)
     for _ in range(500):

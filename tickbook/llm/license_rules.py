@@ -1,8 +1,10 @@
 """License signatures: regular expressions over lower-cased words joined by single spaces.
 
 ``LICENSES`` names each license and how texts write it.  ``FORMS`` are the
-phrases that carry a name (a grant, a tag, a file note); every license has a
-rule for every form.  ``TEXTS`` are sentences of the license texts themselves.
+phrases that carry a name (a grant, a file note); every license has a rule for
+every form.  ``IDENTIFIERS`` are the SPDX identifiers, as they stand in tags and
+after the surer forms; ``SHORT_NAMES`` are abbreviations such as GPLv3.
+``TEXTS`` are sentences of the license texts themselves.
 """
 
 #: label: (word that any mention holds, expression of the name)
@@ -72,7 +74,6 @@ LICENSES = {
 
 #: (confidence, text before the name, text after it), from the surest down
 FORMS = (
-    (0.98, r"spdx license identifier ", r""),
     (0.95, r"(?:licensed|released|distributed|published|available)(?: to you)? under (?:the )?(?:terms of (?:the )?)?"
            r"(?:gnu )?", r""),
     (0.9, r"(?:subject to|governed by|under) the (?:terms of the )?(?:gnu )?", r""),
@@ -80,6 +81,23 @@ FORMS = (
     (0.7, r"", r""),
 )
 
+_LATER = r"(?: only| or later)?"
+#: label: expression of the SPDX identifier
+IDENTIFIERS = {label: label.replace("-", " ").replace(".", " ") + _LATER for label in LICENSES
+               if label not in ("bsd", "creative-commons")}
+IDENTIFIERS |= {"gpl-1.0": r"gpl 1 0" + _LATER, "lgpl-2.0": r"lgpl 2 0" + _LATER}
+#: What may stand between a tag and a further identifier in it, such as "MIT OR "
+TAG = r"spdx license identifier "
+TAG_PARTS = rf"(?:(?:{'|'.join(IDENTIFIERS.values())})(?: with [a-z0-9 ]{{1,60}}?exception(?: [0-9]+)*)? (?:or|and) )+"
+
+#: (label, words of which any mention holds one, expression, whether it is clear without a form)
+SHORT_NAMES = tuple(
+    (f"{name}-{version}", (name, f"{name}v{version[0]}", f"{name}{version[0]}"),
+     rf"{name} ?(?:version |v ?)?{version[0]}" + (r"(?: 0)?" if version[2] == "0" else f" {version[2]}") + _LATER, True)
+    for name, version in (("gpl", "1.0"), ("gpl", "2.0"), ("gpl", "3.0"), ("lgpl", "2.0"), ("lgpl", "2.1"), ("lgpl", "3.0"),
+                          ("agpl", "3.0"), ("mpl", "1.1"), ("mpl", "2.0"))
+) + tuple((name, (name,), name, False) for name in ("gpl", "lgpl", "agpl", "mpl", "bsd"))
+
 #: (label, word that the sentence holds, expression)
 TEXTS = (
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),

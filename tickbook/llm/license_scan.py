@@ -16,7 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickbook.llm.license_rules import FORMS, LICENSES, TEXTS
+from tickbook.llm.license_rules import FORMS, IDENTIFIERS, LICENSES, SHORT_NAMES, TAG, TAG_PARTS, TEXTS
 from tickbook.llm.textops import plain_words, small_batches
 
 #: Phrases found at every place, with their labels.
@@ -44,9 +44,18 @@ def rules() -> dict[bytes, list[Rule]]:
 
     for label, keyword, expression in TEXTS:
         add(0, label, keyword, 1.0, expression)
-    for rank, (confidence, before, after) in enumerate(FORMS, 1):
+    for label, name in IDENTIFIERS.items():
+        add(1, label, "spdx", 0.98, f"{TAG}{name}")
+        add(1, label, "spdx", 0.98, f"{TAG}{TAG_PARTS}(?P<name>{name})")
+    for rank, (confidence, before, after) in enumerate(FORMS, 2):
         for label, (keyword, name) in LICENSES.items():
             add(rank, label, keyword, confidence, f"{before}(?:{name}){after}")
+        for label, name in IDENTIFIERS.items():
+            if before:
+                add(rank, label, name.split(" ")[0].split("(")[0], confidence, f"{before}{name}{after}")
+        for label, keywords, name, clear in SHORT_NAMES:
+            for keyword in keywords if before or clear else ():
+                add(rank, label, keyword, confidence, f"{before}{name}{after}")
     return by_keyword
 
 
@@ -68,8 +77,11 @@ def _scan(text: str | None, by_keyword: dict[bytes, list[Rule]], phrases: list[t
     line = b" " + b" ".join(words) + b" "
     word_at = lambda position: line.count(b" ", 0, position) - 1
     places = [{"label": label, "word": word_at(m.start())} for label, p in phrases for m in p.finditer(line)]
-    found = [(rule.priority, m.start() - m.end(), m.start(), rule)
-             for keyword in present for rule in by_keyword[keyword] for m in rule.pattern.finditer(line)]
+    found = []
+    for rule in (rule for keyword in present for rule in by_keyword[keyword]):
+        for m in rule.pattern.finditer(line):
+            start, end = m.span("name" if rule.pattern.groups else 0)
+            found.append((rule.priority, start - end, start, rule))
     detections = [{"label": rule.label, "word": word_at(a), "words": line.count(b" ", a, b) + 1,
                    "confidence": rule.confidence} for a, b, rule in _resolve(found)]
     return len(words), sorted(places, key=lambda x: x["word"]), detections
