@@ -1,5 +1,7 @@
 """Classifiers reach a set accuracy on labels that they have not seen."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ def test_held_out_languages(spark, data_dir):
     assert (found.lang == found.lang_pred).mean() > 0.99
 
 
+def test_every_language_is_learned(spark):
+    """300 made-up languages, each with words of its own; the last ones are the rarest."""
+    draw = random.Random(5)
+    words = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for _ in range(300)]
+    rows = [(f"{i}-{n}", " ".join(draw.choices(words[i], k=20)), f"x{i:03}") for i in range(300) for n in range(3 if i < 280 else 2)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    model = fit_languages(docs, F.lit(True))
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_texts_without_letters_have_no_language(odd_docs, no_docs, sample_docs):
     model = fit_languages(sample_docs, F.lit(True))
     found = {r.doc_id: r.lang_pred for r in identify_languages(odd_docs, model).collect()}

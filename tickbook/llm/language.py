@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from tickbook.llm.sampling import hashed_below
 from tickbook.llm.textops import joined, mix, small_batches
 
-CELLS = 1 << 20
+#: Cells of a filter: with more than a thousand languages fewer, so that all filters take about ``FILTER_BYTES``.
+CELLS, LEAST_CELLS = 1 << 20, 1 << 18
+FILTER_BYTES = 128 << 20
+#: Languages whose n-grams are fetched at once.
+_BLOCK = 256
 UNKNOWN = "und"
 #: Lower-cases A-Z and turns ASCII characters that are no letters into spaces.
 _LETTERS = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256)],
@@ -50,56 +54,62 @@ def _sums(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarra
 
 
 def fit_languages(docs: DataFrame, learn: Column, text_col: str = "text", lang_col: str = "lang",
-                  id_col: str = "doc_id", docs_per_language: int = 2000, max_languages: int = 256,
-                  share: float = 5e-5) -> LanguageFilters:
+                  id_col: str = "doc_id", docs_per_language: int = 2000, share: float = 5e-5) -> LanguageFilters:
     """Learn the filters from a sample of about ``docs_per_language`` documents
-    of each of the ``max_languages`` most frequent languages.
+    of every language.
 
     A language holds at most ``1 / share`` n-grams, whatever the size of the sample.
     """
     usable = docs.where(learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = (usable.groupBy(F.col(lang_col).alias("lang")).count()
-              .orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+              .orderBy(F.desc("count"), "lang").collect())
     languages = [r["lang"] for r in counts]
     if not languages:
         return LanguageFilters([], np.zeros((0, CELLS), np.uint8), np.zeros(0))
-    rate = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, docs_per_language / r["count"]))])
-    sample = usable.where(hashed_below(F.coalesce(rate[F.col(lang_col)], F.lit(0.0)), id_col))
+    rates = docs.sparkSession.createDataFrame(
+        [(r["lang"], i, min(1.0, docs_per_language / r["count"])) for i, r in enumerate(counts)],
+        "_lang string, _number long, _rate double")
+    sample = (usable.join(F.broadcast(rates), F.col(lang_col) == F.col("_lang"))
+              .where(hashed_below(F.col("_rate"), id_col)).select("_number", text_col))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {lang: i for i, lang in enumerate(languages)}
         for batch in small_batches(batches, text_col):
             grams, first, size, _ = _grams(batch.column(1))
-            langs = np.array([number[x] for x in batch.column(0).to_pylist()], dtype=np.uint64)
+            langs = batch.column(0).to_numpy().astype(np.uint64)
             where = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
             keys, n = np.unique(np.repeat(langs << np.uint64(32), size) | grams[where], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], names=["key", "n"])
 
-    counted = (sample.select(lang_col, text_col).mapInArrow(count, "key long, n long")
+    counted = (sample.mapInArrow(count, "key long, n long")
                .groupBy("key").agg(F.sum("n").alias("n")).withColumn("lang", F.shiftright("key", 32)).persist())
-    totals = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    least = F.create_map(*[F.lit(x) for k, v in totals.items() for x in (k, v * share)]) if totals else None
-    kept = counted.where(F.col("n") >= least[F.col("lang")]).toPandas() if totals else None
-    counted.unpersist()
-
-    slices = np.zeros(((len(languages) + 7) // 8, CELLS), np.uint8)
-    if kept is not None:
-        for at in _cells(kept["key"].to_numpy().astype(np.uint64) & np.uint64(0xFFFFFFFF)):
-            lang = kept["lang"].to_numpy()
+    least = counted.groupBy("lang").agg((F.sum("n") * share).alias("least"))
+    kept = counted.join(F.broadcast(least), "lang").where("n >= least").select("key", "lang")
+
+    parts = (len(languages) + 7) // 8
+    cells = CELLS
+    while cells > LEAST_CELLS and parts * cells > FILTER_BYTES:
+        cells //= 2
+    slices = np.zeros((parts, cells), np.uint8)
+    for start in range(0, len(languages), _BLOCK):
+        block = kept.where(F.col("lang").between(start, start + _BLOCK - 1)).toPandas().astype(np.int64)
+        lang = block["lang"].to_numpy()
+        for at in _cells(block["key"].to_numpy().astype(np.uint64) & np.uint64(0xFFFFFFFF), cells):
             np.bitwise_or.at(slices, (lang // 8, at), (1 << (lang % 8)).astype(np.uint8))
-    filled = np.array([np.count_nonzero(slices[i // 8] >> (i % 8) & 1) for i in range(len(languages))]) / CELLS
+    counted.unpersist()
+    filled = np.array([np.count_nonzero(slices[i // 8] >> (i % 8) & 1) for i in range(len(languages))]) / cells
     return LanguageFilters(languages, slices, filled ** 2)
 
 
-def _cells(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two cells of every n-gram."""
+def _cells(grams: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two cells of every n-gram, in a filter of ``cells`` cells (a power of two)."""
     spread = mix(grams.astype(np.uint64))
-    return (spread & np.uint64(CELLS - 1)).astype(np.int64), (spread >> np.uint64(44)).astype(np.int64)
+    last = np.uint64(cells - 1)
+    return (spread & last).astype(np.int64), (spread >> np.uint64(44) & last).astype(np.int64)
 
 
 def _predict(model: LanguageFilters, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     grams, first, size, has_letter = _grams(texts)
-    one, two = _cells(grams)
+    one, two = _cells(grams, model.slices.shape[1])
     counts = np.empty((len(texts), len(model.languages)))
     for part, cells in enumerate(model.slices):
         found = cells[one] & cells[two]
@@ -125,8 +135,10 @@ def identify_languages(docs: DataFrame, model: LanguageFilters, id_col: str = "d
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
+    rows = max(1, min(4096, (1 << 22) // max(1, len(model.languages))))  # a count for each text and language
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, rows=rows):
             names, score = (_predict(model, batch.column(1)) if model.languages
                             else ([UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(score)],
