@@ -155,3 +155,12 @@ def test_unsubscribed_symbols(spark, tables, frames, feeds):
             if s is not None and text.lower() not in subs:
                 want[(f.feed_id, text)] = want.get((f.feed_id, text), 0) + 1
     assert got == want and len(got) > 0
+
+
+def test_number_spelling_beside_deeply_nested_members(spark):
+    """Made-up frames; the nested member has the same key and an equal value."""
+    from tickbook.functions.jsoncols import with_json_fields, with_number_tokens
+    deep = '{"p":1.00,"a":{"p":1.0,"b":[{"c":{"d":{"e":{"f":"]}"}}}}]}}'
+    texts = spark.createDataFrame([(deep,), ('{"p":1.00,"s":"{["}',), ('{"p":1.00}',)], "text string")
+    found = with_number_tokens(with_json_fields(texts, "text", ["p"]), "text", ["p"])
+    assert [r["_json_p_tok"] for r in found.collect()] == ["1.00"] * 3

@@ -31,7 +31,6 @@ _PAIR = "_json_pair"
 OBJ = "_json_obj"
 IS_OBJECT = "_json_is_object"
 _FLAT = "_json_flat"
-_DEPTH = 4
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _PLAIN = rf'(?:[^{{}}\[\]"]|{_STRING})*+'
 _INNERMOST = rf'({_STRING})|\{{{_PLAIN}\}}|\[{_PLAIN}\]'
@@ -77,15 +76,25 @@ def with_json_fields(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataF
     return out.select("*", *cols)
 
 
+def _depth(text: Column) -> Column:
+    """How deep objects and lists are nested in the text, at least 1."""
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|[^{{}}\[\]]', ""), "")
+
+    def step(at: Column, c: Column) -> Column:
+        now = at["now"] + F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(at["most"], now).alias("most"))
+
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("now"), F.lit(1).alias("most")), step, lambda at: at["most"])
+
+
 def _without_nested(text: Column) -> Column:
     """A JSON object's text, its opening brace a comma, without nested objects and lists.
 
-    Each pass cuts the innermost ones; strings are kept as they are."""
+    Each pass cuts the innermost ones, so there are as many passes as levels; strings are kept as they are."""
     flat = F.regexp_replace(text, r"^\s*\{", ",")
     nested = flat.rlike(r"[{\[]")
-    for _ in range(_DEPTH):
-        flat = F.regexp_replace(flat, _INNERMOST, "$1")
-    return F.when(nested, flat).otherwise(F.regexp_replace(text, r"^\s*\{", ","))
+    cut = F.aggregate(F.sequence(F.lit(1), _depth(flat)), flat, lambda rest, _: F.regexp_replace(rest, _INNERMOST, "$1"))
+    return F.when(nested, cut).otherwise(flat)
 
 
 def with_number_tokens(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
