@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickbook.llm.decontaminate import find_leaks
 from tickbook.llm.language import fit_languages, identify_languages
 from tickbook.llm.license_scan import scan_licenses
+from tickbook.llm.line_rules import judge_documents
 from tickbook.llm.ngram_join import similar_documents
 from tickbook.llm.packing import pack
 from tickbook.llm.pii import find_personal_data
@@ -112,3 +113,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have enough text of their own, with the counts behind it; sources are the hosts."""
+    return judge_documents(_table(spark, tables_dir, "documents"))
