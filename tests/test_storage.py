@@ -67,13 +67,14 @@ def test_rebuild_lake_publishes_complete_snapshot(spark, data_dir):
 def test_backfill_drops_second_uploads_only(spark):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     # Archive rows made up for the test: flush "a" uploaded again as "b", and another flush "c".
-    flush = [("BTCUSDT", 1.0, 1.0, t0, "2024", "01", "a"), ("BTCUSDT", 1.0, 1.0, t0, "2024", "01", "a"),
-             ("ETHUSDT", 2.0, 1.0, t0, "2024", "01", "a")]
-    again = [r[:6] + ("b",) for r in reversed(flush)]
-    other = [("BTCUSDT", 1.0, 1.0, t0, "2024", "01", "c")]
+    a, b, c = (f"2024/01/archive_trades_2024_01_01_00_0{i}_00.parquet" for i in range(3))
+    flush = [("BTCUSDT", 1.0, 1.0, t0, "2024", "01", a), ("BTCUSDT", 1.0, 1.0, t0, "2024", "01", a),
+             ("ETHUSDT", 2.0, 1.0, t0, "2024", "01", a)]
+    again = [r[:6] + (b,) for r in reversed(flush)]
+    other = [("BTCUSDT", 1.0, 1.0, t0, "2024", "01", c)]
     lake = spark.createDataFrame(flush + again + other, LAKE_TRADES)
     kept = first_uploads(lake).groupBy("object_name").count().orderBy("object_name").collect()
-    assert [(r.object_name, r["count"]) for r in kept] == [("a", 3), ("c", 1)]
+    assert [(r.object_name, r["count"]) for r in kept] == [(a, 3), (c, 1)]
 
 
 def test_snapshot_pointer_switches_atomically(spark):
@@ -82,7 +83,7 @@ def test_snapshot_pointer_switches_atomically(spark):
     storage.publish_snapshot(spark.range(3).withColumnRenamed("id", "x"), root, "1")
     storage.publish_snapshot(spark.range(5).withColumnRenamed("id", "x"), root, "2")
     assert storage.read_snapshot(spark, root, "x long").count() == 5
-    assert storage.current_snapshot(spark, root).endswith("snapshot-2")
+    assert storage.current_snapshot(spark, root).startswith(f"{root}/snapshot-2-")
 
 
 def test_ensure_keeps_rows_and_reset_needs_request(spark):

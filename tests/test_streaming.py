@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oracle import multiset
 from test_golden import AS_OF, SMALL, mart, naive, ts
 from tickbook.plans import dashboards as dash
+from tickbook.plans.stream_jobs import new_stores
 from tickbook.schemas import MART_TRADES, MINUTE_DASHBOARD, TRADE_MESSAGES
 from tickbook.session import run_dir
 from tickbook.streaming import bars as bar_streams
@@ -50,6 +51,7 @@ def test_late_trade_revises_serving_table(spark):
 
 def test_restart_neither_loses_nor_repeats(spark):
     root = run_dir(spark, "test-restart")
+    mart_table, _, lake_table = new_stores(spark, root)
     # Topic messages made up for the test; the last one has no trade time.
     msgs = [(i, 0, i, ts("2024-01-01 00:00:00"),
              f'{{"symbol": "BTCUSDT", "price": {100 + i}.5, "quantity": 1.0, "trade_time": {1704067200000 + i}}}')
@@ -59,18 +61,18 @@ def test_restart_neither_loses_nor_repeats(spark):
 
     def run_both():
         src = spark.readStream.schema(TRADE_MESSAGES).parquet(f"{root}/topic/*")
-        topic.archive_to_lake(src, f"{root}/lake", f"{root}/ck/lake", trigger=AVAILABLE_NOW, wait=True)
+        topic.archive_to_lake(src, lake_table, f"{root}/ck/lake", trigger=AVAILABLE_NOW, wait=True)
         src = spark.readStream.schema(TRADE_MESSAGES).parquet(f"{root}/topic/*")
-        topic.load_to_mart(src, f"{root}/mart", f"{root}/ck/mart", trigger=AVAILABLE_NOW, wait=True)
+        topic.load_to_mart(src, mart_table, f"{root}/ck/mart", trigger=AVAILABLE_NOW, wait=True)
 
     run_both()
     run_both()  # nothing new: a restart must not repeat rows
     land(spark.createDataFrame(msgs[10:], TRADE_MESSAGES), f"{root}/topic", "b")
     run_both()
-    lake = spark.read.parquet(f"{root}/lake")
+    lake = spark.table(lake_table)
     assert lake.count() == 19  # the message without time is archived under unknown keys
     assert lake.where(F.col("year") == "unknown_year").count() == 1
-    assert topic.read_mart(spark, f"{root}/mart").count() == 18
+    assert spark.table(mart_table).count() == 18
 
 
 def test_streaming_bars_equal_batch_bars(spark):
@@ -122,28 +124,24 @@ def test_counters_per_batch_and_running_totals(spark):
 
 
 def test_exact_ingest_layout_and_replay(spark):
-    import glob
-    from test_golden import FRAMES, frames_and_feed
+    from test_golden import frames_and_feed
     from tickbook.schemas import RAW_FRAMES
     from tickbook.streaming import frames as frame_streams
-    from tickbook.streaming.common import write_batch_partitions
     root = run_dir(spark, "test-exact")
+    _, exact_table, _ = new_stores(spark, root)
     f, feed = frames_and_feed(spark, variant="direct")
     # Direct feeds keep blanks in entries: make every entry clean for this test.
     feed = feed.withColumn("symbols", F.lit("btcusdt,ethusdt,xrpusdt"))
     land(f, f"{root}/in", "a")
     src = spark.readStream.schema(RAW_FRAMES).parquet(f"{root}/in/*")
-    frame_streams.ingest_to_exact_mart(src, feed, f"{root}/mart", f"{root}/ck", trigger=AVAILABLE_NOW,
-                                       wait=True, max_records_per_file=1)
-    rows = frame_streams.read_exact_ingest(spark, f"{root}/mart")
-    assert sorted(r.frame_id for r in rows.collect()) == [2, 3, 9]
-    assert {r.price for r in rows.collect()} == {"42000.10000000", "2200.50000000"}
-    assert glob.glob(f"{root}/mart/rows/yyyymm=202401/batch_id=0/*.parquet")
-    assert len(glob.glob(f"{root}/mart/rows/yyyymm=202401/batch_id=0/*.parquet")) == 3
-    again = spark.read.parquet(f"{root}/mart/rows").where("batch_id = 0").drop("batch_id", "yyyymm")
-    write_batch_partitions(again.withColumn("yyyymm", F.lit(202401)), f"{root}/mart/rows", 0, ["yyyymm"])
-    assert frame_streams.read_exact_ingest(spark, f"{root}/mart").count() == 3
-    assert len(FRAMES) == 10
+    for _ in range(2):
+        frame_streams.ingest_to_exact_mart(src, feed, exact_table, f"{root}/reports", f"{root}/ck", trigger=AVAILABLE_NOW,
+                                           wait=True, max_records_per_file=1)
+    rows = spark.table(exact_table)
+    assert rows.count() == 3 and {r.price for r in rows.collect()} == {"42000.10000000", "2200.50000000"}
+    files = rows.inputFiles()
+    assert len(files) == 3 and all("/yyyymm=202401/" in f for f in files)
+    assert {r.frame_id for r in frame_streams.read_rejects(spark, f"{root}/reports").collect()} >= {5, 6, 7}
 
 
 def test_store_reads_only_days_in_the_lookback(spark):

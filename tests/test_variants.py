@@ -11,6 +11,7 @@ from tickbook.plans import jobs, lake_jobs, stream_jobs, variant_jobs
 from tickbook.schemas import MINUTE_DASHBOARD, MissingColumnError, check_stored
 from tickbook.session import run_dir
 from tickbook.sources import storage
+from tickbook.sources.loads import append_load
 
 
 def key(rows):
@@ -35,25 +36,16 @@ def test_topic_feeds_reach_their_dashboard(spark, tables):
 
 def test_restarted_direct_feeds_show_no_earlier_trade(spark, tables):
     root = run_dir(spark, "test-direct")
-    database = variant_jobs.new_database(spark, root)
-    mart = f"`{database}`.`exact_trades`"
+    _, mart, _ = stream_jobs.new_stores(spark, root)
+    database = mart.split("`")[1]
     stale = spark.createDataFrame([("BTCUSDT", "1.0", "1", datetime(2024, 2, 4, 12), 202402)], storage.EXACT_TRADES)
-    storage.append_load(stale, mart, "earlier")
+    append_load(stale, mart, "earlier")
     shown = variant_jobs.restart_direct_feeds(spark, tables, database, root)
     loaded = stream_jobs.ingest_frames_to_exact_mart(spark, tables)
     assert rounded(shown) == rounded(dash.ten_second_dashboard(loaded, jobs.REPLAY_AS_OF))
     assert spark.table(mart).count() == loaded.count()
 
 
-def test_repeated_load_changes_nothing(spark):
-    root = run_dir(spark, "test-load")
-    mart = f"`{variant_jobs.new_database(spark, root)}`.`mart_trades`"
-    rows = spark.createDataFrame([("A", 1.0, 2.0, datetime(2024, 1, 1))] * 2, storage.MART_TRADES)
-    for load in ("topic-0", "topic-1", "topic-1"):
-        storage.append_load(rows, mart, load)
-    assert spark.table(mart).count() == 4
-
-
 def test_rejects_are_appended(spark, tables):
     path = f"{run_dir(spark, 'test-rejects')}/rejects"
     counts = [stream_jobs.quarantine_rejected_frames(spark, tables, path).count() for _ in range(2)]
@@ -69,12 +61,16 @@ def test_snapshot_can_be_published_again_after_a_stop(spark):
 
 
 def test_only_the_given_month_is_repaired(spark, tables):
-    mart = spark.read.parquet(f"{tables}/exact_trades.parquet")
-    loaded = stream_jobs.ingest_frames_to_exact_mart(spark, tables).select(mart.columns)
-    want = mart.where("yyyymm <> 202401").unionByName(loaded.where("yyyymm = 202401"))
-    assert key(variant_jobs.rebuild_exact_mart_month(spark, tables).collect()) == key(want.collect())
-    empty = variant_jobs.rebuild_exact_mart_month(spark, tables, 197001)
-    assert empty.where("yyyymm = 197001").count() == 0
+    _, mart, _ = stream_jobs.new_stores(spark, run_dir(spark, "test-repair"))
+    before = spark.read.parquet(f"{tables}/exact_trades.parquet")
+    before = before.unionByName(before.limit(3).withColumn("yyyymm", F.lit(None).cast("int")))
+    append_load(before, mart, "before")
+    loaded = stream_jobs.ingest_frames_to_exact_mart(spark, tables).select(before.columns)
+    want = before.where("NOT yyyymm <=> 202401").unionByName(loaded.where("yyyymm = 202401"))
+    for _ in range(2):
+        assert key(variant_jobs.repair_exact_month(spark, tables, mart, 202401).collect()) == key(want.collect())
+    empty = variant_jobs.repair_exact_month(spark, tables, mart, 197001)
+    assert key(empty.collect()) == key(want.where("NOT yyyymm <=> 197001").collect())
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -97,14 +93,22 @@ def test_repeated_uploads(spark, data_dir, name):
     assert {tuple(r) for r in lake_jobs.lake_repeated_uploads(spark, f"{data_dir}/{name}").collect()} == want
 
 
-def test_closed_months_are_merged(spark, tables):
-    lake = spark.read.parquet(f"{tables}/lake_trades.parquet")
-    before = {(r.year, r.month): (r.files, r.rows) for r in
-              lake.groupBy("year", "month").agg(F.countDistinct("object_name").alias("files"), F.count("*").alias("rows")).collect()}
-    for r in lake_jobs.compact_lake_months(spark, tables).collect():
-        assert (r.files_before, r.rows) == before[r.year, r.month]
-        assert r.closed == ((r.year, r.month) == ("2024", "01"))
-        assert r.files_after < r.files_before if r.closed else r.files_after == r.files_before
+def test_closed_months_are_merged_in_place(spark, tables):
+    _, _, lake = stream_jobs.new_stores(spark, run_dir(spark, "test-lake"))
+    rows = spark.read.parquet(f"{tables}/lake_trades.parquet").drop("object_name")
+    for part in range(3):
+        append_load(rows.where(F.pmod(F.xxhash64("symbol", "trade_time"), F.lit(3)) == part), lake, str(part))
+    held = {(r.year, r.month): r["count"] for r in rows.groupBy("year", "month").count().collect()}
+    for expected in (3, 1):
+        report = {(r.year, r.month): r for r in lake_jobs.compact_months(spark, lake, jobs.REPLAY_AS_OF).collect()}
+        assert {k: r.rows for k, r in report.items()} == held
+        closed = report["2024", "01"]
+        assert closed.closed and (closed.files_before, closed.files_after) == (expected, 1)
+        assert all(r.files_after == r.files_before for k, r in report.items() if not r.closed)
+        assert [k for k, r in report.items() if r.closed] == [("2024", "01")]
+        assert key(spark.table(lake).select(rows.columns).collect()) == key(rows.collect())
+    append_load(rows.limit(5), lake, "late")
+    assert spark.table(lake).count() == rows.count() + 5
 
 
 def test_query_texts_give_the_dashboards(spark, tables, tmp_path):

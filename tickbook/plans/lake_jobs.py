@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.timecols import as_of_instant
@@ -44,11 +44,11 @@ def lake_repeated_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_ops.repeated_uploads(_lake(spark, tables_dir))
 
 
-def compact_lake_months(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
-    """Merge the small files of every month before that of ``as_of``."""
+def compact_months(spark: SparkSession, table: str, as_of=None, file: Column | None = None) -> DataFrame:
+    """Merge the archive's small files in every month before that of ``as_of`` (default: now)."""
     now = as_of_instant(as_of) or datetime.now(timezone.utc)
     closed = F.coalesce(F.concat("year", "month").try_cast("int") < now.year * 100 + now.month, F.lit(False))
-    return merge_months(_lake(spark, tables_dir), closed, run_dir(spark, "lake-months"))
+    return merge_months(spark, table, closed, file)
 
 
 def lake_to_mart_backfill(spark: SparkSession, tables_dir: str, mart_path: str | None = None) -> DataFrame:

@@ -8,17 +8,22 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickbook.functions.timecols import utc_date
 from tickbook.operators import ingest
 from tickbook.plans import dashboards as dash
 from tickbook.plans.jobs import REPLAY_AS_OF
-from tickbook.schemas import MINUTE_DASHBOARD, REJECTS, TEN_SECOND_DASHBOARD
+from tickbook.schemas import EXACT_TRADES, MINUTE_DASHBOARD, REJECTS, TEN_SECOND_DASHBOARD
 from tickbook.session import run_dir
-from tickbook.sources.lake import read_lake
+from tickbook.sources.lake import ensure_lake_table
+from tickbook.sources.loads import ensure_table
+from tickbook.sources.storage import ensure_trade_tables
 from tickbook.sources.tables import read_table, stream_table
 from tickbook.streaming import bars as bar_streams
 from tickbook.streaming import frames as frame_streams
@@ -27,33 +32,42 @@ from tickbook.streaming.common import AVAILABLE_NOW
 from tickbook.streaming.compaction import compact_store, sum_by
 
 
+def new_stores(spark: SparkSession, root: str) -> tuple[str, str, str]:
+    """Tables under ``root`` for the double-price mart, the exact mart and the lake, empty."""
+    database = "trades_" + root.rsplit("-", 1)[-1]
+    ensure_trade_tables(spark, database, root)
+    ensure_lake_table(spark, f"`{database}`.`lake_trades`", f"{root}/lake_trades")
+    return tuple(f"`{database}`.`{name}`" for name in ("mart_trades", "exact_trades", "lake_trades"))
+
+
 def archive_topic_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "archive")
-    topic.archive_to_lake(stream_table(spark, tables_dir, "trade_messages"), f"{root}/lake",
-                          f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
-    return read_lake(spark, f"{root}/lake").select("symbol", "price", "quantity", "trade_time",
-                                                   "year", "month")
+    _, _, lake = new_stores(spark, root)
+    topic.archive_to_lake(stream_table(spark, tables_dir, "trade_messages"), lake, f"{root}/checkpoint", AVAILABLE_NOW, wait=True)
+    return spark.table(lake)
 
 
 def load_topic_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "mart-loader")
-    topic.load_to_mart(stream_table(spark, tables_dir, "trade_messages"), f"{root}/mart",
-                       f"{root}/checkpoint", trigger=AVAILABLE_NOW, wait=True)
-    return topic.read_mart(spark, f"{root}/mart")
+    mart, _, _ = new_stores(spark, root)
+    topic.load_to_mart(stream_table(spark, tables_dir, "trade_messages"), mart, f"{root}/checkpoint", AVAILABLE_NOW, wait=True)
+    return spark.table(mart)
+
+
+def _trades_by_symbol(**sinks: DataFrame) -> DataFrame:
+    rows = [df.select(F.lit(sink).alias("sink"), "symbol") for sink, df in sinks.items()]
+    return reduce(DataFrame.unionByName, rows).groupBy("sink", "symbol").agg(F.count(F.lit(1)).alias("trades"))
 
 
 def fan_out_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake and mart fed from one topic by two independent streams; rows per sink and symbol."""
     root = run_dir(spark, "fan-out")
-    lake_q = topic.archive_to_lake(stream_table(spark, tables_dir, "trade_messages"), f"{root}/lake",
-                                   f"{root}/checkpoints/lake", trigger=AVAILABLE_NOW)
-    mart_q = topic.load_to_mart(stream_table(spark, tables_dir, "trade_messages"), f"{root}/mart",
-                                f"{root}/checkpoints/mart", trigger=AVAILABLE_NOW)
-    lake_q.awaitTermination()
-    mart_q.awaitTermination()
-    lake = read_lake(spark, f"{root}/lake").select(F.lit("lake").alias("sink"), "symbol")
-    mart = topic.read_mart(spark, f"{root}/mart").select(F.lit("mart").alias("sink"), "symbol")
-    return lake.unionByName(mart).groupBy("sink", "symbol").agg(F.count(F.lit(1)).alias("trades"))
+    mart, _, lake = new_stores(spark, root)
+    queries = [feed(stream_table(spark, tables_dir, "trade_messages"), table, f"{root}/checkpoints/{name}", AVAILABLE_NOW)
+               for name, feed, table in (("lake", topic.archive_to_lake, lake), ("mart", topic.load_to_mart, mart))]
+    for query in queries:
+        query.awaitTermination()
+    return _trades_by_symbol(lake=spark.table(lake), mart=spark.table(mart))
 
 
 def _after_first_trigger(query: StreamingQuery) -> None:
@@ -72,24 +86,22 @@ def timed_lake_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
     input.  It lists the trades that each sink holds per symbol.
     """
     root = run_dir(spark, "timed-flush")
+    _, exact, archive = new_stores(spark, root)
 
     def lake(trigger: str, wait: bool = False) -> StreamingQuery:
-        return topic.archive_to_lake(stream_table(spark, tables_dir, "trade_messages"), f"{root}/lake",
+        return topic.archive_to_lake(stream_table(spark, tables_dir, "trade_messages"), archive,
                                      f"{root}/checkpoints/lake", trigger, wait)
 
     def mart(trigger: str, wait: bool = False) -> StreamingQuery:
         return frame_streams.ingest_to_exact_mart(
             stream_table(spark, tables_dir, "raw_frames"), read_table(spark, tables_dir, "feed_subscriptions"),
-            f"{root}/mart", f"{root}/checkpoints/mart", trigger, wait)
+            exact, f"{root}/reports", f"{root}/checkpoints/mart", trigger, wait)
 
     for query in [lake(topic.LAKE_FLUSH), mart(frame_streams.MART_FLUSH)]:
         _after_first_trigger(query)
     lake(AVAILABLE_NOW, wait=True)
     mart(AVAILABLE_NOW, wait=True)
-    rows = (read_lake(spark, f"{root}/lake").select(F.lit("lake").alias("sink"), "symbol")
-            .unionByName(frame_streams.read_exact_ingest(spark, f"{root}/mart")
-                         .select(F.lit("exact_mart").alias("sink"), "symbol")))
-    return rows.groupBy("sink", "symbol").agg(F.count(F.lit(1)).alias("trades"))
+    return _trades_by_symbol(lake=spark.table(archive), exact_mart=spark.table(exact))
 
 
 def bounded_mart_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,18 +112,16 @@ def bounded_mart_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     total rows.
     """
     root = run_dir(spark, "bounded")
-    frame_streams.ingest_to_exact_mart(stream_table(spark, tables_dir, "raw_frames"),
-                                       read_table(spark, tables_dir, "feed_subscriptions"),
-                                       f"{root}/direct", f"{root}/checkpoints/direct",
-                                       trigger=AVAILABLE_NOW, wait=True,
-                                       max_records_per_file=frame_streams.DIRECT_BATCH_ROWS)
-    topic.load_to_mart(stream_table(spark, tables_dir, "trade_messages"), f"{root}/topic",
-                       f"{root}/checkpoints/topic", trigger=AVAILABLE_NOW, wait=True,
-                       max_records_per_file=1000)
-    direct = frame_streams.read_exact_ingest(spark, f"{root}/direct").select(F.lit("direct").alias("sink"))
-    top = topic.read_mart(spark, f"{root}/topic").select(F.lit("topic").alias("sink"))
-    per_file = (direct.unionByName(top).withColumn("file", F.input_file_name())
-                .groupBy("sink", "file").agg(F.count(F.lit(1)).alias("rows")))
+    mart, exact, _ = new_stores(spark, root)
+    frame_streams.ingest_to_exact_mart(
+        stream_table(spark, tables_dir, "raw_frames"), read_table(spark, tables_dir, "feed_subscriptions"), exact,
+        f"{root}/reports", f"{root}/checkpoints/direct", AVAILABLE_NOW, wait=True,
+        max_records_per_file=frame_streams.DIRECT_BATCH_ROWS)
+    topic.load_to_mart(stream_table(spark, tables_dir, "trade_messages"), mart, f"{root}/checkpoints/topic",
+                       AVAILABLE_NOW, wait=True, max_records_per_file=1000)
+    files = [spark.table(table).select(F.lit(sink).alias("sink"), F.col("_metadata.file_path").alias("file"))
+             for sink, table in (("direct", exact), ("topic", mart))]
+    per_file = files[0].unionByName(files[1]).groupBy("sink", "file").agg(F.count(F.lit(1)).alias("rows"))
     return per_file.groupBy("sink").agg(F.count(F.lit(1)).alias("files"),
                                         F.max("rows").alias("largest_file_rows"),
                                         F.sum("rows").cast("bigint").alias("rows"))
@@ -126,12 +136,17 @@ def ingest_frames_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_frames_to_exact_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill an exact mart that also keeps each trade's frame, so that trades can be traced to it."""
     root = run_dir(spark, "ingest-direct")
-    frame_streams.ingest_to_exact_mart(stream_table(spark, tables_dir, "raw_frames"),
-                                       read_table(spark, tables_dir, "feed_subscriptions"),
-                                       f"{root}/mart", f"{root}/checkpoint", trigger=AVAILABLE_NOW,
-                                       wait=True)
-    return frame_streams.read_exact_ingest(spark, f"{root}/mart")
+    database = "traced_" + root.rsplit("-", 1)[-1]
+    mart = f"`{database}`.`exact_trades`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
+    ensure_table(spark, mart, StructType([StructField("frame_id", LongType()), *EXACT_TRADES.fields]),
+                 f"{root}/exact_trades", ("yyyymm",))
+    frame_streams.ingest_to_exact_mart(
+        stream_table(spark, tables_dir, "raw_frames"), read_table(spark, tables_dir, "feed_subscriptions"), mart,
+        f"{root}/reports", f"{root}/checkpoint", AVAILABLE_NOW, wait=True)
+    return spark.table(mart)
 
 
 def ingest_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

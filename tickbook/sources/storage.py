@@ -27,9 +27,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.timecols import yyyymm_of
 from tickbook.schemas import EXACT_TRADES, MART_TRADES
-
-MART_COLS = [f.name for f in MART_TRADES.fields]
-EXACT_COLS = [f.name for f in EXACT_TRADES.fields]
+from tickbook.sources.loads import ensure_table
 
 
 def _micros(spark: SparkSession) -> None:
@@ -70,22 +68,14 @@ def write_month_layout(trades: DataFrame, path: str, mode: str = "errorifexists"
 
 # --- tables ---------------------------------------------------------------------
 
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
-
-
 def ensure_trade_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the database and both marts when absent; never touch existing ones.
 
-    Tables are external Parquet tables under ``location``; ``IF NOT EXISTS``
-    makes the job idempotent and leaves an existing mart's rows and files alone.
-    New marts have a last partition column ``load_id`` (see :func:`append_load`).
+    Tables are external Parquet tables under ``location``, with exactly their fixed columns.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`mart_trades` ({_ddl(MART_TRADES)}, load_id STRING) "
-              f"USING parquet PARTITIONED BY (load_id) LOCATION '{location}/mart_trades'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`exact_trades` ({_ddl(EXACT_TRADES)}, load_id STRING) "
-              f"USING parquet PARTITIONED BY (yyyymm, load_id) LOCATION '{location}/exact_trades'")
+    ensure_table(spark, f"`{database}`.`mart_trades`", MART_TRADES, f"{location}/mart_trades")
+    ensure_table(spark, f"`{database}`.`exact_trades`", EXACT_TRADES, f"{location}/exact_trades", ("yyyymm",))
 
 
 def reset_exact_mart(spark: SparkSession, database: str, location: str, confirm: bool = False) -> str | None:
@@ -100,36 +90,10 @@ def reset_exact_mart(spark: SparkSession, database: str, location: str, confirm:
         return None
     fresh = uuid.uuid4().hex[:12]
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`exact_trades`")
-    spark.sql(f"CREATE TABLE `{database}`.`exact_trades` ({_ddl(EXACT_TRADES)}, load_id STRING) "
-              f"USING parquet PARTITIONED BY (yyyymm, load_id) LOCATION '{location}/exact_trades-{fresh}'")
+    ensure_table(spark, f"`{database}`.`exact_trades`", EXACT_TRADES, f"{location}/exact_trades-{fresh}", ("yyyymm",))
     return f"{location}/checkpoints/exact_ingest-{fresh}"
 
 
-def append_load(rows: DataFrame, table: str, load_id: str) -> None:
-    """Add rows to a mart table as one load, exactly once.
-
-    The load has partitions of its own, and only these are replaced.  Repeating a load
-    that was interrupted, or not yet recorded, therefore neither loses nor
-    doubles rows.
-    """
-    spark = rows.sparkSession
-    _micros(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    columns = spark.table(table).columns
-    rows.withColumn("load_id", F.lit(load_id)).select(*columns).write.insertInto(table, overwrite=True)
-
-
-def replace_month(mart: DataFrame, rows: DataFrame, month: int, root: str) -> DataFrame:
-    """The exact mart with one month's rows replaced by those of ``rows``.
-
-    The new month is written in full under ``root`` before it takes the old one's place.
-    """
-    folder = f"{root}/yyyymm-{month}"
-    publish_snapshot(month_layout(rows.where(F.col("yyyymm") == month)).select(*EXACT_COLS), folder, uuid.uuid4().hex[:8])
-    return mart.where(F.col("yyyymm") != month).select(*EXACT_COLS).unionByName(
-        read_snapshot(mart.sparkSession, folder, EXACT_TRADES))
-
-
 # --- atomic snapshots -----------------------------------------------------------
 
 def _fs(spark: SparkSession, path: str):

@@ -67,14 +67,6 @@ def write_batch_partitions(df: DataFrame, root: str, batch_id: int, partition_by
     w.partitionBy(*partition_by, "batch_id").parquet(root)
 
 
-def read_partitioned_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Rows written by :func:`write_batch_partitions`, without the batch id."""
-    from tickbook.session import path_is_dir
-    if not path_is_dir(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(root).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All batch folders written by :func:`write_batch` under ``root``, as one table.
 
