@@ -14,8 +14,9 @@ TEXTS = [
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Besides id and text, columns named like those that operators make."""
-    rows = [(i, t, None, "s", 1, "x", 0.5) for i, t in TEXTS]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n long, class string, score double")
+    rows = [(i, t, None, "s", 1, "x", 0.5, "y") for i, t in TEXTS]
+    return spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, n long, class string, score double, _lang string")
 
 
 @pytest.fixture(scope="session")

@@ -63,3 +63,36 @@ def test_quality_filter_keeps_all_columns(spark, data_dir, odd_docs, sample_docs
     model = fit_quality(sample_docs, spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), F.lit(True))
     assert without_poor_texts(odd_docs, model, 0.0).collect() == odd_docs.collect()
     assert without_poor_texts(odd_docs, model, 1.1).count() == 0
+
+
+def test_insults_with_group_names_are_learned(spark):
+    """Made-up terms: insults and group names are harmless alone, only both together are toxic."""
+    draw = random.Random(2)
+    rows = []
+    for i in range(16_000):
+        words = [f"w{int(draw.paretovariate(0.4)) % 3000}" for _ in range(40)]
+        toxic = draw.random() < 0.02
+        insult, group = (True, True) if toxic else ((k := draw.random()) < 0.2, 0.2 <= k < 0.6)
+        words += [f"insult{draw.randrange(20)}"] * insult + [f"group{draw.randrange(20)}"] * group
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.drop("text"), F.col("doc_id") % 4 != 0)
+    scored = score_toxicity(docs, model).join(docs.drop("text"), "doc_id").where("doc_id % 4 = 0").toPandas()
+    found = scored.score >= 0.5
+    assert found[scored.toxic == 1].mean() >= 0.9 and found[scored.toxic == 0].mean() < 0.002
+
+
+def test_machine_adds_up_all_pairs():
+    import math
+    from itertools import combinations
+
+    import numpy as np
+
+    from tickbook.llm.toxicity import FactorizationMachine
+    rnd = np.random.default_rng(1)
+    model = FactorizationMachine(np.arange(9, dtype=np.uint32), 0.3, rnd.normal(size=9), rnd.normal(size=(9, 4)))
+    present = rnd.integers(0, 2, (50, 9)).astype(float)
+    for row, score in zip(present, model.score(present)):
+        terms = np.flatnonzero(row).tolist()
+        margin = 0.3 + sum(model.weights[t] for t in terms) + sum(model.factors[a] @ model.factors[b] for a, b in combinations(terms, 2))
+        assert math.isclose(score, 1 / (1 + math.exp(-margin)), rel_tol=1e-9)

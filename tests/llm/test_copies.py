@@ -107,3 +107,23 @@ def test_later_links_join_components(spark):
     whole = {r.node: r.component for r in _merge(found, pairs([(3, 7), (20, 21)])).collect()}
     assert whole == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 20: 20, 21: 20, 30: 30, 31: 30}
     assert _merge(found, pairs([(1, 1)])).count() == 7
+
+
+def test_many_edited_copies_take_few_comparisons(spark):
+    """Copies that differ from each other by about as much as links allow, and texts that share a long passage."""
+    import random
+
+    from tickbook.llm import ngram_join as join
+    from tickbook.llm.components import components
+    rnd = random.Random(5)
+    base = [f"b{i}" for i in range(150)]
+    texts = {i: " ".join(w if rnd.random() > 0.025 else f"e{rnd.randrange(10**6)}" for w in base) for i in range(500)}
+    texts |= {1000 + i: " ".join([f"p{k}" for k in range(120)] + [f"u{i}x{k}" for k in range(25)]) for i in range(500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()} == near_components(texts)
+    table = docs.withColumnRenamed("doc_id", "id")
+    ranks = join._frequency_ranks(table)
+    lists = join._lists(join._prefixes(table, ranks, 75), 75).checkpoint()
+    near = join._near_in_list(lists, 75).checkpoint()
+    joined = components(join._verify(table, near, 75), "a", "b").checkpoint()
+    assert near.count() < 10 * len(texts) and join._still_apart(lists, joined, 75).count() < 10 * len(texts)

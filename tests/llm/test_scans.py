@@ -140,3 +140,27 @@ def test_items_without_spaces_are_searched(spark):
     docs = spark.createDataFrame([(i, f"前文。{x}？后文 {i}") for i, x in enumerate(items)], "doc_id long, text string")
     assert {(r.doc_id, r.item) for r in find_leaks(docs, bench).collect()} == {(i, i) for i in range(5)}
     assert [r.doc_id for r in without_leaks(docs, bench).orderBy("doc_id").collect()] == [5, 6]
+
+
+def test_long_text_full_of_licenses(spark):
+    """5 MB; every mention is found, the bare name inside it is not."""
+    import time
+    text = "under the mit license and more words " * 140_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    row = scan_licenses(docs).selectExpr("size(phrases) AS phrases", "size(detections) AS found",
+                                         "element_at(detections, -1) AS last").first()
+    assert (row.phrases, row.found, row.last.word, row.last.label) == (140_000, 140_000, 139_999 * 7, "mit")
+    assert time.monotonic() - started < 60
+
+
+def test_detections_inside_others_are_dropped():
+    from tickbook.llm.license_scan import Rule, _resolve
+    draw = random.Random(4)
+    for _ in range(300):
+        found = [(p := draw.randrange(3), -draw.randint(1, 12), draw.randrange(30), Rule(p, str(i), 1.0, None)) for i in range(25)]
+        taken = []
+        for _, size, start, rule in sorted(found, key=lambda x: (x[0], x[1], x[2], x[3].label)):
+            if not any(a <= start and start - size <= b for a, b, _ in taken):
+                taken.append((start, start - size, rule))
+        assert _resolve(found) == sorted(taken, key=lambda x: x[:2])

@@ -35,3 +35,25 @@ def test_entries_hold_from_addition_to_removal(spark):
     assert filter_captures(captures.limit(0), changes).count() == 0
     plan = found._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_filter_equals_a_search_of_all_entries(spark):
+    """One host with 100,000 listed paths, bare hosts, and entries that end within a folder's name."""
+    paths = [("spam", f"big.example/p{i}", True, day(1 + i % 9)) for i in range(100_000)]
+    more = [("adult", "big.example/p7", True, day(2)), ("adult", "big.example/p7", False, day(4)), ("spam", "sub.big.example", True, day(3)),
+            ("spam", "example/", True, day(5)), ("malware", "bare.example", True, day(2))]
+    urls = ["http://big.example", "http://big.example/p7", "http://big.example/p77/x?q", "http://a.sub.big.example", "http://bare.example",
+            "https://bare.example?p7", "http://big.example/", "//x.example/p1", "http://big.example/q", "http:///p7", "big.example/p7"]
+    captures = [(i, url, day(at)) for i, (url, at) in enumerate((u, d) for u in urls for d in (1, 3, 6))]
+    changes = spark.createDataFrame(paths + more, "list_name string, entry string, added boolean, changed_at timestamp")
+    got = {r.page_id: r.matches for r in
+           filter_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), changes).collect()}
+    spans = [tuple(r) for r in validity_intervals(changes).collect()]
+    for i, url, at in captures:
+        rest = url.partition("//")[2] if "//" in url else ""
+        host = rest.split("/")[0].split("?")[0]
+        path = "/" + rest[len(host):].split("?")[0].lstrip("/") if host else "/"
+        want = {f"{name}:{domain}{prefix}" for name, domain, prefix, since, until in spans
+                if host and (host == domain or host.endswith("." + domain)) and path.startswith(prefix)
+                and since <= at and (until is None or at < until)}
+        assert got[i] == sorted(want), url

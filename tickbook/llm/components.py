@@ -12,13 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
-    """Link every ``b`` to the smallest of ``a`` and all that ``a`` is linked with."""
-    least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    joined = links.join(least, "a")
-    return joined.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
-
-
 def components(links: DataFrame, first: str, second: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node that has a link."""
     links = links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b")) \

@@ -69,11 +69,11 @@ def fit_languages(docs: DataFrame, learn: Column, text_col: str = "text", lang_c
     rates = docs.sparkSession.createDataFrame(
         [(r["lang"], i, min(1.0, docs_per_language / r["count"])) for i, r in enumerate(counts)],
         "_lang string, _number long, _rate double")
-    sample = (usable.join(F.broadcast(rates), F.col(lang_col) == F.col("_lang"))
-              .where(hashed_below(F.col("_rate"), id_col)).select("_number", text_col))
+    sample = (usable.select(F.col(lang_col).alias("_lang"), F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+              .join(F.broadcast(rates), "_lang").where(hashed_below(F.col("_rate"), "_id")).select("_number", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, "text"):
             grams, first, size, _ = _grams(batch.column(1))
             langs = batch.column(0).to_numpy().astype(np.uint64)
             where = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())

@@ -10,9 +10,11 @@ bare mention.  ``PHRASES`` are reported wherever they stand, never dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -62,10 +64,16 @@ def rules() -> dict[bytes, list[Rule]]:
 def _resolve(found: list[tuple[int, int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     """Drop detections inside one of higher priority, or of the same and longer."""
     taken: list[tuple[int, int, Rule]] = []
+    starts: list[int] = []  # of the taken detections that lie in no other; their ends are in order, too
+    ends: list[int] = []
     for _, size, start, rule in sorted(found, key=lambda x: (x[0], x[1], x[2], x[3].label)):
         end = start - size
-        if not any(a <= start and end <= b for a, b, _ in taken):
-            taken.append((start, end, rule))
+        at = bisect_right(starts, start)
+        if at and end <= ends[at - 1]:
+            continue
+        taken.append((start, end, rule))
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:max(first, last)], ends[first:max(first, last)] = [start], [end]
     return sorted(taken, key=lambda x: x[:2])
 
 
@@ -75,14 +83,15 @@ def _scan(text: str | None, by_keyword: dict[bytes, list[Rule]], phrases: list[t
     if not present:
         return len(words), [], []
     line = b" " + b" ".join(words) + b" "
-    word_at = lambda position: line.count(b" ", 0, position) - 1
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    word_at = lambda position: int(np.searchsorted(spaces, position)) - 1
     places = [{"label": label, "word": word_at(m.start())} for label, p in phrases for m in p.finditer(line)]
     found = []
     for rule in (rule for keyword in present for rule in by_keyword[keyword]):
         for m in rule.pattern.finditer(line):
             start, end = m.span("name" if rule.pattern.groups else 0)
             found.append((rule.priority, start - end, start, rule))
-    detections = [{"label": rule.label, "word": word_at(a), "words": line.count(b" ", a, b) + 1,
+    detections = [{"label": rule.label, "word": word_at(a), "words": word_at(b) - word_at(a) + 1,
                    "confidence": rule.confidence} for a, b, rule in _resolve(found)]
     return len(words), sorted(places, key=lambda x: x["word"]), detections
 

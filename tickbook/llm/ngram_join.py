@@ -14,7 +14,9 @@ first few of each (their prefixes).  The join therefore
 4. expands the remaining groups to their classes and verifies the sets.
 
 Groups that share a shingle are not all paired: first each is verified against
-the smallest and the preceding one of its list.  Then only pairs that are still in
+the most central one of its list and the preceding one.  Central groups are those whose prefix
+shingles have the longest lists, such as the text that others are edited copies of; copies
+resemble it more than each other.  Then only pairs that are still in
 different components are left to verify, so a group of thousands of near
 copies takes about as many comparisons as it has members, and no link
 between components is lost.
@@ -289,9 +291,9 @@ def _spare(n: Column, m: Column, percent: int) -> Column:
 
 
 def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
-    """For each prefix shingle that several groups share, their classes: ``token, n, place, class``.
+    """For each prefix shingle that several groups share, their classes: ``token, n, place, central, class``.
 
-    ``place`` counts the group's prefix shingles with longer lists.  Classes of one group are a list of their own."""
+    ``place`` counts the group's prefix shingles with longer lists, ``central`` adds up the lengths' logarithms.  Classes of one group are a list of their own."""
     postings = prefixes.where("prefix IS NOT NULL").select("grp", "n", F.explode("prefix").alias("token"))
     of_token = Window.partitionBy("token")
     shared = (postings.withColumns({"low": F.min("grp").over(of_token), "high": F.max("grp").over(of_token),
@@ -302,13 +304,15 @@ def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
     n = F.col("n")
     least = F.least(_spare(n, F.greatest("small", F.ceil(n * percent / 100)), percent),
                     _spare(n, F.least("large", F.floor(n * 100 / percent)), percent))
-    useful = (shared.withColumn("place", (F.row_number().over(longest) - 1).cast("long"))
+    useful = (shared.withColumns({"place": (F.row_number().over(longest) - 1).cast("long"),
+                                  "central": F.sum(F.round(1000 * F.log("length")).cast("long")).over(Window.partitionBy("grp"))})
               .where(F.col("place") >= least - 1)  # sizes in between may round to one less
-              .select("grp", "token", "place"))
+              .select("grp", "token", "place", "central"))
     members = prefixes.select("grp", "n", "class").distinct().checkpoint()
     several = members.groupBy("grp").count().where("count > 1").select("grp")
-    alike = members.join(several, "grp").select(F.col("grp").alias("token"), "n", F.col("n").alias("place"), "class")
-    return useful.join(members, "grp").select("token", "n", "place", "class").unionByName(alike)
+    alike = members.join(several, "grp").select(F.col("grp").alias("token"), "n", F.col("n").alias("place"),
+                                               F.lit(0).cast("long").alias("central"), "class")
+    return useful.join(members, "grp").select("token", "n", "place", "central", "class").unionByName(alike)
 
 
 def _may_match(percent: int) -> Column:
@@ -323,8 +327,8 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def _near_in_list(lists: DataFrame, percent: int) -> DataFrame:
-    """Each entry with the first of its list and the one before it."""
-    order = Window.partitionBy("token").orderBy(F.desc("place"), "n", "class")
+    """Each entry with the most central of its list and the one before it in that order."""
+    order = Window.partitionBy("token").orderBy(F.desc("central"), "n", "class")
     entry = F.struct(F.col("n").alias("m"), F.col("place").alias("at"), F.col("class").alias("other"))
     near = lists.withColumn("near", F.array(F.first(entry).over(order), F.lag(entry).over(order)))
     return _pairs(near.select("n", "place", "class", F.inline("near")).where(_may_match(percent)))

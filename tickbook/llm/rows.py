@@ -29,7 +29,7 @@ def with_row_key(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
     """
     name = free_name(docs, "row_key")
     try:
-        place = F.struct(F.col(id_col).alias("id"), F.col("_metadata.file_name").alias("file"),
+        place = F.struct(F.col(id_col).alias("id"), F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.row_index").alias("at"))
         return docs.withColumn(name, place), name
     except AnalysisException:

@@ -21,6 +21,9 @@ from tickbook.llm.textops import small_batches, words
 #: Letters, digits and all characters beyond ASCII make up terms.
 _TERM = np.array([c >= 128 or 48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122 for c in range(256)])
 _COARSE = 20
+#: A term is let in when its documents' labels are so many standard errors from their scores.
+_CLEAR = 4
+_ROUNDS = 12
 
 
 class FactorizationMachine(NamedTuple):
@@ -49,19 +52,38 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(32)).astype(np.uint32), np.repeat(np.arange(len(texts)), np.diff(bounds))
 
 
-def _choose_terms(docs: list[np.ndarray], label: np.ndarray, at_most: int, min_docs: int) -> np.ndarray:
-    """Terms whose share of documents differs most between the classes, in standard errors."""
-    terms, counts = np.unique(np.concatenate(docs), return_counts=True)
-    ones = np.zeros(len(terms))
-    found, n = np.unique(np.concatenate([d for d, y in zip(docs, label) if y]), return_counts=True)
-    ones[np.searchsorted(terms, found)] = n
-    total, positive = len(docs), label.sum()
-    rate = counts / total
-    error = np.sqrt(rate * (1 - rate) * (1 / positive + 1 / (total - positive))) + 1e-9
-    apart = np.abs(ones / positive - (counts - ones) / (total - positive)) / error
-    apart[counts < min_docs] = 0
-    best = np.argsort(-apart, kind="stable")[:at_most]
-    return np.sort(terms[best[apart[best] > 4]])
+def _unexplained(of_term: np.ndarray, of_doc: np.ndarray, terms: int, label: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """For every term how far the labels of its documents stand apart from their scores, in standard errors."""
+    apart = np.bincount(of_term, (label - score)[of_doc], terms)
+    return np.abs(apart) / np.sqrt(np.bincount(of_term, (score * (1 - score))[of_doc], terms) + 1e-9)
+
+
+def _train(of_doc: np.ndarray, found: np.ndarray, label: np.ndarray, min_docs: int, rank: int, steps: int,
+           penalty: float) -> FactorizationMachine:
+    """Let in all terms that explain what the machine so far doesn't, until there are no more.
+
+    A group's name that is harmless alone explains nothing at first; once insults are known, it tells
+    which of their documents are toxic."""
+    terms, of_term, count = np.unique(found, return_inverse=True, return_counts=True)
+    chosen, score = np.zeros(len(terms), bool), np.full(len(label), label.mean())
+    model = _constant(label, rank)
+    for _ in range(_ROUNDS):
+        apart = np.where((count >= min_docs) & ~chosen, _unexplained(of_term, of_doc, len(terms), label, score), 0)
+        new = apart > max(_CLEAR, apart.max() / 2)  # the others may owe their difference to these
+        if not new.any():
+            break
+        chosen |= new
+        present = np.zeros((len(label), chosen.sum()), bool)
+        known = chosen[of_term]
+        present[of_doc[known], (np.cumsum(chosen) - 1)[of_term[known]]] = True
+        model = FactorizationMachine(terms[chosen], *_fit(present, label, rank, steps, penalty))
+        score = np.concatenate([model.score(part.astype(float)) for part in np.array_split(present, 1 + len(label) // 4096)])
+    return model
+
+
+def _constant(label: np.ndarray, rank: int) -> FactorizationMachine:
+    rate = float(label.mean()) if len(label) else 0.5
+    return FactorizationMachine(np.zeros(0, np.uint32), float(np.log((rate + 1e-3) / (1 - rate + 1e-3))), np.zeros(0), np.zeros((0, rank)))
 
 
 def _fit(present: np.ndarray, label: np.ndarray, rank: int, steps: int, penalty: float) -> tuple:
@@ -89,12 +111,12 @@ def _fit(present: np.ndarray, label: np.ndarray, rank: int, steps: int, penalty:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic", id_col: str = "doc_id",
-                 text_col: str = "text", sample_size: int = 16_000, max_terms: int = 512, min_docs: int = 5,
+                 text_col: str = "text", sample_size: int = 16_000, min_docs: int = 5,
                  rank: int = 4, steps: int = 300, penalty: float = 1e-5) -> FactorizationMachine:
     """Train on about ``sample_size`` labelled documents whose ids meet ``learn``.
 
-    Terms in fewer than ``min_docs`` of them, and those that tell the classes
-    apart no better than chance, are left out.  Without labels of both classes
+    Terms in fewer than ``min_docs`` of them, and those that neither alone nor together with
+    others tell the classes apart better than chance, are left out.  Without labels of both classes
     every text gets the same score.
     """
     sample = labelled_sample(docs, labels, label, learn, id_col, text_col, sample_size)
@@ -112,13 +134,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str =
     rows = sample.mapInArrow(terms, "terms binary, label double").toArrow()
     label_of = rows.column("label").to_numpy()
     if not 0 < label_of.sum() < len(label_of):
-        rate = float(label_of.mean()) if len(label_of) else 0.5
-        bias = float(np.log((rate + 1e-3) / (1 - rate + 1e-3)))
-        return FactorizationMachine(np.zeros(0, np.uint32), bias, np.zeros(0), np.zeros((0, rank)))
+        return _constant(label_of, rank)
     by_doc = [np.frombuffer(x.as_buffer(), "<u4") for chunk in rows.column("terms").chunks for x in chunk]
-    chosen = _choose_terms(by_doc, label_of, max_terms, min_docs)
-    present = np.stack([np.isin(chosen, d, assume_unique=True) for d in by_doc])
-    return FactorizationMachine(chosen, *_fit(present, label_of, rank, steps, penalty))
+    of_doc = np.repeat(np.arange(len(by_doc)), [len(x) for x in by_doc])
+    return _train(of_doc, np.concatenate(by_doc), label_of, min_docs, rank, steps, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id",

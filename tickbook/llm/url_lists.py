@@ -5,10 +5,10 @@ intervals.  Every capture is then held against the entries that were active at i
 time: an as-of join.  An entry is a domain, which covers its subdomains, with an
 optional path prefix.
 
-Lists meet hosts, not captures: each distinct host is looked up once, under
-itself and its parent domains, and takes its intervals back to its captures in
-one array.  A host with very many captures is therefore one lookup, and the join
-never multiplies captures.
+Lists meet pages, not captures: each distinct host and path is looked up once, under
+the host and its parent domains and under those beginnings of the path that are as long as some entry.
+Only the intervals of entries that cover a page travel back to its captures, so neither a page with very many
+captures nor a domain with very many entries is a burden.
 """
 
 from __future__ import annotations
@@ -65,17 +65,19 @@ def filter_captures(captures: DataFrame, changes: DataFrame, id_col: str = "page
     columns are ignored.
     """
     seen = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).alias("fetched_at"),
-                           host_of(F.col(url_col)).alias("host"))
-    entry = F.struct("valid_from", "valid_to", "path", F.concat("list_name", F.lit(":"), "domain", "path").alias("name"))
-    by_host = (seen.select("host").where("host IS NOT NULL").distinct()
-               .select("host", F.explode(_parents(F.col("host"))).alias("domain"))
-               .join(validity_intervals(changes), "domain")
-               .groupBy("host").agg(F.collect_list(entry).alias("entries")))
-    path = path_of(F.col("url"))
+                           host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("page"))
+    intervals = validity_intervals(changes)
+    lengths = intervals.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
+    begin = F.col("page").substr(F.lit(1), F.col("length"))
+    entry = F.struct("valid_from", "valid_to", F.concat("list_name", F.lit(":"), "domain", "path").alias("name"))
+    covering = (seen.select("host", "page").where("host IS NOT NULL").distinct()
+                .select("host", "page", F.explode(_parents(F.col("host"))).alias("domain")).join(lengths, "domain")
+                .select("host", "page", "domain", F.explode("lengths").alias("length")).where(F.col("length") <= F.length("page"))
+                .select("host", "page", "domain", begin.alias("path")).join(intervals, ["domain", "path"])
+                .groupBy("host", "page").agg(F.collect_list(entry).alias("entries")))
     active = F.filter("entries", lambda e: (e["valid_from"] <= F.col("fetched_at"))
-                      & (e["valid_to"].isNull() | (F.col("fetched_at") < e["valid_to"]))
-                      & path.startswith(e["path"]))
+                      & (e["valid_to"].isNull() | (F.col("fetched_at") < e["valid_to"])))
     names = F.coalesce(F.array_sort(F.array_distinct(F.transform(active, lambda e: e["name"]))),
                        F.array().cast("array<string>"))
-    return (seen.join(by_host, "host", "left").withColumn("matches", names)
+    return (seen.join(covering, ["host", "page"], "left").withColumn("matches", names)
             .select(F.col("id").alias(id_col), "url", "host", "fetched_at", (F.size("matches") > 0).alias("blocked"), "matches"))
