@@ -164,3 +164,17 @@ def test_number_spelling_beside_deeply_nested_members(spark):
     texts = spark.createDataFrame([(deep,), ('{"p":1.00,"s":"{["}',), ('{"p":1.00}',)], "text string")
     found = with_number_tokens(with_json_fields(texts, "text", ["p"]), "text", ["p"])
     assert [r["_json_p_tok"] for r in found.collect()] == ["1.00"] * 3
+
+
+def test_many_brackets_take_no_long_time(spark):
+    """Made-up frames of 1 MB: brackets without end, and 900 levels that end."""
+    import time
+
+    from tickbook.functions.jsoncols import with_json_fields, with_number_tokens
+    deep = "[" * 900 + "]" * 900
+    frames = ['{"p":1.00,"a":' + "[" * 1_000_000, '{"p":1.00,"a":[' + ",".join([deep] * 50) + ']}', '{"p":1.00,"a":[' + "[1]," * 250_000 + "1]}"]
+    started = time.monotonic()
+    texts = spark.createDataFrame([(f,) for f in frames], "text string")
+    found = with_number_tokens(with_json_fields(texts, "text", ["p"]), "text", ["p"]).select("_json_p_tok").collect()
+    assert [r[0] for r in found] == [None, "1.00", "1.00"]
+    assert time.monotonic() - started < 60

@@ -111,7 +111,8 @@ def with_number_tokens(df: DataFrame, text_col: str, keys: Sequence[str]) -> Dat
         same = F.filter(found, lambda t: t.try_cast("double").eqNullSafe(d) | ((t == "NaN") & F.isnan(d)))
         return F.when(d.isNotNull(), F.try_element_at(same, F.lit(-1)))
 
-    flat = df.withColumn(_FLAT, _without_nested(F.col(text_col)))
+    # Text that is no object needs no token; the parser takes at most 1,000 levels, which bounds the passes.
+    flat = df.withColumn(_FLAT, F.when(F.col(IS_OBJECT), _without_nested(F.col(text_col))))
     return flat.select("*", *[token(k).alias(_c(k, "tok")) for k in keys])
 
 
