@@ -1,15 +1,10 @@
 """Price labels and the shape of the physical plans."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from tickbook.functions.labels import money_label, plain_label
-from tickbook.operators.bars import minute_bars
 from tickbook.plans import ingest_jobs, jobs
-from tickbook.plans.dashboards import SYMBOLS
-from tickbook.sources.tables import read_table
 
 
 @pytest.mark.parametrize("x", [42150.125, 2.675, -3.5, 0.005, 1234567.891, 0.0, -0.001, 1e21, 0.125])
@@ -29,18 +24,15 @@ def _formatted(spark, df):
     return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_minute_dashboard_plan(spark, data_dir):
-    tables = f"{data_dir}/sf0.01"
-    scans = r"^\(\d+\) Scan parquet"
-    # The dashboard works on checkpointed bars and never goes back to the trades.
-    above = _formatted(spark, jobs.minute_dashboard(spark, tables))
-    assert not re.findall(scans, above, re.M) and "PythonUDF" not in above
-    bars = minute_bars(read_table(spark, tables, "mart_trades"), jobs.REPLAY_AS_OF, 24, SYMBOLS)
-    formatted = _formatted(spark, bars)
-    assert len(re.findall(scans, formatted, re.M)) == 1
-    assert "PushedFilters: [IsNotNull(trade_time), GreaterThanOrEqual(trade_time" in formatted
-    assert "ReadSchema: struct<symbol:string,price:double,trade_time:timestamp>" in formatted
-    assert "PythonUDF" not in formatted and "ArrowEvalPython" not in formatted
+@pytest.mark.parametrize("job", [jobs.minute_dashboard, jobs.moving_avg_shared_buckets, jobs.moving_avg_per_symbol, jobs.moving_avg_span])
+def test_averages_read_the_trades_once(spark, data_dir, job):
+    """Positions and averages both need the bars; they share one scan and one shuffle."""
+    result = job(spark, f"{data_dir}/sf0.01")
+    assert "ExistingRDD" not in _formatted(spark, result) and "PythonUDF" not in _formatted(spark, result)
+    result.collect()
+    ran = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("FileScan parquet") == 1
+    assert "PushedFilters: [IsNotNull(trade_time), GreaterThanOrEqual(trade_time" in ran
 
 
 def test_classification_stays_in_generated_code(spark, data_dir):

@@ -15,15 +15,16 @@ result while keeping every task bounded:
    dropped.
 
 Each task holds at most one block or one chunk (plus ``n-1`` copied rows),
-regardless of how long the series is.  The input (bars, not trades) is
-checkpointed to the shared folder, so the source is read once.
+regardless of how long the series is.  The input (bars, not trades) is used
+twice; both uses share the shuffle that made it, so the source is read once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _DAY_SECONDS = 86_400
@@ -34,41 +35,42 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order_col: str, value_cols:
                  chunk_rows: int = 8192, block_seconds: int = _DAY_SECONDS) -> DataFrame:
     """Add the mean of each value over the current and ``rows - 1`` preceding rows.
 
-    ``order_col`` must be a TIMESTAMP that is unique within ``keys``.  NULL
+    ``order_col`` must be a TIMESTAMP that is unique within ``keys``.  Pass only columns that
+    the result needs: then the rows are computed once.  NULL
     values are skipped (the mean is NULL when the whole frame is NULL); a NaN
     in the frame makes the mean NaN.  Output columns default to ``<value>_ma``.
     """
+    out_cols = list(out_cols) if out_cols else [f"{c}_ma" for c in value_cols]
+    return over_last_rows(df, keys, order_col, rows, lambda frame: [
+        F.avg(c).over(frame).alias(o) for c, o in zip(value_cols, out_cols)], chunk_rows, block_seconds)
+
+
+def over_last_rows(df: DataFrame, keys: Sequence[str], order_col: str, rows: int,
+                   measures: Callable[[WindowSpec], list[Column]],
+                   chunk_rows: int = 8192, block_seconds: int = _DAY_SECONDS) -> DataFrame:
+    """Add ``measures`` taken over the current and ``rows - 1`` preceding rows (see :func:`rolling_mean`)."""
     if rows < 1:
         raise ValueError("rows must be at least 1")
     keys = list(keys)
-    out_cols = list(out_cols) if out_cols else [f"{c}_ma" for c in value_cols]
     chunk_rows = max(chunk_rows, rows)
-
-    if not df.isStreaming:
-        # The rows are read twice below (block counts, then positions); a
-        # reliable checkpoint in the shared folder computes them once and
-        # cuts the lineage back to the source.
-        from tickbook.session import shared_dir
-        shared_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
     blk = F.floor(F.unix_seconds(F.col(order_col)) / block_seconds)
     tagged = df.withColumn("_blk", blk)
 
-    # Counting a struct of the value columns (never NULL, so a plain row count)
-    # keeps the counted plan identical to the main one, so a shuffle feeding
-    # both is computed once and reused instead of re-reading the source.
-    block_counts = tagged.groupBy(*keys, "_blk").agg(
-        F.count(F.struct(*value_cols)).alias("_n"))
+    # The count looks at all columns (the condition always holds) and the join compares
+    # null-safely.  So no column is pruned and no filter is added on one side only: both
+    # sides start with the same shuffle, which is then computed once.
+    every_row = F.xxhash64(*df.columns) >= F.lit(-2 ** 63)
+    block_counts = tagged.groupBy(*keys, "_blk").agg(F.count_if(every_row).alias("_n"))
     offsets = block_counts.withColumn(
         "_start",
         F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy("_blk")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
+    ).select("_start", *[F.col(c).alias(f"_of{c}") for c in [*keys, "_blk"]])
 
-    pos = (tagged.join(offsets, on=[*keys, "_blk"], how="left")
+    pos = (tagged.join(offsets, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in [*keys, "_blk"]]))
            .withColumn("_pos", F.col("_start") - 1
                        + F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order_col)))
-           .drop("_start", "_blk"))
+           .drop("_start", "_blk", *[f"_of{c}" for c in [*keys, "_blk"]]))
 
     chunk = F.floor(F.col("_pos") / chunk_rows)
     tail = F.pmod(F.col("_pos"), F.lit(chunk_rows)) >= chunk_rows - (rows - 1)
@@ -77,5 +79,5 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order_col: str, value_cols:
               .withColumn("_own", F.col("_chunk") == chunk))
 
     frame = Window.partitionBy(*keys, "_chunk").orderBy("_pos").rowsBetween(-(rows - 1), 0)
-    out = spread.select("*", *[F.avg(c).over(frame).alias(o) for c, o in zip(value_cols, out_cols)])
+    out = spread.select("*", *measures(frame))
     return out.where("_own").drop("_chunk", "_own", "_pos")

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.operators.align import add_spreads, align_left, complete_rows, wide_by_minute, zero_fill
 from tickbook.operators.bars import minute_bars, pivot_bucket_prices
 from tickbook.operators.counts import attach_scalars, recent_counts
-from tickbook.operators.rolling import rolling_mean
+from tickbook.operators.rolling import over_last_rows, rolling_mean
 from tickbook.schemas import MINUTE_DASHBOARD, TEN_SECOND_DASHBOARD, conform
 
 BASE = "BTCUSDT"
@@ -35,11 +35,11 @@ def symbol_moving_averages(trades: DataFrame, as_of=None, lookback_hours: float
                            frame_rows: int = 60, symbols: Sequence[str] | None = None) -> DataFrame:
     """Minute bars per symbol with the mean of the symbol's own last ``frame_rows`` bars.
 
-    Returns ``symbol, minute, price, ma, trades``.  Averages are taken before any
+    Returns ``symbol, minute, price, ma``.  Averages are taken before any
     alignment with other symbols, so a minute that is later dropped for a
     missing symbol still feeds the others' averages.
     """
-    bars = minute_bars(trades, as_of, lookback_hours, symbols)
+    bars = minute_bars(trades, as_of, lookback_hours, symbols).select("symbol", "minute", "price")
     return rolling_mean(bars, ["symbol"], "minute", ["price"], frame_rows, out_cols=["ma"])
 
 
@@ -53,12 +53,10 @@ def moving_average_span(trades: DataFrame, as_of=None, lookback_hours: float = 2
     the current one, inclusive.
     """
     bars = minute_bars(trades, as_of, lookback_hours)
-    frame = Window.partitionBy("symbol").orderBy("minute").rowsBetween(-(frame_rows - 1), 0)
-    first = F.min("minute").over(frame)
-    return bars.select(
-        "symbol", "minute", F.avg("price").over(frame).alias("ma"),
-        F.count(F.lit(1)).over(frame).alias("bars"),
-        ((F.unix_seconds(F.col("minute")) - F.unix_seconds(first)) / 60 + 1).cast("bigint").alias("span_minutes"))
+    found = over_last_rows(bars.select("symbol", "minute", "price"), ["symbol"], "minute", frame_rows, lambda frame: [
+        F.avg("price").over(frame).alias("ma"), F.count(F.lit(1)).over(frame).alias("bars"), F.min("minute").over(frame).alias("first")])
+    minutes = (F.unix_seconds("minute") - F.unix_seconds("first")) / 60 + 1
+    return found.select("symbol", "minute", "ma", "bars", minutes.cast("bigint").alias("span_minutes"))
 
 
 def aligned_minutes(trades: DataFrame, as_of=None, lookback_hours: float = 24,
@@ -101,7 +99,7 @@ def minute_dashboard_from_bars(bars: DataFrame, lookback_hours: float = 24, miss
     The bars must already be limited to the lookback; other symbols are
     ignored.  Used directly by serving jobs that keep merged bars.
     """
-    bars = bars.where(F.col("symbol").isin(list(SYMBOLS)))
+    bars = bars.where(F.col("symbol").isin(list(SYMBOLS))).select("symbol", "minute", "price")
     ma = rolling_mean(bars, ["symbol"], "minute", ["price"], frame_rows, out_cols=["ma"])
     wide = wide_by_minute(ma, SYMBOLS, NAMES)
     if missing == "drop":
