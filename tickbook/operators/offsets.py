@@ -10,10 +10,11 @@ def resume_points(commits: DataFrame) -> DataFrame:
     """Per group and partition, the offset of the latest commit.
 
     Latest by ``committed_at``; ties go to the larger offset.  A later commit
-    with a lower offset (a rebalance) still wins.  ``max_by`` is a partial
+    with a lower offset (a rebalance) still wins.  A commit that names no
+    partition or offset says nothing about any.  ``max_by`` is a partial
     aggregate, so a busy group does not gather its commits in one task.
     """
-    latest = F.max_by(F.col("committed_offset"), F.struct("committed_at", "committed_offset"))
+    latest = F.max_by(F.col("committed_offset"), F.when(F.col("committed_offset").isNotNull(), F.struct("committed_at", "committed_offset")))
     return commits.groupBy("group_name", "topic_partition").agg(latest.alias("resume_offset"))
 
 
@@ -25,7 +26,8 @@ def _with_groups(messages: DataFrame, commits: DataFrame) -> DataFrame:
     map, so no message is shuffled to find its resume point.
     """
     points = resume_points(commits).groupBy("group_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("topic_partition", "resume_offset"))).alias("offsets"))
+        F.map_from_entries(F.filter(F.collect_list(F.struct("topic_partition", "resume_offset")),
+                                    lambda p: p["topic_partition"].isNotNull())).alias("offsets"))
     groups = points.agg(F.sort_array(F.collect_list(F.struct("group_name", F.map_entries("offsets").alias("offsets"))))
                         .alias("g")).scalar()
     each = messages.withColumn("_group", F.explode(groups))
