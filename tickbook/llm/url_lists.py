@@ -67,14 +67,15 @@ def filter_captures(captures: DataFrame, changes: DataFrame, id_col: str = "page
     seen = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).alias("fetched_at"),
                            host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("page"))
     intervals = validity_intervals(changes)
+    entry = F.struct("valid_from", "valid_to", F.concat("list_name", F.lit(":"), "domain", "path").alias("name"))
+    by_entry = intervals.groupBy("domain", "path").agg(F.collect_list(entry).alias("entries"))  # one row, however often it changed
     lengths = intervals.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
     begin = F.col("page").substr(F.lit(1), F.col("length"))
-    entry = F.struct("valid_from", "valid_to", F.concat("list_name", F.lit(":"), "domain", "path").alias("name"))
     covering = (seen.select("host", "page").where("host IS NOT NULL").distinct()
                 .select("host", "page", F.explode(_parents(F.col("host"))).alias("domain")).join(lengths, "domain")
                 .select("host", "page", "domain", F.explode("lengths").alias("length")).where(F.col("length") <= F.length("page"))
-                .select("host", "page", "domain", begin.alias("path")).join(intervals, ["domain", "path"])
-                .groupBy("host", "page").agg(F.collect_list(entry).alias("entries")))
+                .select("host", "page", "domain", begin.alias("path")).join(by_entry, ["domain", "path"])
+                .groupBy("host", "page").agg(F.flatten(F.collect_list("entries")).alias("entries")))
     active = F.filter("entries", lambda e: (e["valid_from"] <= F.col("fetched_at"))
                       & (e["valid_to"].isNull() | (F.col("fetched_at") < e["valid_to"])))
     names = F.coalesce(F.array_sort(F.array_distinct(F.transform(active, lambda e: e["name"]))),
