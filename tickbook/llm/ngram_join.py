@@ -274,7 +274,10 @@ def _merge(joined: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def one_of_similar(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all columns, without those whose component has one of smaller id."""
+    """The documents, with all columns, without those whose component has one of smaller id.
+
+    Null and empty texts all stay; of repeated rows with a text one stays; an empty table stays empty.
+    """
     keyed, key = with_row_key(docs, id_col)
     groups = similar_documents(keyed, percent, key, text_col)
     return keyed.join(groups.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi").drop(key)

@@ -87,7 +87,10 @@ def _choose(done: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document, with all its columns, of each group of equal texts."""
+    """One document, with all its columns, of each group of equal texts.
+
+    Null and empty texts equal each other; of repeated rows one stays; an empty table stays empty.
+    """
     keyed, key = with_row_key(docs, id_col)
     kept = exact_groups(keyed, key, text_col).where("kept").select(key)
     return keyed.join(kept, key, "left_semi").drop(key)

@@ -41,7 +41,8 @@ def with_row_key(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
 def keep_rows(docs: DataFrame, text_col: str, keep: Callable[[], Callable[[pa.Array], list[bool]]]) -> DataFrame:
     """The rows, with all their columns, for whose texts a test holds.
 
-    ``keep`` is called once in each task and returns the test of a batch of texts.
+    ``keep`` is called once in each task and returns the test of a batch of texts, which
+    may hold nulls.  Repeated rows are tested alike; an empty table stays empty.
     """
     at = docs.columns.index(text_col)
 
