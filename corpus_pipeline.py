@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept, is written as
 Parquet and read again for the next one.  All but the last keep the columns of
 the documents; the last gives the packed pieces with their token ids.
+
+A null text counts as empty in every stage, and an empty table gives an empty
+one.  Repeated rows are judged alike by the filters; of equal texts, one row stays.  Other
+columns may be null and have any name; they pass through unchanged until the last stage.
 """
 
 from __future__ import annotations
