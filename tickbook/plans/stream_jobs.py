@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickbook.functions.timecols import utc_date
 from tickbook.operators import ingest
+from tickbook.operators.offsets import consumer_lag
 from tickbook.plans import dashboards as dash
 from tickbook.plans.jobs import REPLAY_AS_OF
 from tickbook.schemas import EXACT_TRADES, MINUTE_DASHBOARD, REJECTS, TEN_SECOND_DASHBOARD
@@ -30,6 +31,7 @@ from tickbook.streaming import frames as frame_streams
 from tickbook.streaming import serving, topic
 from tickbook.streaming.common import AVAILABLE_NOW
 from tickbook.streaming.compaction import compact_store, sum_by
+from tickbook.streaming.progress import GroupProgress, ensure_commits_table
 
 
 def new_stores(spark: SparkSession, root: str) -> tuple[str, str, str]:
@@ -70,6 +72,23 @@ def fan_out_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trades_by_symbol(lake=spark.table(lake), mart=spark.table(mart))
 
 
+def topic_stream_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the lake and the mart stream are behind the topic, by the offsets that they recorded themselves.
+
+    Both run until nothing is left, so a lag above 0 means messages that a stream never read.
+    """
+    root = run_dir(spark, "stream-lag")
+    mart, _, lake = new_stores(spark, root)
+    commits = lake.replace("lake_trades", "offset_commits")
+    ensure_commits_table(spark, commits, f"{root}/offset_commits")
+    queries = [feed(stream_table(spark, tables_dir, "trade_messages"), table, f"{root}/checkpoints/{group}", AVAILABLE_NOW,
+                    progress=GroupProgress(commits, group))
+               for group, feed, table in (("archive-lake", topic.archive_to_lake, lake), ("mart-loader", topic.load_to_mart, mart))]
+    for query in queries:
+        query.awaitTermination()
+    return consumer_lag(read_table(spark, tables_dir, "trade_messages"), spark.table(commits))
+
+
 def _after_first_trigger(query: StreamingQuery) -> None:
     """Stop a query on a processing-time trigger once the first trigger has run, whatever that takes."""
     while not (query.recentProgress and not query.status["isTriggerActive"]):

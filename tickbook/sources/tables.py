@@ -22,12 +22,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int = 1000) -> DataFrame:
+#: Stored bytes of one streaming batch: about a thousand scan tasks of 128 MB.
+BATCH_BYTES = 128 << 30
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Streaming read of a stored table: every file present, then new files.
 
-    A batch takes at most ``max_files_per_trigger`` files, so the first read of a
-    large table is many batches of bounded size.
+    A batch takes files up to ``max_bytes_per_trigger`` in total, and at least one, so the
+    first read of a large table is many batches of like size, however its files are cut.
 
     A table stored as a single file is addressed through a glob, which the
     file source accepts where it refuses a plain file path.
@@ -35,5 +38,5 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     path = table_path(tables_dir, name)
     if not path_is_dir(spark, path):
         path = path + "*"
-    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return (spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
             .parquet(path))
