@@ -81,3 +81,29 @@ def over_last_rows(df: DataFrame, keys: Sequence[str], order_col: str, rows: int
     frame = Window.partitionBy(*keys, "_chunk").orderBy("_pos").rowsBetween(-(rows - 1), 0)
     out = spread.select("*", *measures(frame))
     return out.where("_own").drop("_chunk", "_own", "_pos")
+
+
+def changed_means(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str], rows: int,
+                  changed: str, out_cols: Sequence[str] | None = None, block_seconds: int = _DAY_SECONDS) -> DataFrame:
+    """The rows of :func:`rolling_mean` whose frame holds a row with the boolean ``changed`` set, and no others.
+
+    With them, stored averages are brought up to date after late values: one changed row
+    gives at most ``rows`` averages.  Row counts per series and time block show which blocks lie
+    within a frame of a change; only the rows of these blocks are shuffled and averaged.
+    """
+    out_cols = list(out_cols) if out_cols else [f"{c}_ma" for c in value_cols]
+    keys, reach = list(keys), rows - 1
+    tagged = df.withColumn("_blk", F.floor(F.unix_seconds(F.col(order_col)) / block_seconds))
+    series = Window.partitionBy(*keys).orderBy("_blk")
+    blocks = (tagged.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"), F.bool_or(changed).alias("_hit"))
+              .withColumn("_end", F.sum("_n").over(series)).withColumn("_start", F.col("_end") - F.col("_n")))
+    hit_before = F.max(F.when(F.col("_hit"), F.col("_end"))).over(series)
+    hit_after = F.min(F.when(F.col("_hit"), F.col("_start"))).over(series.rowsBetween(0, Window.unboundedFollowing))
+    near = (blocks.select("*", hit_before.alias("_before"), hit_after.alias("_after"))
+            .where((F.col("_start") < F.col("_before") + reach) | (F.col("_end") > F.col("_after") - reach))
+            .select(*[F.col(c).alias(f"_of{c}") for c in [*keys, "_blk"]]))
+    same_block = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in [*keys, "_blk"]])
+    found = over_last_rows(tagged.join(near, same_block, "left_semi").drop("_blk"), keys, order_col, rows, lambda frame: [
+        *[F.avg(c).over(frame).alias(o) for c, o in zip(value_cols, out_cols)],
+        F.bool_or(changed).over(frame).alias("_touched")])
+    return found.where("_touched").drop("_touched")

@@ -28,7 +28,7 @@ from tickbook.sources.storage import ensure_trade_tables
 from tickbook.sources.tables import read_table, stream_table
 from tickbook.streaming import bars as bar_streams
 from tickbook.streaming import frames as frame_streams
-from tickbook.streaming import serving, topic
+from tickbook.streaming import averages, serving, topic
 from tickbook.streaming.common import AVAILABLE_NOW
 from tickbook.streaming.compaction import compact_store, sum_by
 from tickbook.streaming.progress import GroupProgress, ensure_commits_table
@@ -216,6 +216,18 @@ def serve_ten_second_dashboard(spark: SparkSession, tables_dir: str, as_of=REPLA
     return serving.read_serving(spark, f"{root}/serving", TEN_SECOND_DASHBOARD)
 
 
+def streaming_moving_avg(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, lookback_hours: float = 24) -> DataFrame:
+    """Each symbol's 60-bar moving average, kept by a stream that recomputes only what new trades change.
+
+    The lookback should start at a full minute.
+    """
+    root = run_dir(spark, "moving-averages")
+    since = serving.lookback_start(as_of, lookback_hours)
+    averages.keep_averages(stream_table(spark, tables_dir, "mart_trades"), root, f"{root}/checkpoint", since,
+                           trigger=AVAILABLE_NOW, wait=True)
+    return averages.current_averages(spark, root, since())
+
+
 def streaming_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "minute-bars")
     bar_streams.stream_partials(stream_table(spark, tables_dir, "mart_trades"),
