@@ -126,4 +126,6 @@ def test_many_edited_copies_take_few_comparisons(spark):
     lists = join._lists(join._prefixes(table, ranks, 75), 75).checkpoint()
     near = join._near_in_list(lists, 75).checkpoint()
     joined = components(join._verify(table, near, 75), "a", "b").checkpoint()
-    assert near.count() < 10 * len(texts) and join._still_apart(lists, joined, 75).count() < 10 * len(texts)
+    classes = join._describe(table, ranks).select("class", *join._PARITY).distinct()
+    left = join._still_apart(lists, joined, classes, 75).count()
+    assert near.count() < 10 * len(texts) and left < 4 * len(texts)

@@ -25,6 +25,7 @@ between components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ _FACTORS = mix(np.arange(1, SHINGLE + 2, dtype=np.uint64)) | np.uint64(1)
 _CELL_BITS = 22
 _CELLS = 1 << _CELL_BITS
 _BLOCK = 1 << 16
+_PARITY = [f"parity{i}" for i in range(8)]  # of a set's shingles in 512 cells, 64 cells a column
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +131,7 @@ def _digest(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def _describe(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Per document its set's size, class, and counts of shingles by their last byte."""
+    """Per document its set's size, class, counts of shingles by their last byte, and parities in smaller cells."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             values, bounds = _sets(batch.column(1), ranks)
@@ -137,13 +139,17 @@ def _describe(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             doc = np.repeat(np.arange(len(size)), size)
             counts = np.bincount(doc * 256 + (values & np.uint64(255)).astype(np.int64), minlength=256 * len(size))
             data = np.minimum(counts, 255).astype(np.uint8).tobytes()
+            cells = 64 * len(_PARITY)
+            odd = np.bincount(doc * cells + (values % np.uint64(cells)).astype(np.int64), minlength=cells * len(size)) & 1
+            parity = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, len(_PARITY))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size), pa.array(_digest(values, bounds[:-1], bounds[1:])),
-                 pa.array([data[i:i + 256] for i in range(0, len(data), 256)], pa.binary())],
-                names=["id", "n", "class", "counts"])
+                 pa.array([data[i:i + 256] for i in range(0, len(data), 256)], pa.binary()),
+                 *(pa.array(column) for column in parity.T)],
+                names=["id", "n", "class", "counts", *_PARITY])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {id_type}, n long, class long, counts binary")
+    return docs.mapInArrow(run, f"id {id_type}, n long, class long, counts binary, " + ", ".join(f"{c} long" for c in _PARITY))
 
 
 def _prefixes(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
@@ -242,12 +248,12 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ranks = _frequency_ranks(texts)
     described = _describe(texts, ranks).checkpoint()
-    classes = described.where("n > 0").select("class", "n", "counts").distinct()
+    classes = described.where("n > 0").select("class", "n", "counts", *_PARITY).distinct()
     lists = _lists(_prefixes(texts, ranks, percent), percent).checkpoint()
 
     near = _worth_verifying(_near_in_list(lists, percent), classes, percent).checkpoint()
     joined = components(_verify(texts, near, percent), "a", "b").checkpoint()
-    left = _worth_verifying(_still_apart(lists, joined, percent), classes, percent).join(near, ["a", "b"], "left_anti")
+    left = _worth_verifying(_still_apart(lists, joined, classes, percent), classes, percent).join(near, ["a", "b"], "left_anti")
     whole = _merge(joined, _verify(texts, left.checkpoint(), percent))
 
     labelled = described.select("id", "n", "class").join(whole.withColumnRenamed("node", "class"), "class", "left") \
@@ -337,13 +343,25 @@ def _near_in_list(lists: DataFrame, percent: int) -> DataFrame:
     return _pairs(near.select("n", "place", "class", F.inline("near")).where(_may_match(percent)))
 
 
-def _still_apart(lists: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a list's entries that can match and are in different components so far."""
+def _few_differences(percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can be linked by their parities.
+
+    Each cell of different parity holds a shingle that only one set has.  Linked sets
+    have at most ``(100 - percent) / (100 + percent)`` of their shingles on one side only."""
+    differ = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in _PARITY])
+    return differ * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
+
+
+def _still_apart(lists: DataFrame, joined: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a list's entries that can match and are in different components so far.
+
+    Many texts may share a passage and little else; their parities keep them from being paired."""
     placed = lists.join(joined.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
     spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("token")
-    left = placed.join(spread, "token").checkpoint()
+    left = placed.join(spread, "token").join(classes.select("class", *_PARITY), "class").checkpoint()
     right = left.select("token", F.col("n").alias("m"), F.col("place").alias("at"), F.col("class").alias("other"),
-                        F.col("component").alias("beyond"))
-    return _pairs(left.join(right, "token").where((F.col("component") < F.col("beyond")) & _may_match(percent)))
+                        F.col("component").alias("beyond"), *[F.col(c).alias(f"other_{c}") for c in _PARITY])
+    return _pairs(left.join(right, "token").where(
+        (F.col("component") < F.col("beyond")) & _may_match(percent) & _few_differences(percent)))
