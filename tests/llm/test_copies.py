@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -71,6 +72,18 @@ def test_near_copies(docs):
     assert got == near_components(texts)
 
 
+def test_near_copies_leave_no_shuffle_files(spark, odd_docs):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {str(f) for f in disk.getAllFiles().mkString(" ").split() if "/shuffle_" in f}
+    before = shuffled()
+    found = similar_documents(odd_docs)
+    until = time.monotonic() + 10  # files are deleted in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert found.count() == found.count() == odd_docs.count()
+
+
 def test_chain_of_near_copies_is_one_component(spark):
     """Each text differs from the next by two words, the first from the last by all."""
     words = [f"v{i}" for i in range(100)]
